@@ -34,7 +34,7 @@ def avro_format(spark: SparkSession) -> str:
 
 def read_schema_file(spark: SparkSession, schema_path: str) -> str:
     """The text of an Avro schema (``.avsc``) from any URI Spark can read."""
-    rows = spark.read.option("wholetext", "true").text(schema_path).collect()
+    rows = spark.read.text(schema_path, wholetext=True).collect()
     if len(rows) != 1:
         raise ValueError(f"expected one schema file at {schema_path}")
     return rows[0][0]

@@ -90,8 +90,9 @@ def event_window_counts(pages: DataFrame, delay: str = "1 hour",
                         window: str = "10 minutes") -> DataFrame:
     """Streaming counts per host and ``window`` of creation time.
 
-    Records whose creation time is older than the watermark (latest
-    creation time seen minus ``delay``) when their page arrives are dropped.
+    The watermark trails the latest creation time seen by ``delay``.  A
+    record that arrives when its creation time is already behind the
+    watermark of the previous micro-batch is dropped as too late.
     """
     events = extract_event_fields(frame_event_records(pages, keep=("log_path", "page_no")))
     hosts = events.where(F.col("host").isNotNull()).select("host", "created_at")
@@ -106,8 +107,9 @@ def event_window_counts(pages: DataFrame, delay: str = "1 hour",
 def sales_day_windows(ledger: DataFrame, delay: str = "2 days") -> DataFrame:
     """Streaming daily sales per shop with a lateness limit on the sale date.
 
-    Lines whose sale date is older than the watermark (latest sale date seen
-    minus ``delay``) when they arrive are dropped.
+    The watermark trails the latest sale date seen by ``delay``; a line whose
+    sale date is already behind the previous micro-batch's watermark when it
+    arrives is dropped as too late.
     """
     parsed = parse_sales(ledger)
     from tallyframe.functions.dates import mdy_date

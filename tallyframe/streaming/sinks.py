@@ -28,7 +28,10 @@ def upsert_by_key(table_path: str, part: str, keys: Sequence[str]) -> Callable[[
             if state is None:
                 new = batch
             else:
-                new = state.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+                touched = batch.select([F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+                # Keys may be null (e.g. reject rows), so they match null-safely.
+                cond = [state[k].eqNullSafe(touched[f"_k{i}"]) for i, k in enumerate(keys)]
+                new = state.join(touched, cond, "left_anti").unionByName(batch)
             table.commit({part: new}, [bid])
         finally:
             batch.unpersist()
