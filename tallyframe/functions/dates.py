@@ -13,11 +13,8 @@ ISO_UTC_PATTERN = ("^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})"
 
 def mdy_date(text: Column) -> Column:
     """``MM/DD/YYYY`` with two-digit month and day and a real calendar date."""
-    month = F.regexp_extract(text, MDY_PATTERN, 1)
-    day = F.regexp_extract(text, MDY_PATTERN, 2)
-    year = F.regexp_extract(text, MDY_PATTERN, 3)
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(text.rlike(MDY_PATTERN), iso.try_cast("date"))
+    parsed = F.try_to_timestamp(text, F.lit("MM/dd/yyyy")).cast("date")
+    return F.when(text.rlike(MDY_PATTERN), parsed)
 
 
 def utc_instant(text: Column) -> Column:

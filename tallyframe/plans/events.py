@@ -18,10 +18,11 @@ from tallyframe.functions.xml import (attribute_value, decode_entities, element_
                                       framed_records, named_data_text, tag_count)
 from tallyframe.operators.aggregate import count_by_key, top_k_per_group
 from tallyframe.operators.joins import remove_stop_words
+from tallyframe.operators.rows import evaluate_once
 from tallyframe.operators.sessions import gap_sessions
 from tallyframe.plans.text import normalized_token_rows
 from tallyframe.sinks.text import write_kv_text
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_input, read_table
 
 START_TAG = "<Event xmlns="
 END_TAG = "</Event>"
@@ -82,8 +83,8 @@ def typed_event_fields(records: DataFrame) -> DataFrame:
     id_text = element_text(rec, "EventID")
     event_id = _digits_int(id_text, "int")
     created = utc_instant(attribute_value(rec, "TimeCreated", "SystemTime"))
-    out = records.select(
-        "log_path", "page_no", "record_no", "record",
+    out = evaluate_once(
+        records, F.col("log_path"), F.col("page_no"), F.col("record_no"), rec,
         event_id.alias("event_id"), created.alias("created_at"),
         id_text.isNull().alias("_no_id"),
         element_text(rec, "Computer").alias("host"),
@@ -201,7 +202,7 @@ def event_duplicate_records(events: DataFrame) -> DataFrame:
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "event_log_pages")
+    return read_input(spark, root, "event_log_pages")
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,9 @@ from tallyframe.functions.dates import mdy_date
 from tallyframe.functions.numbers import decimal_comma_amount
 from tallyframe.functions.render import render_sorted_map
 from tallyframe.operators.aggregate import nest_to_map, top_k_per_group
+from tallyframe.operators.rows import evaluate_once
 from tallyframe.sinks.text import write_kv_text
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_input
 
 OK, BAD_LINE, BAD_AMOUNT = "ok", "bad_line", "bad_amount"
 
@@ -30,19 +31,22 @@ def parse_sales(ledger: DataFrame, column: str = "line", keep: tuple[str, ...] =
     only for ok lines.
     """
     fields = F.split(F.regexp_replace(F.col(column), "\t+\\z", ""), "\t", -1)
-    four = F.size(fields) == 4
-    amount = F.when(four, decimal_comma_amount(F.get(fields, 3)))
-    parsed = ledger.select(*keep, fields.alias("_f"), four.alias("_four"),
-                           amount.alias("_amount"))
-    return parsed.select(
-        *keep,
-        F.when(~F.col("_four"), F.lit(BAD_LINE))
-         .when(F.col("_amount").isNull(), F.lit(BAD_AMOUNT))
+    f = F.col("_f")
+    four_c = F.col("_four")
+    amount_c = F.col("_amount")
+    split_rows = ledger.select(*keep, fields.alias("_f"))
+    with_amount = split_rows.select(*keep, "_f", (F.size(f) == 4).alias("_four")).select(
+        *keep, "_f", "_four", F.when(four_c, decimal_comma_amount(F.get(f, 3))).alias("_amount"))
+    return evaluate_once(
+        with_amount,
+        *[F.col(k) for k in keep],
+        F.when(~four_c, F.lit(BAD_LINE))
+         .when(amount_c.isNull(), F.lit(BAD_AMOUNT))
          .otherwise(F.lit(OK)).alias("status"),
-        F.when(F.col("_four"), F.lower(F.get("_f", 1))).alias("shop"),
-        F.when(F.col("_four"), F.lower(F.get("_f", 2))).alias("category"),
-        F.col("_amount").alias("amount"),
-        F.when(F.col("_four"), F.get("_f", 0)).alias("date_text"),
+        F.when(four_c, F.lower(F.get(f, 1))).alias("shop"),
+        F.when(four_c, F.lower(F.get(f, 2))).alias("category"),
+        amount_c.alias("amount"),
+        F.when(four_c, F.get(f, 0)).alias("date_text"),
     )
 
 
@@ -57,7 +61,10 @@ def valid_sales(ledger: DataFrame, with_date: bool = False) -> DataFrame:
 
 def dated_sales(ledger: DataFrame) -> DataFrame:
     """Valid sales whose date is a readable ``MM/DD/YYYY`` date."""
-    return valid_sales(ledger, with_date=True).where(F.col("sale_date").isNotNull())
+    valid = parse_sales(ledger).where(F.col("status") == OK)
+    dated = evaluate_once(valid, F.col("shop"), F.col("category"), F.col("amount"),
+                          mdy_date(F.col("date_text")).alias("sale_date"))
+    return dated.where(F.col("sale_date").isNotNull())
 
 
 def sales_totals_long(ledger: DataFrame) -> DataFrame:
@@ -215,7 +222,7 @@ def sales_amount_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "shop_ledger")
+    return read_input(spark, root, "shop_ledger")
 
 
 def run_sales_totals(spark: SparkSession, root: str) -> DataFrame:

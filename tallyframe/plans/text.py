@@ -22,7 +22,7 @@ from tallyframe.operators.joins import (bounded_stop_array, flag_stop_words,
                                         remove_stop_words)
 from tallyframe.operators.pairs import pair_counts
 from tallyframe.sinks.text import write_kv_text, write_tuple_text
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_input, read_table
 
 # ---------------------------------------------------------------- tokens
 
@@ -277,7 +277,7 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "corpus_lines")
+    return read_input(spark, root, "corpus_lines")
 
 
 def _stops(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyframe.plans.text import normalized_token_rows, word_count
 from tallyframe.plans.users import latest_per_id, users_by_regyear
 from tallyframe.session import fresh_dir
 from tallyframe.sinks.stored import StoredTable, apply_batches, distinct_batch_ids
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_input, read_table
 
 
 def _add_into(state: DataFrame | None, delta: DataFrame, keys: list[str],
@@ -203,23 +203,23 @@ def user_archive_latest(archive: DataFrame, table_path: str,
 
 
 def run_word_count_merge(spark: SparkSession, root: str) -> DataFrame:
-    return word_count_merge(read_table(spark, root, "corpus_lines"),
+    return word_count_merge(read_input(spark, root, "corpus_lines"),
                             fresh_dir(spark, "word_count_merge"))
 
 
 def run_sales_totals_merge(spark: SparkSession, root: str) -> DataFrame:
-    return sales_totals_merge(read_table(spark, root, "shop_ledger"),
+    return sales_totals_merge(read_input(spark, root, "shop_ledger"),
                               fresh_dir(spark, "sales_totals_merge"))
 
 
 def run_inverted_index_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return inverted_index_refresh(read_table(spark, root, "corpus_lines"),
+    return inverted_index_refresh(read_input(spark, root, "corpus_lines"),
                                   read_table(spark, root, "stop_list"),
                                   fresh_dir(spark, "inverted_index_refresh"))
 
 
 def run_event_daily_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return event_daily_counts_upsert(read_table(spark, root, "event_log_pages"),
+    return event_daily_counts_upsert(read_input(spark, root, "event_log_pages"),
                                      fresh_dir(spark, "event_daily_counts_upsert"))
 
 
