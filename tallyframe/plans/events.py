@@ -46,12 +46,21 @@ def element_values(records: DataFrame, element: str = "EventID") -> DataFrame:
     return records.withColumn("value", element_text(F.col("record"), element))
 
 
-def event_counts(records: DataFrame, element: str = "EventID") -> DataFrame:
+def event_counts(records: DataFrame, element: str = "EventID",
+                 on_missing: str = "drop") -> DataFrame:
     """``(value, count)`` of records by the raw text of ``element``.
 
-    Records without the element are left out (see :func:`event_stats`).
+    Records without the element are left out and counted by
+    :func:`event_stats`; with ``on_missing="raise"`` such a record fails the
+    job instead.
     """
     values = element_values(records.select("record"), element).select("value")
+    if on_missing == "raise":
+        failure = F.raise_error(F.lit(f"record without a {element} element"))
+        return count_by_key(values.select(F.coalesce("value", failure.cast("string"))
+                                          .alias("value")), "value")
+    if on_missing != "drop":
+        raise ValueError("on_missing must be drop or raise")
     return count_by_key(values.where(F.col("value").isNotNull()), "value")
 
 

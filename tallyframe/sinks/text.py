@@ -21,6 +21,11 @@ def kv_lines(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame
                      k.alias("_key"))
 
 
+def order_by_key(df: DataFrame, key: str | Column) -> DataFrame:
+    """Rows ordered by the key's bytes (Spark compares strings as UTF-8 bytes)."""
+    return df.orderBy(_to_col(key).cast("string"))
+
+
 def write_kv_text(df: DataFrame, key: str | Column, value: str | Column, path: str,
                   single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write ``key<TAB>value`` lines ordered by the key's bytes.

@@ -59,3 +59,13 @@ def scan_records_from_column(df: DataFrame, column: str, start: str, end: str) -
 
 __all__ = ["scan_lines", "scan_lines_with_file", "scan_word_list",
            "scan_tagged_records", "scan_records_from_column", "_quote"]
+
+
+def union_inputs(dfs: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL of any number of inputs with the same columns, by name."""
+    if not dfs:
+        raise ValueError("no inputs")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
