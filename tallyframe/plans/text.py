@@ -300,6 +300,11 @@ def run_inverted_index(spark: SparkSession, root: str) -> DataFrame:
     return inverted_index(_corpus(spark, root), _stops(spark, root))
 
 
+def run_inverted_index_text(spark: SparkSession, root: str) -> DataFrame:
+    """The index as the text lines it is written as: ``(word, postings_text)``."""
+    return render_index(run_inverted_index(spark, root))
+
+
 def run_index_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return index_token_counts(_corpus(spark, root), _stops(spark, root))
 
