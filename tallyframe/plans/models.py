@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregate import top_k
+from tallyframe.operators.rows import materialize
 from tallyframe.plans.events import extract_event_fields, frame_event_records
 from tallyframe.plans.sales import dated_sales, sales_totals_long
 from tallyframe.plans.text import kept_term_file_counts
@@ -56,8 +57,9 @@ def document_term_vectors(counts: DataFrame, vocab_size: int = 4096) -> tuple[Da
 def topic_model_files(lines: DataFrame, stop_words: DataFrame, topics: int = 8,
                       max_iter: int = 20, vocab_size: int = 4096, seed: int = 7) -> DataFrame:
     """``(file, topic, weight)``: each document's learned topic mixture."""
-    counts = kept_term_file_counts(lines, stop_words)
+    counts = materialize(kept_term_file_counts(lines, stop_words))
     vectors, _ = document_term_vectors(counts, vocab_size)
+    vectors = materialize(vectors)
     model = LDA(k=topics, maxIter=max_iter, seed=seed, optimizer="online",
                 featuresCol="features").fit(vectors)
     mixed = model.transform(vectors).select(
@@ -85,7 +87,7 @@ def shop_category_shares(ledger: DataFrame, max_categories: int = 64) -> DataFra
 
 def shop_spend_clusters(ledger: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
     """``(shop, segment, total, top_category, top_share)`` from k-means on shares."""
-    shares = shop_category_shares(ledger)
+    shares = materialize(shop_category_shares(ledger))
     n = shares.count()
     k = max(1, min(segments, n))
     features = shares.select("shop", "total", "shares",
@@ -116,8 +118,9 @@ def sales_forecast(ledger: DataFrame, horizon_days: int = 28) -> DataFrame:
     number plus the mean residual of each weekday; all fits are aggregates,
     and each shop yields ``horizon_days`` rows.
     """
-    daily = (dated_sales(ledger).where(~F.isnan("amount") & (F.abs("amount") != float("inf")))
-             .groupBy("shop", "sale_date").agg(F.sum("amount").alias("y")))
+    daily = materialize(
+        dated_sales(ledger).where(~F.isnan("amount") & (F.abs("amount") != float("inf")))
+        .groupBy("shop", "sale_date").agg(F.sum("amount").alias("y")))
     x = F.datediff("sale_date", F.lit("2000-01-01")).cast("double")
     pts = daily.select("shop", "sale_date", x.alias("x"), "y",
                        F.dayofweek("sale_date").alias("dow"))

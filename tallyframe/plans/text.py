@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.render import render_sorted_map
-from tallyframe.functions.text import (WHITESPACE_DELIMITERS, base_name, line_units,
-                                       unit_tokens)
+from tallyframe.functions.text import (WHITESPACE_DELIMITERS, base_name, clean_unit,
+                                       line_units, split_spaces, unit_tokens)
 from tallyframe.operators.aggregate import (count_by_key, nest_to_map, top_k,
                                             top_k_per_group)
 from tallyframe.operators.joins import (bounded_stop_array, flag_stop_words,
                                         remove_stop_words)
 from tallyframe.operators.pairs import pair_counts
+from tallyframe.operators.rows import materialize
 from tallyframe.sinks.text import write_kv_text, write_tuple_text
 from tallyframe.sources.tables import read_input, read_table
 
@@ -47,10 +48,17 @@ def normalized_token_rows(lines: DataFrame, column: str = "line", case: str = "l
                           digits: bool = True, drop_empty: bool = False,
                           keep: Sequence[str] = ()) -> DataFrame:
     """One row per normalised token (``word``); the empty token is kept
-    unless ``drop_empty``."""
+    unless ``drop_empty``.
+
+    The cleaned unit is its own column, so the splitting rule reads it
+    instead of cleaning the unit again in each of its branches.
+    """
     units = unit_rows(lines, column, keep)
-    return units.select(*keep, F.explode(unit_tokens(F.col("unit"), case, digits, drop_empty))
-                        .alias("word"))
+    cleaned = units.select(*keep, clean_unit(F.col("unit"), case, digits).alias("_clean"))
+    tokens = cleaned.select(*keep, F.explode(split_spaces(F.col("_clean"))).alias("word"))
+    if drop_empty:
+        tokens = tokens.where(F.col("word") != F.lit(""))
+    return tokens
 
 
 def document_token_rows(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
@@ -207,20 +215,20 @@ def word_cooccurrence(lines: DataFrame, stop_words: DataFrame,
 
 def tf_idf(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(word, file, tf, idf, tf_idf)`` with idf = ln(documents / df)."""
-    counts = kept_term_file_counts(lines, stop_words)
+    counts = materialize(kept_term_file_counts(lines, stop_words))
     doc_totals = counts.groupBy("file").agg(F.sum("count").alias("_doc_tokens"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = doc_totals.select(F.count(F.lit(1))).scalar()
     joined = counts.join(doc_totals, "file").join(doc_freq, "word")
     tf = F.col("count") / F.col("_doc_tokens")
     idf = F.log(n_docs / F.col("_df"))
-    return joined.select("word", "file", tf.alias("tf"), idf.alias("idf"),
-                         (tf * idf).alias("tf_idf"))
+    weighted = joined.select("word", "file", tf.alias("tf"), idf.alias("idf"))
+    return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 
 def stop_word_candidates(lines: DataFrame) -> DataFrame:
     """Words found in at least half of the documents: ``(word, files, share)``."""
-    pairs = document_token_rows(lines, drop_empty=True).select("word", "file").distinct()
+    pairs = materialize(document_token_rows(lines, drop_empty=True).select("word", "file").distinct())
     files = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     n_docs = pairs.select(F.count_distinct("file")).scalar()
     return (files.where(F.col("files") * 2 >= n_docs)
@@ -267,7 +275,7 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     Counts are combined map-side and the threshold is applied after the
     shuffle, so the reported counts are exact.
     """
-    counts = word_count(lines)
+    counts = materialize(word_count(lines))
     total = counts.select(F.sum("count")).scalar()
     return (counts.where(F.col("count") >= total * F.lit(share))
                   .select("word", F.col("count").alias("est_count")))
