@@ -1,7 +1,7 @@
 -- Every ledger line typed, with its status.
 WITH fields AS (
   SELECT *, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM shop_ledger
-), judged AS (
+), classified AS (
   SELECT *, len(f) = 4 AS four,
          regexp_replace(replace(f[4], ',', '.'), '^[\x01-\x20]+|[\x01-\x20]+$', '', 'g') AS amt
   FROM fields
@@ -13,7 +13,7 @@ WITH fields AS (
     CASE WHEN four THEN lower(f[2]) END AS shop,
     CASE WHEN four THEN lower(f[3]) END AS category,
     CASE WHEN four THEN f[1] END AS date_text
-  FROM judged
+  FROM classified
 ), sales AS (
   SELECT *, TRY_CAST(regexp_replace(amt, '[fFdD]$', '') AS DOUBLE) AS amount,
          CASE WHEN regexp_full_match(date_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import base_name
 from tallyframe.plans.events import extract_event_fields, frame_event_records
-from tallyframe.plans.sales import sales_totals_long
 from tallyframe.operators.joins import remove_stop_words
+from tallyframe.plans.sales import sales_totals_long
 from tallyframe.plans.text import normalized_token_rows, word_count
 from tallyframe.plans.users import latest_per_id, users_by_regyear
 from tallyframe.session import fresh_dir
@@ -32,6 +32,25 @@ def _add_into(state: DataFrame | None, delta: DataFrame, keys: list[str],
     return both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
+def _between(ts: str, lo: str, hi_exclusive: str):
+    """A range on a timestamp column that reaches the scan as pushed filters."""
+    return ((F.col(ts) >= F.lit(lo).cast("timestamp_ntz"))
+            & (F.col(ts) < F.lit(hi_exclusive).cast("timestamp_ntz")))
+
+
+def _month_range(group: list[str]) -> tuple[str, str]:
+    first, last = group[0], group[-1]
+    year, month = int(last[:4]), int(last[5:7])
+    nxt = f"{year + (month == 12):04d}-{month % 12 + 1:02d}"
+    return f"{first}-01 00:00:00", f"{nxt}-01 00:00:00"
+
+
+def _day_range(group: list[str]) -> tuple[str, str]:
+    import datetime as dt
+    last = dt.date.fromisoformat(group[-1]) + dt.timedelta(days=1)
+    return f"{group[0]} 00:00:00", f"{last.isoformat()} 00:00:00"
+
+
 # ---------------------------------------------------------------- word counts
 
 
@@ -47,7 +66,7 @@ def word_count_merge(lines: DataFrame, table_path: str, max_batches_per_commit:
     batch = month_of("ingested_at")
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        rows = lines.where(batch.isin(group))
+        rows = lines.where(_between("ingested_at", *_month_range(group)) & batch.isin(group))
         delta = word_count(rows).select("word", F.col("count").cast("bigint"))
         state = table.read_state("counts")
         return {"counts": _add_into(state, delta, ["word"], ["count"])}
@@ -76,7 +95,8 @@ def sales_totals_merge(ledger: DataFrame, table_path: str,
     batch = F.to_date("received_at")
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        rows = ledger.where(batch.cast("string").isin(group))
+        rows = ledger.where(_between("received_at", *_day_range(group))
+                            & batch.cast("string").isin(group))
         delta = sales_totals_long(rows).select("shop", "category", "total")
         state = table.read_state("totals")
         return {"totals": _add_into(state, delta, ["shop", "category"], ["total"])}
@@ -104,7 +124,9 @@ def inverted_index_refresh(lines: DataFrame, stop_words: DataFrame, table_path:
     batch = F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        rows = lines.where(batch.isin(group))
+        span = (F.col("ingested_at") >= F.lit(group[0]).cast("timestamp_ntz")) & \
+               (F.col("ingested_at") <= F.lit(group[-1]).cast("timestamp_ntz"))
+        rows = lines.where(span & batch.isin(group))
         latest = rows.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
         current = rows.join(latest, ["path", "ingested_at"], "left_semi")
         fresh = _path_postings(current, stop_words)
@@ -152,7 +174,8 @@ def event_daily_counts_upsert(pages: DataFrame, table_path: str,
     page_key = ["log_path", "page_no"]
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        rows = pages.where(batch.cast("string").isin(group)).dropDuplicates(page_key)
+        rows = pages.where(_between("received_at", *_day_range(group))
+                           & batch.cast("string").isin(group)).dropDuplicates(page_key)
         seen = table.read_appended("pages")
         new_pages = rows if seen is None else rows.join(seen, page_key, "left_anti")
         events = extract_event_fields(frame_event_records(new_pages))

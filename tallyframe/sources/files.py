@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import decoded_file_name
-from tallyframe.functions.xml import _quote
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -57,10 +56,6 @@ def scan_records_from_column(df: DataFrame, column: str, start: str, end: str) -
     return df.select(F.explode(framed_records(F.col(column), start, end)).alias("record"))
 
 
-__all__ = ["scan_lines", "scan_lines_with_file", "scan_word_list",
-           "scan_tagged_records", "scan_records_from_column", "_quote"]
-
-
 def union_inputs(dfs: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL of any number of inputs with the same columns, by name."""
     if not dfs:
