@@ -41,6 +41,11 @@ def frame_event_records(pages: DataFrame, start: str = START_TAG, end: str = END
     return framed.select(*keep, (F.col("_pos") + 1).cast("int").alias("record_no"), "record")
 
 
+def write_event_records(records: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store framed records as a parquet table (one row per record)."""
+    records.write.mode(mode).parquet(path)
+
+
 def element_values(records: DataFrame, element: str = "EventID") -> DataFrame:
     """Records with ``value``: the raw element text, null when it is missing."""
     return records.withColumn("value", element_text(F.col("record"), element))
