@@ -20,7 +20,7 @@ from tallyframe.operators.aggregate import (count_by_key, nest_to_map, top_k,
                                             top_k_per_group)
 from tallyframe.operators.joins import (bounded_stop_array, flag_stop_words,
                                         remove_stop_words)
-from tallyframe.operators.pairs import pair_counts
+from tallyframe.operators.pairs import encoded_pair_counts
 from tallyframe.operators.rows import materialize
 from tallyframe.sinks.text import write_kv_text, write_tuple_text
 from tallyframe.sources.tables import read_input, read_table
@@ -199,9 +199,9 @@ def word_cooccurrence(lines: DataFrame, stop_words: DataFrame,
     """``(word_a, word_b, units)``: line units holding both distinct words.
 
     Each unit becomes its set of distinct kept words inside its own row (no
-    shuffle); identical sets are then counted once with a weight, and pairs
-    are produced block-wise so a unit of thousands of words is spread over
-    many tasks.
+    shuffle); identical sets are then counted once with a weight, pairs are
+    produced block-wise so a unit of thousands of words is spread over many
+    tasks, and they are counted on 64-bit word ids.
     """
     stops = bounded_stop_array(stop_words)
     units = unit_rows(lines)
@@ -209,8 +209,8 @@ def word_cooccurrence(lines: DataFrame, stop_words: DataFrame,
                            stops)
     sets = units.select(words.alias("words")).where(F.size("words") >= 2)
     weighted = sets.groupBy("words").agg(F.count(F.lit(1)).alias("w"))
-    return pair_counts(weighted, "words", "w", ("word_a", "word_b"), "units",
-                       block_size=block_size)
+    return encoded_pair_counts(weighted, "words", "w", ("word_a", "word_b"), "units",
+                               block_size=block_size)
 
 
 def tf_idf(lines: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -97,3 +97,16 @@ def test_large_unit_pairs_match_brute_force(spark):
             for b in unit[i + 1:]:
                 want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_pair_ids_fall_back_on_hash_collisions(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from tallyframe.operators import pairs
+    sets = spark.createDataFrame([(["ab", "cd", "x"], 2), (["ab", "cd"], 1)], "items array<string>, w long")
+    want = {("ab", "cd"): 3, ("ab", "x"): 2, ("cd", "x"): 2}
+    got = pairs.encoded_pair_counts(sets, "items", "w", ("a", "b"), "n").collect()
+    assert {(r["a"], r["b"]): r["n"] for r in got} == want
+    # A hash that maps equal-length items together forces the string path.
+    monkeypatch.setattr(pairs.F, "xxhash64", lambda c: F.length(c).cast("long"))
+    got = pairs.encoded_pair_counts(sets, "items", "w", ("a", "b"), "n").collect()
+    assert {(r["a"], r["b"]): r["n"] for r in got} == want
