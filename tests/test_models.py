@@ -44,9 +44,17 @@ def test_topics_and_segments(spark):
         [(f"/d/{i}.txt", ("apple banana cherry " if i % 2 else "engine wheel brake ") * 3)
          for i in range(8)], "path string, line string")
     stops = spark.createDataFrame([("the",)], "word string")
-    mix = models.topic_model_files(lines, stops, topics=2, max_iter=10)
+    mix = models.topic_model_files(lines, stops, topics=2, max_iter=30)
     sums = {r["file"]: r["s"] for r in mix.groupBy("file").agg(F.sum("weight").alias("s")).collect()}
     assert len(sums) == 8 and all(abs(s - 1) < 1e-6 for s in sums.values())
+    top = {}
+    for r in mix.collect():
+        if r["weight"] > top.get(r["file"], (None, -1))[1]:
+            top[r["file"]] = (r["topic"], r["weight"])
+    fruit = {top[f"{i}.txt"][0] for i in range(8) if i % 2}
+    cars = {top[f"{i}.txt"][0] for i in range(8) if not i % 2}
+    # Documents with disjoint vocabularies land in different dominant topics.
+    assert len(fruit) == 1 and len(cars) == 1 and fruit != cars
     rows = [("f", i, f"01/01/2013\tS{i % 6}\t{'a' if i % 6 < 3 else 'b'}\t{1 + i % 4}")
             for i in range(60)] + [("f", 99, "01/01/2013\tS0\tb\t1")]
     ledger = spark.createDataFrame(rows, "source_file string, line_no long, line string")

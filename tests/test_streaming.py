@@ -78,3 +78,28 @@ def test_watermark_drops_late_records(spark, tmp_out):
     got = {str(r["window_start"]): r["events"] for r in spark.read.parquet(out).collect()}
     assert got["2013-05-01 00:00:00"] == 2
     assert "2013-05-02 00:00:00" in got
+
+
+def test_sales_windows_drop_late_lines(spark, tmp_out):
+    # Batches arrive daily; one line in the last batch is dated a week back.
+    rows = []
+    for day in range(1, 7):
+        for shop in ("A", "B"):
+            rows.append(("f", day * 10 + len(rows), f"2013-03-{day:02d} 23:00:00",
+                         f"03/{day:02d}/2013\t{shop}\tc\t{day}"))
+    rows.append(("f", 999, "2013-03-06 23:00:00", "02/27/2013\tA\tc\t100"))
+    ledger = spark.createDataFrame(rows, "source_file string, line_no long, received_at string, line string") \
+        .withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    src = os.path.join(tmp_out, "src")
+    replay_in_order(ledger, "received_at", f"{src}/shop_ledger.parquet", 7)
+    out, ck = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ck")
+    jobs.run_windowed(jobs.sales_day_windows(table_stream(spark, src, "shop_ledger", 1), "1 day"),
+                      out, ck)
+    got = {(str(r["sale_date"]), r["shop"]): (r["total"], r["lines"])
+           for r in spark.read.parquet(out).collect()}
+    assert ("2013-02-27", "a") not in got
+    # Every emitted day equals the batch daily totals of the on-time lines.
+    on_time = ledger.where(F.col("line_no") != 999)
+    want = {(str(r["sale_date"]), r["shop"]): (r["total"], r["lines"])
+            for r in sales.sales_daily_totals(on_time).collect()}
+    assert got and all(want[k] == v for k, v in got.items())
