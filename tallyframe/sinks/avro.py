@@ -22,7 +22,7 @@ def write_avro_partitions(df: DataFrame, path: str, by: str,
     """
     spark = df.sparkSession
     fmt = avro_format(spark)
-    key = f"spark.sql.sources.partitionOverwriteMode"
+    key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
@@ -36,19 +36,11 @@ def write_avro_partitions(df: DataFrame, path: str, by: str,
     if replace:
         written = {r[0] for r in df.select(by).distinct().collect()}
         empty = [v for v in replace if v not in written]
-        if empty:
-            _clear_partitions(spark, path, by, empty)
-
-
-def _clear_partitions(spark, path: str, by: str, values: Sequence[int]) -> None:
-    """Delete the ``by=value`` folders this job was asked to replace."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for value in values:
-        target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{by}={value}")
-        fs = target.getFileSystem(conf)
-        if fs.exists(target):
-            fs.delete(target, True)
+        for value in empty:
+            # Overwriting the year's folder with no rows empties it, as a
+            # full import of that year would.
+            (df.limit(0).drop(by).write.format(fmt).mode("overwrite")
+               .option("compression", "deflate").save(f"{path.rstrip('/')}/{by}={value}"))
 
 
 def partition_values(df: DataFrame, by: str) -> list:

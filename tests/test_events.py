@@ -1,4 +1,4 @@
-"""Record framing, element text and the event reports."""
+"""Record framing, element text and the event reports (log records made up for the tests)."""
 
 from __future__ import annotations
 

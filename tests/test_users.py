@@ -1,4 +1,4 @@
-"""Avro year folders, user text lines and JDBC appends."""
+"""Avro year folders, user text lines and JDBC appends (all rows made up for the tests)."""
 
 from __future__ import annotations
 
