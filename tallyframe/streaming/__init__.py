@@ -1,6 +1,6 @@
 """Structured Streaming versions of the counting jobs.
 
-Sources read a folder of parquet files as they land; sinks apply every
-micro-batch exactly once to a stored table through ``foreachBatch``, keyed
-by the batch's epoch id, so a restarted query neither loses nor repeats rows.
+Sources read a folder of parquet files as they land (or replay a table in
+arrival order); sinks write every micro-batch under its epoch id through
+``foreachBatch``, so a restarted query neither loses nor repeats rows.
 """

@@ -1,7 +1,8 @@
 """Streaming jobs: running word, sales and event counts, and windowed counts.
 
 The running-count jobs keep their aggregates in Spark's checkpointed state
-store and push every micro-batch's updated keys into a stored table.  The
+store and append every micro-batch's updated keys, with their new values, to
+a change log read back as one row per key.  The
 windowed jobs use event time with a watermark: records older than the
 watermark when they arrive are dropped, and each window is written once, when
 the watermark passes its end.
@@ -16,8 +17,8 @@ from tallyframe.plans.events import element_values, extract_event_fields, frame_
 from tallyframe.plans.sales import OK, parse_sales
 from tallyframe.plans.text import whitespace_token_rows
 from tallyframe.session import fresh_dir
-from tallyframe.sinks.stored import StoredTable
-from tallyframe.streaming.sinks import append_epochs, read_appended_epochs, upsert_by_key
+from tallyframe.streaming.sinks import (append_epochs, latest_by_key, read_appended_epochs,
+                                       record_updates)
 from tallyframe.streaming.sources import replay_in_order, table_stream
 
 
@@ -45,7 +46,7 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 def streaming_word_count(lines: DataFrame, table_path: str, available_now: bool = True):
     """Keep running word counts of a line stream in the stored table."""
-    return _run(running_word_counts(lines), upsert_by_key(table_path, "counts", ["word"]),
+    return _run(running_word_counts(lines), record_updates(f"{table_path}/counts"),
                 f"{table_path}/_checkpoint", available_now=available_now)
 
 
@@ -61,8 +62,7 @@ def running_sales_totals(ledger: DataFrame) -> DataFrame:
 
 def streaming_sales_totals(ledger: DataFrame, table_path: str, available_now: bool = True):
     """Keep running shop and category totals and reject counts in storage."""
-    return _run(running_sales_totals(ledger),
-                upsert_by_key(table_path, "totals", ["status", "shop", "category"]),
+    return _run(running_sales_totals(ledger), record_updates(f"{table_path}/totals"),
                 f"{table_path}/_checkpoint", available_now=available_now)
 
 
@@ -74,13 +74,21 @@ def running_event_counts(pages: DataFrame, element: str = "EventID") -> DataFram
 
 
 def streaming_event_counts(pages: DataFrame, table_path: str, available_now: bool = True):
-    return _run(running_event_counts(pages), upsert_by_key(table_path, "counts", ["value"]),
+    return _run(running_event_counts(pages), record_updates(f"{table_path}/counts"),
                 f"{table_path}/_checkpoint", available_now=available_now)
 
 
-def stored_rows(spark: SparkSession, table_path: str, part: str, schema: str) -> DataFrame:
-    state = StoredTable(spark, table_path).read_state(part)
-    return state if state is not None else spark.createDataFrame([], schema)
+def running_word_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return latest_by_key(spark, f"{table_path}/counts", ["word"], "word string, count bigint")
+
+
+def running_sales_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return latest_by_key(spark, f"{table_path}/totals", ["status", "shop", "category"],
+                         "status string, shop string, category string, total double, lines bigint")
+
+
+def running_event_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return latest_by_key(spark, f"{table_path}/counts", ["value"], "value string, count bigint")
 
 
 # ---------------------------------------------------------------- windowed counts
@@ -134,21 +142,20 @@ def run_windowed(stream: DataFrame, out: str, checkpoint: str, available_now: bo
 def run_streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     table = fresh_dir(spark, "streaming_word_count")
     streaming_word_count(table_stream(spark, root, "corpus_lines"), table)
-    return stored_rows(spark, table, "counts", "word string, count bigint")
+    return running_word_table(spark, table)
 
 
 def run_streaming_sales_totals(spark: SparkSession, root: str) -> DataFrame:
     table = fresh_dir(spark, "streaming_sales_totals")
     streaming_sales_totals(table_stream(spark, root, "shop_ledger"), table)
-    rows = stored_rows(spark, table, "totals",
-                       "status string, shop string, category string, total double, lines bigint")
+    rows = running_sales_table(spark, table)
     return rows.where(F.col("status") == OK).select("shop", "category", "total", "lines")
 
 
 def run_streaming_event_counts(spark: SparkSession, root: str) -> DataFrame:
     table = fresh_dir(spark, "streaming_event_counts")
     streaming_event_counts(table_stream(spark, root, "event_log_pages"), table)
-    return stored_rows(spark, table, "counts", "value string, count bigint")
+    return running_event_table(spark, table)
 
 
 def _replayed(spark: SparkSession, root: str, name: str, time_col: str, work: str,

@@ -1,58 +1,57 @@
-"""Exactly-once micro-batch sinks built on stored tables."""
+"""Exactly-once micro-batch sinks.
+
+Both sinks write each micro-batch under its own ``epoch=N`` folder with
+dynamic partition overwrite, so a micro-batch replayed after a failure
+replaces its own earlier output instead of adding to it.  Running totals are
+kept as a change log: each epoch holds only the keys it updated, with their
+new full values, and a reader takes each key's row from its latest epoch.
+Work per micro-batch is proportional to the keys it touched, not to the
+size of the whole table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.sinks.stored import StoredTable
-
-
-def upsert_by_key(table_path: str, part: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing the rows of updated keys.
-
-    Used with ``update`` output mode: each micro-batch carries the new full
-    value of every key it touched.  The epoch id is the batch id in the
-    table's log, so a micro-batch replayed after a failure is skipped.
-    """
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        table = StoredTable(batch.sparkSession, table_path)
-        bid = f"{epoch_id:012d}"
-        if bid in table.applied_batches():
-            return
-        batch = batch.persist()
-        try:
-            state = table.read_state(part)
-            if state is None:
-                new = batch
-            else:
-                touched = batch.select([F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-                # Keys may be null (e.g. reject rows), so they match null-safely.
-                cond = [state[k].eqNullSafe(touched[f"_k{i}"]) for i, k in enumerate(keys)]
-                new = state.join(touched, cond, "left_anti").unionByName(batch)
-            table.commit({part: new}, [bid])
-        finally:
-            batch.unpersist()
-    return apply
-
 
 def append_epochs(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch under ``epoch=N``.
-
-    Rewriting an epoch's folder replaces it, so a replayed micro-batch leaves
-    one copy of its rows.
-    """
+    """A ``foreachBatch`` function writing each micro-batch under ``epoch=N``."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch_id))
+        (batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("epoch").parquet(path))
     return apply
 
 
-def read_appended_epochs(spark, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("epoch")
-    except Exception:
+def record_updates(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink for ``update`` mode: the epoch's changed keys."""
+    return append_epochs(path)
+
+
+def read_appended_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by :func:`append_epochs`, without the epoch column."""
+    if not _exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("epoch")
+
+
+def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current table of a change log: each key's row from its latest epoch.
+
+    Keys compare null-safely (a null key is one key), as grouping does.
+    """
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    updates = spark.read.parquet(path)
+    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+    latest = updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    return latest.drop("_r", "epoch")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

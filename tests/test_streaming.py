@@ -29,8 +29,7 @@ def test_word_count_stream_with_restart(spark, tmp_out):
     # New files arrive; the restarted query picks up only those.
     replay_in_order(rest, "ingested_at", f"{src}/corpus_lines.parquet", 3)
     jobs.streaming_word_count(table_stream(spark, src, "corpus_lines", 1), table)
-    got = {r["word"]: r["count"] for r in
-           jobs.stored_rows(spark, table, "counts", "word string, count bigint").collect()}
+    got = {r["word"]: r["count"] for r in jobs.running_word_table(spark, table).collect()}
     assert got == {r["word"]: r["count"] for r in text.word_count(lines).collect()}
 
 
@@ -44,8 +43,7 @@ def test_sales_stream_keeps_rejects(spark, tmp_out):
     replay_in_order(ledger, "received_at", f"{src}/shop_ledger.parquet", 4)
     table = os.path.join(tmp_out, "st")
     jobs.streaming_sales_totals(table_stream(spark, src, "shop_ledger", 1), table)
-    stored = jobs.stored_rows(spark, table, "totals",
-                              "status string, shop string, category string, total double, lines bigint")
+    stored = jobs.running_sales_table(spark, table)
     ok = {(r["shop"], r["category"]): (r["total"], r["lines"])
           for r in stored.where("status = 'ok'").collect()}
     want = {(r["shop"], r["category"]): (r["total"], r["lines"])
