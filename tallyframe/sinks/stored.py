@@ -31,13 +31,19 @@ class StoredTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.path).getFileSystem(conf)
+        self._commits: list[dict] | None = None
 
     # -------------------------------------------------------------- log
     def _log_dir(self):
         return self._Path(f"{self.path}/_log")
 
     def commits(self) -> list[dict]:
-        """Commit records in version order."""
+        """Commit records in version order (read once per object)."""
+        if self._commits is None:
+            self._commits = self._read_commits()
+        return list(self._commits)
+
+    def _read_commits(self) -> list[dict]:
         log_dir = self._log_dir()
         if not self._fs.exists(log_dir):
             return []
@@ -93,6 +99,7 @@ class StoredTable:
             stream.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             stream.close()
+        self._commits = None
         return version
 
 
