@@ -2,16 +2,18 @@
 
 A session is a maximal run of a key's events in which each event follows the
 previous one by at most ``gap``.  Ordering all events of one key in a single
-task does not scale when one key holds a large share of the data, so the
-work is done in two levels:
-
-1. events are cut into (key, chunk) partitions, a chunk being a fixed span of
-   time; sessions are found inside each chunk in parallel and reduced to
-   ``(start, end, events)`` rows;
-2. those per-chunk sessions -- far fewer than events -- are ordered per key
-   and re-sessionised with the same gap rule, which joins sessions that
-   cross a chunk boundary.  Sessions inside one chunk are already more than
-   ``gap`` apart, so only boundary sessions merge.
+task does not scale when one key (or one key's busy day) holds a large share
+of the data, so the work is done in two steps:
+
+1. time is cut into chunks no longer than ``gap``.  Any two events of a key
+   in the same chunk are at most ``gap`` apart, so each (key, chunk) is part
+   of a single session and reduces to ``(start, end, events)`` with an
+   ordinary aggregation that combines partial results before its shuffle,
+   however many events a chunk holds;
+2. the chunk summaries -- at most one per key and chunk, bounded by the time
+   span rather than by the number of events -- are ordered per key, and a new
+   session starts where a chunk begins more than ``gap`` after everything
+   before it ended.
 """
 
 from __future__ import annotations
@@ -19,27 +21,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-def _sessionize(df: DataFrame, part: list[str], start: str, end: str, gap) -> DataFrame:
-    w = Window.partitionBy(*part).orderBy(start, end)
-    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.when(prev_end.isNull() | ((F.col(start) - prev_end) > gap), 1).otherwise(0)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("_sid", F.sum(new).over(running))
 
+def _wall_micros(ts: str):
+    # Microseconds of wall-clock time, independent of the session time zone.
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST({ts} AS TIMESTAMP_NTZ))")
 
-def gap_sessions(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
-                 chunk: str = "day") -> DataFrame:
+
+def gap_sessions(df: DataFrame, key: str, ts: str, gap_minutes: int = 30) -> DataFrame:
     """``(key, session_start, session_end, events)`` per session of each key."""
+    gap_us = int(gap_minutes) * 60 * 1_000_000
+    chunks = (df.select(key, F.col(ts).alias("_t"),
+                        F.floor(_wall_micros(ts) / F.lit(gap_us)).alias("_chunk"))
+              .groupBy(key, "_chunk")
+              .agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"),
+                   F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(key).orderBy("_s")
+    prev_end = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    events = df.select(key, F.col(ts).alias("_s"), F.col(ts).alias("_e"),
-                       F.date_trunc(chunk, F.col(ts)).alias("_chunk"))
-    local = (_sessionize(events, [key, "_chunk"], "_s", "_e", gap)
-             .groupBy(key, "_chunk", "_sid")
-             .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"),
-                  F.count(F.lit(1)).alias("_n")))
-    merged = _sessionize(local.drop("_sid"), [key], "_s", "_e", gap)
-    return (merged.groupBy(key, "_sid")
+    new = F.when(prev_end.isNull() | ((F.col("_s") - prev_end) > gap), 1).otherwise(0)
+    marked = chunks.withColumn("_new", new)
+    numbered = marked.withColumn(
+        "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy(key, "_sid")
             .agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
                  F.sum("_n").cast("bigint").alias("events"))
             .drop("_sid"))

@@ -111,3 +111,35 @@ def test_sessions_cross_day_boundaries(spark):
     assert got == [("2013-01-01 23:50:00", "2013-01-02 00:39:59", 3),
                    ("2013-01-02 01:20:00", "2013-01-02 01:20:00", 2),
                    ("2013-01-03 00:00:00", "2013-01-03 00:00:00", 1)]
+
+
+def test_sessions_match_brute_force(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(5)
+    base = dt.datetime(2013, 6, 1)
+    steps = [dt.timedelta(minutes=30), dt.timedelta(minutes=30, microseconds=1),
+             dt.timedelta(0), dt.timedelta(minutes=7), dt.timedelta(hours=5)]
+    rows = []
+    for host in ("a", "b"):
+        t = base
+        for _ in range(300):
+            t += rnd.choice(steps)
+            rows.append((host, t))
+    rnd.shuffle(rows)
+    want = set()
+    for host in ("a", "b"):
+        times = sorted(t for h, t in rows if h == host)
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if t - prev > dt.timedelta(minutes=30):
+                want.add((host, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        want.add((host, start, prev, n))
+    ev = spark.createDataFrame(rows, "host string, created_at timestamp_ntz")
+    got = {(r["host"], r["session_start"], r["session_end"], r["events"])
+           for r in events.event_host_sessions(ev).collect()}
+    assert got == want
