@@ -33,8 +33,12 @@ def test_avro_year_folders_and_text(spark, tmp_out):
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out))
                    if f.startswith("part-"))
     assert text == "10,ann\t2011\n10,ann\t2011\n2,bob\t2011\nnull,null\t2012\n"
-    files = [f for d, _, fs in os.walk(root) for f in fs if f.endswith(".avro")]
+    files = [os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if f.endswith(".avro")]
     assert files
+    for f in files:
+        with open(f, "rb") as fh:
+            header = fh.read(512)
+        assert header[:4] == b"Obj\x01" and b"avro.codec" in header and b"deflate" in header
 
 
 def test_year_from_path_takes_first_and_fails_on_garbage(spark):
