@@ -28,7 +28,7 @@ FINAL_LINE_BREAK = "(\\r\\n|\\r|\\n)\\z"
 def whitespace_tokens(line: Column) -> Column:
     """Array of whitespace tokens of ``line``; never holds an empty token."""
     parts = F.split(line, WHITESPACE_DELIMITERS)
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.array_remove(parts, F.lit(""))
 
 
 def line_units(value: Column) -> Column:
@@ -72,7 +72,7 @@ def normalized_tokens(line: Column, case: str = "lower", digits: bool = True,
     per_unit = F.transform(units, lambda u: split_spaces(clean_unit(u, case, digits)))
     tokens = F.flatten(per_unit)
     if drop_empty:
-        tokens = F.filter(tokens, lambda t: t != F.lit(""))
+        tokens = F.array_remove(tokens, F.lit(""))
     return tokens
 
 
@@ -81,7 +81,7 @@ def unit_tokens(unit: Column, case: str = "lower", digits: bool = True,
     """Normalised tokens of one unit that is already cut at line breaks."""
     tokens = split_spaces(clean_unit(unit, case, digits))
     if drop_empty:
-        tokens = F.filter(tokens, lambda t: t != F.lit(""))
+        tokens = F.array_remove(tokens, F.lit(""))
     return tokens
 
 

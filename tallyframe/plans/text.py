@@ -141,9 +141,8 @@ def render_index(index: DataFrame) -> DataFrame:
 def file_word_stats(lines: DataFrame) -> DataFrame:
     """Per file version: lines, tokens, distinct tokens and token-less lines."""
     version = ["path", "ingested_at"]
-    sized = lines.select(*version, F.size(F.filter(
-        F.split(F.col("line"), WHITESPACE_DELIMITERS), lambda t: t != F.lit("")))
-        .alias("_n"))
+    sized = lines.select(*version, F.size(F.array_remove(
+        F.split(F.col("line"), WHITESPACE_DELIMITERS), F.lit(""))).alias("_n"))
     per_line = sized.groupBy(*version).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("_n").cast("bigint").alias("tokens"),
