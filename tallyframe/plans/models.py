@@ -77,9 +77,12 @@ def shop_category_shares(ledger: DataFrame, max_categories: int = 64) -> DataFra
     cats = top_k(totals.groupBy("category").agg(F.sum(F.abs("total")).alias("_t")),
                  [F.col("_t").desc(), F.col("category").asc()], max_categories, "index")
     names = [r["category"] for r in cats.orderBy("index").collect()]
-    per_shop = totals.groupBy("shop").agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "total"))).alias("_m"),
-        F.sum("total").alias("total"))
+    shop_totals = totals.groupBy("shop").agg(F.sum("total").alias("total"))
+    # Only the top categories are gathered, so each shop's list is bounded.
+    kept = totals.join(F.broadcast(cats.select("category")), "category")
+    per_shop = (kept.groupBy("shop")
+                .agg(F.map_from_entries(F.collect_list(F.struct("category", "total"))).alias("_m"))
+                .join(shop_totals, "shop", "right"))
     shares = F.array(*[F.coalesce(F.col("_m")[F.lit(c)], F.lit(0.0)) / F.col("total")
                        for c in names]) if names else F.array()
     return per_shop.where(F.col("total") != 0).select("shop", "total", shares.alias("shares"))
