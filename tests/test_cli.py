@@ -29,3 +29,25 @@ def test_word_count_and_events_from_files(tmp_path):
     out = run("event-counts", str(log), str(tmp_path / "ev"))
     assert _read(tmp_path / "ev") == "7\t2\n8\t1\n"
     assert '"num_events": 3' in out.stdout and '"missing": 0' in out.stdout
+
+
+def test_sales_and_index_from_files(tmp_path):
+    ledger = tmp_path / "ledger.tsv"
+    ledger.write_text("10/10/2014\tShop1\tDrinks\t1,5\n10/10/2014\tshop1\tdrinks\t2\n"
+                      "oops\n10/10/2014\tShop2\tChips\tx\n")
+    docs = tmp_path / "docs"
+    docs.mkdir()
+    (docs / "a.txt").write_text("The cat\ncat\n")
+    (docs / "b.txt").write_text("hat\n")
+    stop = tmp_path / "stop.txt"
+    stop.write_text("the\n")
+    env = dict(os.environ, PYTHONPATH=ROOT)
+    run = lambda *a: subprocess.run([sys.executable, "-m", "tallyframe", *a, "--master", "local[2]",
+                                     "--single-file"], env=env, check=True, capture_output=True,
+                                    text=True, timeout=300)
+    out = run("sales-totals", str(ledger), str(tmp_path / "st"))
+    assert _read(tmp_path / "st") == "shop1\t{{drinks:3.5}}\n"
+    assert '"bad_line": 1' in out.stdout and '"bad_amount": 1' in out.stdout
+    out = run("inverted-index", "--stop-list", str(stop), str(docs), str(tmp_path / "ix"))
+    assert _read(tmp_path / "ix") == "cat\t{{a.txt:2}}\nhat\t{{b.txt:1}}\n"
+    assert '"counted": 3' in out.stdout and '"skipped": 1' in out.stdout

@@ -143,3 +143,10 @@ def test_sessions_match_brute_force(spark):
     got = {(r["host"], r["session_start"], r["session_end"], r["events"])
            for r in events.event_host_sessions(ev).collect()}
     assert got == want
+
+
+def test_missing_element_policy(spark):
+    recs = _records(spark, [REC, "<Event><System/></Event>"])
+    assert {r["value"]: r["count"] for r in events.event_counts(recs).collect()} == {"4672": 1}
+    with pytest.raises(Exception):
+        events.event_counts(recs, on_missing="raise").collect()
