@@ -36,11 +36,8 @@ def whitespace_token_rows(lines: DataFrame, column: str = "line",
     return parts.where(F.col("word") != F.lit(""))
 
 
-def unit_rows(lines: DataFrame, column: str = "line", keep: Sequence[str] = (),
-              with_id: bool = False) -> DataFrame:
+def unit_rows(lines: DataFrame, column: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per line unit (``unit``); CR LF, CR and LF cut units."""
-    if with_id:
-        return lines.select(*keep, F.posexplode(line_units(F.col(column))).alias("unit_no", "unit"))
     return lines.select(*keep, F.explode(line_units(F.col(column))).alias("unit"))
 
 
@@ -108,7 +105,9 @@ def inverted_index(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(word, postings)``: each non-stop word's map of document to count.
 
     Counts are aggregated flat per (word, document) first, and each word's
-    map is built only from those final counts.
+    map is built only from those final counts.  A map holds one entry per
+    document holding the word, in one row; where that is too large, keep the
+    long form :func:`term_file_counts` instead.
     """
     return nest_to_map(term_file_counts(lines, stop_words), "word", "file", "count",
                        "postings")
