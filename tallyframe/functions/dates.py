@@ -24,3 +24,13 @@ def utc_instant(text: Column) -> Column:
     fraction = F.regexp_extract(text, ISO_UTC_PATTERN, 3)
     wall = F.concat(day, F.lit(" "), clock, fraction)
     return F.when(text.rlike(ISO_UTC_PATTERN), wall.try_cast("timestamp_ntz"))
+
+
+def wall_hour(ts: Column) -> Column:
+    """A ``timestamp_ntz`` cut to the start of its hour, from its own fields.
+
+    Works on wall-clock fields, so the result does not depend on the
+    session time zone and stays ``timestamp_ntz``.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))

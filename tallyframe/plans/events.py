@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import utc_instant
+from tallyframe.functions.dates import utc_instant, wall_hour
 from tallyframe.functions.xml import (attribute_value, decode_entities, element_text,
                                       framed_records, named_data_text, tag_count)
 from tallyframe.operators.aggregate import count_by_key, top_k_per_group
@@ -142,7 +142,7 @@ def write_events_and_quarantine(records: DataFrame, events_path: str,
 
 def event_hourly_counts(events: DataFrame) -> DataFrame:
     """``(hour, event_id, count)`` by the creation hour of each event."""
-    hours = events.select(F.date_trunc("hour", "created_at").alias("hour"), "event_id")
+    hours = events.select(wall_hour(F.col("created_at")).alias("hour"), "event_id")
     return count_by_key(hours, ["hour", "event_id"])
 
 

@@ -19,6 +19,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import wall_hour
 from tallyframe.operators.aggregate import top_k
 from tallyframe.operators.rows import materialize
 from tallyframe.plans.events import extract_event_fields, frame_event_records
@@ -160,7 +161,7 @@ def event_count_anomalies(events: DataFrame, threshold: float = 3.0,
     reaches ``threshold`` and the baseline covers at least ``min_days`` days.
     """
     hourly = (events.where(F.col("host").isNotNull())
-              .groupBy("host", F.date_trunc("hour", "created_at").alias("hour"))
+              .groupBy("host", wall_hour(F.col("created_at")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("count")))
     hourly = hourly.withColumn("hour_of_day", F.hour("hour"))
     base = hourly.groupBy("host", "hour_of_day").agg(

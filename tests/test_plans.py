@@ -50,3 +50,15 @@ def test_hot_groups_are_split(spark):
     stops = spark.createDataFrame([("x",)], "word string")
     plan = _plan(text.word_cooccurrence(lines, stops, block_size=64))
     assert "RoundRobinPartitioning" in plan
+
+
+def test_hour_keeps_wall_clock_type(spark):
+    ev = spark.createDataFrame([(1, "2013-03-10 02:59:59.999999")], "event_id int, created_at string") \
+        .withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = events.event_hourly_counts(ev)
+        assert dict(out.dtypes)["hour"] == "timestamp_ntz"
+        assert str(out.collect()[0]["hour"]) == "2013-03-10 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
