@@ -34,3 +34,25 @@ def wall_hour(ts: Column) -> Column:
     """
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
                                 F.lit(0), F.lit(0))
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds of wall-clock time since 1970-01-01 00:00 (no time zone)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
+
+
+def wall_instant(ts: Column) -> Column:
+    """The instant whose UTC reading equals the wall time ``ts``.
+
+    Event-time features (watermarks, windows) need instants; reading wall
+    times as UTC keeps window boundaries on the wall clock in any session
+    time zone.  :func:`wall_time` converts back.
+    """
+    return F.timestamp_micros(wall_micros(ts))
+
+
+def wall_time(instant: Column) -> Column:
+    """The ``timestamp_ntz`` wall time of an instant read in UTC."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

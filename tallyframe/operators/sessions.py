@@ -21,19 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def _wall_micros(ts: str):
-    # Microseconds of wall-clock time, independent of the session time zone.
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST({ts} AS TIMESTAMP_NTZ))")
-
+from tallyframe.functions.dates import wall_micros
 
 def gap_sessions(df: DataFrame, key: str, ts: str, gap_minutes: int = 30) -> DataFrame:
     """``(key, session_start, session_end, events)`` per session of each key."""
     gap_us = int(gap_minutes) * 60 * 1_000_000
     chunks = (df.select(key, F.col(ts).alias("_t"),
-                        F.floor(_wall_micros(ts) / F.lit(gap_us)).alias("_chunk"))
+                        F.floor(wall_micros(F.col(ts)) / F.lit(gap_us)).alias("_chunk"))
               .groupBy(key, "_chunk")
               .agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"),
                    F.count(F.lit(1)).alias("_n")))

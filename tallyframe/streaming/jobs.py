@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import mdy_date, wall_instant, wall_time
 from tallyframe.plans.events import element_values, extract_event_fields, frame_event_records
 from tallyframe.plans.sales import OK, parse_sales
 from tallyframe.plans.text import whitespace_token_rows
@@ -104,12 +105,12 @@ def event_window_counts(pages: DataFrame, delay: str = "1 hour",
     """
     events = extract_event_fields(frame_event_records(pages, keep=("log_path", "page_no")))
     hosts = events.where(F.col("host").isNotNull()).select("host", "created_at")
-    timed = hosts.withColumn("ts", F.col("created_at").cast("timestamp"))
+    timed = hosts.withColumn("ts", wall_instant(F.col("created_at")))
     return (timed.withWatermark("ts", delay)
             .groupBy("host", F.window("ts", window).alias("w"))
             .agg(F.count(F.lit(1)).alias("events"))
-            .select("host", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), "events"))
+            .select("host", wall_time(F.col("w.start")).alias("window_start"),
+                    wall_time(F.col("w.end")).alias("window_end"), "events"))
 
 
 def sales_day_windows(ledger: DataFrame, delay: str = "2 days") -> DataFrame:
@@ -120,15 +121,16 @@ def sales_day_windows(ledger: DataFrame, delay: str = "2 days") -> DataFrame:
     arrives is dropped as too late.
     """
     parsed = parse_sales(ledger)
-    from tallyframe.functions.dates import mdy_date
     sales = parsed.where(F.col("status") == OK).select(
         "shop", "amount", mdy_date(F.col("date_text")).alias("sale_date"))
-    timed = sales.where(F.col("sale_date").isNotNull()) \
-                 .withColumn("ts", F.col("sale_date").cast("timestamp"))
+    dated = sales.where(F.col("sale_date").isNotNull())
+    # The day's own instant is the event time; grouping on it (one per date)
+    # lets each day's row be emitted once the watermark has passed it.
+    timed = dated.withColumn("ts", wall_instant(F.col("sale_date").cast("timestamp_ntz")))
     return (timed.withWatermark("ts", delay)
-            .groupBy("shop", F.window("ts", "1 day").alias("w"))
+            .groupBy("shop", "sale_date", "ts")
             .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("lines"))
-            .select(F.to_date("w.start").alias("sale_date"), "shop", "total", "lines"))
+            .select("sale_date", "shop", "total", "lines"))
 
 
 def run_windowed(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
