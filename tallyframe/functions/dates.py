@@ -13,7 +13,7 @@ ISO_UTC_PATTERN = ("^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})"
 
 def mdy_date(text: Column) -> Column:
     """``MM/DD/YYYY`` with two-digit month and day and a real calendar date."""
-    parsed = F.try_to_timestamp(text, F.lit("MM/dd/yyyy")).cast("date")
+    parsed = F.call_function("try_to_date", text, F.lit("MM/dd/yyyy"))
     return F.when(text.rlike(MDY_PATTERN), parsed)
 
 
