@@ -5,7 +5,7 @@
     python -m tallyframe word-count-alpha IN... OUT
     python -m tallyframe inverted-index --stop-list FILE IN... OUT
     python -m tallyframe sales-totals IN... OUT
-    python -m tallyframe event-counts --start '<Event ' --end '</Event>' --element EventID IN... OUT
+    python -m tallyframe event-counts --start '<Event xmlns=' --end '</Event>' --element EventID IN... OUT
     python -m tallyframe users-by-regyear --schema user.avsc IN... OUT
     python -m tallyframe import-users --url JDBC_URL --table USERS --years 2011 2012 OUT
 
@@ -31,8 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job")
     parser.add_argument("paths", nargs="+", help="inputs, then the output folder")
     parser.add_argument("--stop-list")
-    parser.add_argument("--start", default="<Event")
-    parser.add_argument("--end", default="</Event>")
+    parser.add_argument("--start", help="literal start tag, e.g. '<Event xmlns='")
+    parser.add_argument("--end", help="literal end tag, e.g. '</Event>'")
     parser.add_argument("--element", default="EventID")
     parser.add_argument("--schema")
     parser.add_argument("--url")
@@ -63,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
         sales.write_sales_totals(sales.sales_totals(ledger), out, one)
         _counters(sales.sales_reject_counts(ledger))
     elif args.job == "event-counts":
+        if not args.start or not args.end:
+            parser.error("event-counts needs --start and --end tags")
         records = files.scan_tagged_records(spark, inputs, args.start, args.end)
         events.write_event_counts(events.event_counts(records, args.element), out, one)
         _counters(events.event_stats(records, args.element))

@@ -18,15 +18,17 @@ def test_word_count_and_events_from_files(tmp_path):
     src = tmp_path / "in.txt"
     src.write_text("b a\tb\n\nA a\n")
     log = tmp_path / "log.xml"
-    log.write_text("<Events><Event><EventID>7</EventID></Event>\n<Event a='1'>"
-                   "<EventID>7</EventID></Event><Event><EventID>8</EventID></Event><Event>")
+    log.write_text("<Events><Event xmlns='n'><EventID>7</EventID></Event>\n<Event xmlns='n' a='1'>"
+                   "<EventID>7</EventID></Event><Event xmlns='n'><EventID>8</EventID></Event>"
+                   "<Event xmlns='n'>")
     env = dict(os.environ, PYTHONPATH=ROOT)
     run = lambda *a: subprocess.run([sys.executable, "-m", "tallyframe", *a, "--master", "local[2]",
                                      "--single-file"], env=env, check=True, capture_output=True,
                                     text=True, timeout=300)
     run("word-count", str(src), str(tmp_path / "wc"))
     assert _read(tmp_path / "wc") == "A\t1\na\t2\nb\t2\n"
-    out = run("event-counts", str(log), str(tmp_path / "ev"))
+    out = run("event-counts", "--start", "<Event xmlns=", "--end", "</Event>", str(log),
+              str(tmp_path / "ev"))
     assert _read(tmp_path / "ev") == "7\t2\n8\t1\n"
     assert '"num_events": 3' in out.stdout and '"missing": 0' in out.stdout
 
