@@ -78,15 +78,15 @@ def test_import_replaces_only_requested_years(spark, tmp_out):
     (",ann", (None, "ann")),
     ("-7,x", (-7, "x")),
     ("1,,x", (1, "")),
-    ("x,ann", "bad"), (" 1,ann", "bad"), ("1", "bad"), ("5,", "bad"), ("", "bad"),
-    ("99999999999999999999,a", "bad"),
+    ("x,ann", "bad_id"), (" 1,ann", "bad_id"), ("1", "few_fields"), ("5,", "few_fields"),
+    ("", "few_fields"), ("99999999999999999999,a", "bad_id"),
 ])
 def test_user_lines(spark, line, expected):
     df = spark.createDataFrame([("/f", 1, line)], "file_path string, line_no long, line string")
     good = users.load_user_text(df).collect()
-    if expected == "bad":
+    if expected in ("bad_id", "few_fields"):
         assert good == []
-        assert users.user_text_quarantine(df).count() == 1
+        assert [r["reason"] for r in users.user_text_quarantine(df).collect()] == [expected]
     else:
         assert (good[0]["id"], good[0]["username"]) == expected
 
