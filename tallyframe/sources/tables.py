@@ -23,10 +23,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     scans in many splits is returned as it is, with no extra shuffle.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without RDD access (e.g. remote clients) keep the scan as is.
+        return df
+    return df.repartition(target) if narrow else df
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
