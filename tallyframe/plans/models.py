@@ -118,9 +118,12 @@ def shop_spend_clusters(ledger: DataFrame, segments: int = 4, seed: int = 7) ->
 def sales_forecast(ledger: DataFrame, horizon_days: int = 28) -> DataFrame:
     """``(shop, sale_date, forecast)`` for the days after the ledger's last date.
 
-    Per shop, daily totals are fitted with a least-squares line over the day
-    number plus the mean residual of each weekday; all fits are aggregates,
-    and each shop yields ``horizon_days`` rows.
+    Per shop, daily totals (finite amounts, days with sales) are fitted with
+    a least-squares line over the day number; the slope is kept only when it
+    is significant (|t| > 2), otherwise the shop's mean is the level.  Each
+    weekday's mean residual is added after positive-part James-Stein
+    shrinkage, so weekday effects at the noise level vanish.  All fits are
+    per-shop aggregates, and each shop yields ``horizon_days`` rows.
     """
     daily = materialize(
         dated_sales(ledger).where(~F.isnan("amount") & (F.abs("amount") != float("inf")))
@@ -128,22 +131,33 @@ def sales_forecast(ledger: DataFrame, horizon_days: int = 28) -> DataFrame:
     x = F.datediff("sale_date", F.lit("2000-01-01")).cast("double")
     pts = daily.select("shop", "sale_date", x.alias("x"), "y",
                        F.dayofweek("sale_date").alias("dow"))
-    fit = pts.groupBy("shop").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
-             .otherwise(F.lit(0.0))
-    fit = fit.select("shop", slope.alias("b"),
-                     ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("a"))
+    sums = pts.groupBy("shop").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"))
+    n = F.col("n")
+    cxx = F.col("sxx") - n * F.col("mx") * F.col("mx")
+    cxy = F.col("sxy") - n * F.col("mx") * F.col("my")
+    cyy = F.col("syy") - n * F.col("my") * F.col("my")
+    slope = F.when(cxx > 0, cxy / cxx).otherwise(F.lit(0.0))
+    sse = F.greatest(cyy - slope * cxy, F.lit(0.0))
+    se = F.sqrt(sse / (n - 2) / cxx)
+    keep = (n > 2) & (cxx > 0) & (F.abs(slope) > 2 * se)
+    fit = sums.select("shop", F.when(keep, slope).otherwise(F.lit(0.0)).alias("b"),
+                      F.when(keep, F.col("my") - slope * F.col("mx")).otherwise(F.col("my")).alias("a"))
     resid = (pts.join(fit, "shop")
              .select("shop", "dow", (F.col("y") - F.col("a") - F.col("b") * F.col("x")).alias("r"))
-             .groupBy("shop", "dow").agg(F.avg("r").alias("season")))
+             .groupBy("shop", "dow")
+             .agg(F.avg("r").alias("eff"), F.var_samp("r").alias("v"),
+                  F.count(F.lit(1)).alias("k")))
+    shrink = F.greatest(F.lit(0.0), 1 - F.col("v") / (F.col("k") * F.col("eff") * F.col("eff")))
+    season = resid.select("shop", "dow", F.when((F.col("k") > 1) & (F.col("eff") != 0),
+                                                F.col("eff") * shrink).alias("season"))
     last = daily.select(F.max("sale_date")).scalar()
     days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
     future = fit.select("shop", "a", "b", F.explode(days).alias("sale_date"))
     future = future.withColumn("dow", F.dayofweek("sale_date"))
-    return (future.join(resid, ["shop", "dow"], "left")
+    return (future.join(season, ["shop", "dow"], "left")
             .select("shop", "sale_date",
                     (F.col("a") + F.col("b") * F.datediff("sale_date", F.lit("2000-01-01"))
                      + F.coalesce("season", F.lit(0.0))).alias("forecast")))

@@ -61,3 +61,24 @@ def test_topics_and_segments(spark):
     seg = {r["shop"]: r["segment"] for r in models.shop_spend_clusters(ledger, segments=2).collect()}
     assert len(seg) == 6
     assert seg["s1"] == seg["s2"] and seg["s3"] == seg["s4"] != seg["s1"]
+
+
+def test_forecast_holds_up_on_held_out_days(spark, data_dir):
+    import os
+    from tallyframe.plans import sales
+    ledger = spark.read.parquet(os.path.join(data_dir, "sf0.1", "shop_ledger.parquet"))
+    finite = ~F.isnan("total") & (F.abs("total") != float("inf"))
+    daily = sales.sales_daily_totals(ledger).where(finite)
+    end = daily.select(F.max("sale_date")).first()[0]
+    cut = end - dt.timedelta(days=28)
+    dated = F.call_function("try_to_date", F.get(F.split("line", "\t"), 0), F.lit("MM/dd/yyyy"))
+    train = ledger.where(dated.isNull() | (dated <= F.lit(cut)))
+    forecast = models.sales_forecast(train, horizon_days=28)
+    held_out = daily.where(F.col("sale_date") > F.lit(cut))
+    mean = daily.where(F.col("sale_date") <= F.lit(cut)).groupBy("shop").agg(F.avg("total").alias("m"))
+    r = held_out.join(forecast, ["shop", "sale_date"]).join(mean, "shop").agg(
+        F.avg(F.abs(F.col("total") - F.col("forecast"))).alias("model"),
+        F.avg(F.abs(F.col("total") - F.col("m"))).alias("mean"), F.count(F.lit(1)).alias("n")).first()
+    assert r["n"] > 100
+    # The fitted model must not do materially worse than each shop's plain mean.
+    assert r["model"] <= 1.02 * r["mean"]
