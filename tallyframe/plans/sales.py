@@ -229,6 +229,11 @@ def run_sales_totals(spark: SparkSession, root: str) -> DataFrame:
     return sales_totals(_ledger(spark, root))
 
 
+def run_sales_totals_text(spark: SparkSession, root: str) -> DataFrame:
+    """The totals as the text lines they are written as: ``(shop, totals_text)``."""
+    return render_sales_totals(run_sales_totals(spark, root))
+
+
 def run_sales_totals_long(spark: SparkSession, root: str) -> DataFrame:
     return sales_totals_long(_ledger(spark, root))
 

@@ -114,3 +114,22 @@ def test_dates_and_reports(spark):
     roll = {(str(r["month"]), r["category"]): r["lines"]
             for r in sales.sales_monthly_rollup(ledger).collect()}
     assert roll[("None", None)] == 3 and roll[("2013-03-01", None)] == 2
+
+
+def test_totals_text_round_trips(spark, data_dir):
+    import re
+    folder = os.path.join(data_dir, "sf0.01")
+    totals = {r["shop"]: r["totals"] for r in sales.run_sales_totals(spark, folder).collect()}
+    texts = {r["shop"]: r["totals_text"] for r in sales.run_sales_totals_text(spark, folder).collect()}
+    assert set(texts) == set(totals)
+    number = re.compile(r"^(NaN|-?Infinity|-?\d+\.\d+(E-?\d+)?)$")
+    for shop, text in texts.items():
+        assert text.startswith("{{") and text.endswith("}}")
+        entries = [e.rsplit(":", 1) for e in text[2:-2].split("},{")]
+        keys = [k for k, _ in entries]
+        assert keys == sorted(keys, key=lambda k: k.encode())
+        for key, value in entries:
+            assert number.match(value), value
+            got = float(value.replace("Infinity", "inf"))
+            want = totals[shop][key]
+            assert (math.isnan(got) and math.isnan(want)) or got == want
