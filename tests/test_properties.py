@@ -102,3 +102,70 @@ def test_merging_partial_maps_equals_one_run(spark, rows, cut):
     merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     got = {r["k"]: r["m"] for r in merge_maps(merged, "k", "m").collect()}
     assert got == whole
+
+
+PIECES = st.sampled_from(["<Event xmlns='n'>", "</Event>", "<EventID>7</EventID>", "<EventID>",
+                          "</EventID>", "<!-- c -->", "x", "\n", "<Events>", "<?xml?>",
+                          "<EventID a='1'>8</EventID>", " "])
+BODIES = st.lists(st.lists(PIECES, max_size=14).map("".join), min_size=1, max_size=8)
+
+
+def py_records(body, start="<Event xmlns=", end="</Event>"):
+    out, i = [], body.find(start)
+    while i >= 0:
+        j = body.find(end, i + len(start))
+        if j >= 0:
+            out.append(body[i:j + len(end)])
+        i = body.find(start, i + 1)
+    return out
+
+
+def py_element(record, name="EventID"):
+    m = re.search(rf"<{name}(\s[^>]*)?(?<!/)>(.*?)</{name}>", record, re.S)
+    return m.group(2) if m else None
+
+
+@SETTINGS
+@given(bodies=BODIES)
+def test_framing_and_elements_match_the_rules(spark, bodies):
+    from tallyframe.plans import events
+    pages = spark.createDataFrame([("/l", i, b) for i, b in enumerate(bodies)],
+                                  "log_path string, page_no long, body string")
+    got = sorted((r["page_no"], r["record_no"], r["record"])
+                 for r in events.frame_event_records(pages, keep=("log_path", "page_no")).collect())
+    want = sorted((i, n + 1, rec) for i, b in enumerate(bodies) for n, rec in enumerate(py_records(b)))
+    assert got == want
+    values = Counter(py_element(rec) for _, _, rec in want)
+    counts = {r["value"]: r["count"] for r in
+              events.event_counts(events.frame_event_records(pages, keep=())).collect()}
+    assert counts == {k: v for k, v in values.items() if k is not None}
+
+
+USER_LINES = st.lists(st.lists(st.sampled_from(["", "null", "12", "-3", " 4", "x1", "ann", "b,c",
+                                                "99999999999999999999"]),
+                               max_size=4).map(",".join), min_size=1, max_size=20)
+
+
+def py_user(line):
+    fields = re.sub(r",+\Z", "", line).split(",")
+    if len(fields) < 2:
+        return "bad"
+    first, name = fields[0], fields[1]
+    if first in ("null", ""):
+        uid = None
+    elif re.fullmatch(r"[+-]?[0-9]+", first) and -2**63 <= int(first) < 2**63:
+        uid = int(first)
+    else:
+        return "bad"
+    return (uid, None if name == "null" else name)
+
+
+@SETTINGS
+@given(lines=USER_LINES)
+def test_user_lines_match_the_rules(spark, lines):
+    from tallyframe.plans import users
+    df = spark.createDataFrame([("/f", i, l) for i, l in enumerate(lines)],
+                               "file_path string, line_no long, line string")
+    got = {r["line_no"]: (r["id"], r["username"]) for r in users.load_user_text(df).collect()}
+    want = {i: py_user(l) for i, l in enumerate(lines) if py_user(l) != "bad"}
+    assert got == want
