@@ -196,11 +196,12 @@ def event_daily_counts_upsert(pages: DataFrame, table_path: str,
 
 
 def user_archive_latest(archive: DataFrame, table_path: str,
-                        max_batches_per_commit: int | None = None,
+                        max_batches_per_commit: int | None = 1,
                         max_commits: int | None = None) -> DataFrame:
     """Merge year folders into one row per id, later years replacing earlier.
 
     Within a year, differing usernames resolve to the greatest non-null one.
+    Year folders are few, so by default each year is its own upsert.
     """
     spark = archive.sparkSession
     table = StoredTable(spark, table_path)
