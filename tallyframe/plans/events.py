@@ -244,6 +244,7 @@ def run_extract_event_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_event_counts_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """The event log count run on the ``Computer`` element: records per host text."""
     return event_counts(_records(spark, root), "Computer")
 
 

@@ -359,4 +359,5 @@ def run_approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens holding at least a thousandth of all tokens, with their counts."""
     return heavy_hitter_words(_corpus(spark, root))

@@ -155,6 +155,7 @@ def run_streaming_sales_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_streaming_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts of records by raw ``EventID`` text over the page stream."""
     table = fresh_dir(spark, "streaming_event_counts")
     streaming_event_counts(table_stream(spark, root, "event_log_pages"), table)
     return running_event_table(spark, table)
