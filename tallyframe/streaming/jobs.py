@@ -46,7 +46,7 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def streaming_word_count(lines: DataFrame, table_path: str, available_now: bool = True):
-    """Keep running word counts of a line stream in the stored table."""
+    """Keep running word counts of a line stream; each micro-batch appends the counts it changed."""
     return _run(running_word_counts(lines), record_updates(f"{table_path}/counts"),
                 f"{table_path}/_checkpoint", available_now=available_now)
 
@@ -62,7 +62,7 @@ def running_sales_totals(ledger: DataFrame) -> DataFrame:
 
 
 def streaming_sales_totals(ledger: DataFrame, table_path: str, available_now: bool = True):
-    """Keep running shop and category totals and reject counts in storage."""
+    """Keep running shop and category totals and reject counts; each micro-batch appends the totals it changed."""
     return _run(running_sales_totals(ledger), record_updates(f"{table_path}/totals"),
                 f"{table_path}/_checkpoint", available_now=available_now)
 
