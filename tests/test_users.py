@@ -124,3 +124,13 @@ def test_jdbc_append_and_parallel_read(spark):
     assert parallel.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in parallel.select("id", "username").collect()) == \
         sorted(tuple(r) for r in site.collect())
+
+
+def test_jdbc_read_of_an_empty_table(spark):
+    # An embedded in-memory Derby database: no server, visible to this JVM only.
+    url = "jdbc:derby:memory:tallyframe_empty;create=true"
+    empty = spark.createDataFrame([], "id long, username string, regdate timestamp_ntz")
+    from tallyframe.sinks.jdbc import write_jdbc
+    write_jdbc(empty, url, "USERS_EMPTY")
+    got = users.read_users_database(spark, url, "USERS_EMPTY", num_partitions=4)
+    assert got.columns == ["id", "username", "regdate"] and got.count() == 0
