@@ -113,12 +113,13 @@ def test_sessions_cross_day_boundaries(spark):
                    ("2013-01-03 00:00:00", "2013-01-03 00:00:00", 1)]
 
 
-def test_sessions_match_brute_force(spark):
+@pytest.mark.parametrize("gap", [30, 10])
+def test_sessions_match_brute_force(spark, gap):
     import datetime as dt
     import random
-    rnd = random.Random(5)
+    rnd = random.Random(5 + gap)
     base = dt.datetime(2013, 6, 1)
-    steps = [dt.timedelta(minutes=30), dt.timedelta(minutes=30, microseconds=1),
+    steps = [dt.timedelta(minutes=gap), dt.timedelta(minutes=gap, microseconds=1),
              dt.timedelta(0), dt.timedelta(minutes=7), dt.timedelta(hours=5)]
     rows = []
     for host in ("a", "b"):
@@ -133,7 +134,7 @@ def test_sessions_match_brute_force(spark):
         start = prev = times[0]
         n = 0
         for t in times:
-            if t - prev > dt.timedelta(minutes=30):
+            if t - prev > dt.timedelta(minutes=gap):
                 want.add((host, start, prev, n))
                 start, n = t, 0
             prev = t
@@ -141,7 +142,7 @@ def test_sessions_match_brute_force(spark):
         want.add((host, start, prev, n))
     ev = spark.createDataFrame(rows, "host string, created_at timestamp_ntz")
     got = {(r["host"], r["session_start"], r["session_end"], r["events"])
-           for r in events.event_host_sessions(ev).collect()}
+           for r in events.event_host_sessions(ev, gap_minutes=gap).collect()}
     assert got == want
 
 
