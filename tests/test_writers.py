@@ -49,3 +49,20 @@ def test_events_and_quarantine_tables(spark, tmp_out):
     events.write_events_and_quarantine(records, ev, q)
     assert [r["event_id"] for r in spark.read.parquet(ev).collect()] == [5]
     assert [r["reason"] for r in spark.read.parquet(q).collect()] == ["bad_id"]
+
+
+def test_part_files_are_range_sorted(spark, tmp_out):
+    words = [f"{chr(97 + i % 26)}{i % 7}{'é' if i % 5 == 0 else ''}" for i in range(3000)]
+    lines = spark.createDataFrame([(" ".join(words[i:i + 30]),) for i in range(0, 3000, 30)],
+                                  "line string").repartition(6)
+    out = os.path.join(tmp_out, "wc")
+    # Tiny input: keep AQE from merging the sort's ranges into one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        text.write_word_counts(text.word_count(lines), out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [f for f in sorted(os.listdir(out)) if f.startswith("part-")]
+    keys = [l.split("\t")[0] for l in _parts(out).splitlines()]
+    assert len(parts) > 1
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8")) and len(keys) == len(set(keys))
