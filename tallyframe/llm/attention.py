@@ -69,7 +69,7 @@ class AttentionModel:
             out[at] += picked - np.log(np.exp(scores).sum(axis=1))
         return out
 
-    def train(self, ids: np.ndarray, bounds: np.ndarray, steps: int = 1500, batch: int = 64,
+    def train(self, ids: np.ndarray, bounds: np.ndarray, steps: int = 2000, batch: int = 64,
               rate: float = 0.01) -> None:
         """Fit all weights by Adam on random windows of the texts."""
         rng = np.random.default_rng(11)
@@ -114,7 +114,7 @@ class AttentionModel:
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def new_model(counts: np.ndarray, slots: int = 1024, classes: int = 128, shared: int = 16) -> AttentionModel:
+def new_model(counts: np.ndarray, slots: int = 1024, classes: int = 256, shared: int = 16) -> AttentionModel:
     """An untrained model for token ids seen ``counts`` times.
 
     Frequent tokens have a class and an input row of their own; the others

@@ -61,36 +61,51 @@ def _to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), sets], ["id", "shingles"])
 
 
-def _similar(percent: int):
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                return False
-            place = np.searchsorted(x, y)
-            place[place == len(x)] = 0
-            shared = int((x[place] == y).sum())
-            return 100 * shared >= percent * (len(x) + len(y) - shared)
-        return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
-    return similar
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+def _compare(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+    """How many shingles two sets share, and those of the second that are not in the first."""
+    out = []
+    for x, y in zip(a, b, strict=True):
+        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        place = np.searchsorted(x, y)
+        place[place == len(x)] = 0
+        same = x[place] == y
+        out.append((int(same.sum()), len(x), len(y), y[~same].view(np.int64)))
+    return pd.DataFrame(out, columns=["shared", "size_a", "size", "foreign"])
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Compare the full shingle sets of the pairs ``(a, b)``."""
     pairs = materialize(pairs)
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_to_sets, "id long, shingles binary")
-    sets = materialize(sets)
+    sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(_to_sets, "id long, shingles binary"))
     one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    return (pairs.join(other, "b").join(one, "a")
-            .where(_similar(percent)("set_a", "set_b")).select("a", "b"))
+    compare = F.pandas_udf(_compare, "shared long, size_a long, size long, foreign array<long>")
+    return (pairs.join(other, "b").join(one, "a").withColumn("found", compare("set_a", "set_b"))
+            .select("a", "b", "found.*")
+            .withColumn("linked", F.expr(f"100 * shared >= {percent} * (size_a + size - shared)")))
+
+
+def _relations(star: DataFrame) -> DataFrame:
+    """``(id, centre, shared, size, others)``: what limits a class's likeness to others.
+
+    ``centre`` is the compared class that shares most shingles with it, and
+    ``others`` the number of its remaining shingles that it has in common with
+    any class around the same centre.
+    """
+    best = star.groupBy("b").agg(F.max(F.struct("shared", "a", "size", "foreign")).alias("best")).select(
+        F.col("b").alias("id"), F.col("best.a").alias("centre"), "best.shared", "best.size", "best.foreign")
+    foreign = best.select("id", "centre", F.explode("foreign").alias("shingle"))
+    common = foreign.groupBy("centre", "shingle").count().where("count > 1").drop("count")
+    others = foreign.join(common, ["centre", "shingle"]).groupBy("id").agg(F.count("*").alias("others"))
+    return best.drop("foreign").join(others, "id", "left").fillna(0, "others")
 
 
 def _promising(percent: int):
     """Pairs of two blocks of one bucket whose signatures agree well enough.
 
-    Reports a pair only in the first band that it shares.
+    Reports a pair only in the first band that it shares.  Two classes around
+    one centre share at most what both share with it and what both have in
+    common with others; where that is too little, they can't be linked.
     """
     @F.pandas_udf("array<struct<a: long, b: long>>")
     def promising(band: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
@@ -100,23 +115,31 @@ def _promising(percent: int):
             same = sketch(x)[:, None, :] == sketch(y)[None, :, :]
             shared = same.reshape(len(x), len(y), -1, BAND_ROWS).all(axis=3)
             near = (same.mean(axis=2) >= percent / 100 - SLACK) & (shared.argmax(axis=2) == which)
-            near &= np.array([r["root"] for r in x])[:, None] != np.array([r["root"] for r in y])[None, :]
+            of = lambda name: (np.array([r[name] for r in x])[:, None], np.array([r[name] for r in y])[None, :])
+            near &= np.not_equal(*of("root"))
+            most = np.minimum(*of("shared")) + np.minimum(*of("others"))
+            near &= np.not_equal(*of("centre")) | (100 * most >= percent * (np.add(*of("size")) - most))
             out.append([{"a": min(x[i]["id"], y[j]["id"]), "b": max(x[i]["id"], y[j]["id"])}
                         for i, j in zip(*np.nonzero(near), strict=True)])
         return pd.Series(out)
     return promising
 
 
-def _pairs_between_groups(buckets: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _pairs_between_groups(buckets: DataFrame, classes: DataFrame, roots: DataFrame, relations: DataFrame,
+                          percent: int) -> DataFrame:
     """Promising pairs in buckets that still hold classes of several groups."""
     placed = buckets.join(roots, buckets.id == roots.node, "left").select(
         "bucket", "band", "id", F.coalesce("root", "id").alias("root"))
     mixed = (placed.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last"),
                                          F.count("*").alias("members"))
              .where("first <> last"))
-    members = placed.join(mixed, "bucket").join(classes.select("id", "sketch"), "id").withColumn(
+    # A centre that was compared with no smaller class is its own centre.
+    known = classes.select("id", "sketch", F.col("size").alias("whole")).join(relations, "id", "left").select(
+        "id", "sketch", F.coalesce("centre", "id").alias("centre"), F.coalesce("shared", "whole").alias("shared"),
+        F.coalesce("size", "whole").alias("size"), F.coalesce("others", F.lit(0)).alias("others"))
+    members = placed.join(mixed, "bucket").join(known, "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)))
-    block = F.collect_list(F.struct("id", "root", "sketch"))
+    block = F.collect_list(F.struct("id", "root", "sketch", "centre", "shared", "size", "others"))
     right = members.groupBy("bucket", "band", "block").agg(block.alias("right")).drop("block")
     left = (members.where("root <> first").groupBy("bucket", "band", "block")
             .agg(block.alias("left")).drop("band", "block"))
@@ -146,9 +169,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a <> last")
     buckets = materialize(buckets.join(shared.select("bucket", "a"), "bucket"))
-    links = materialize(_verified(
+    star = materialize(_compared(
         buckets.where("a <> id").select("a", F.col("id").alias("b")).distinct(), texts, percent))
-    more = _verified(_pairs_between_groups(buckets, classes, components(links), percent), texts, percent)
+    links = star.where("linked").select("a", "b")
+    more = _compared(_pairs_between_groups(
+        buckets, classes, components(links), _relations(star), percent), texts, percent)
+    more = more.where("linked").select("a", "b")
     roots = components(links.union(more))
     classes = classes.join(roots, classes.id == roots.node, "left").select(
         "size", "key_a", "key_b", F.coalesce("root", "id").alias("component"))

@@ -3,7 +3,8 @@
 The model reads lower-cased words.  It mixes two estimates of each word: its
 share of all words in the training texts, and the chance that a causal
 self-attention model gives to the word's subword ids after the text before it.
-The first is sharp for known words; the second can spell any word.
+The first is sharp for known words; the second can spell any word, and weighs as
+much as new words are likely: the share of words that the corpus has only once.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ VOCABULARY = 50_257
 FREQUENT_WORDS = 1 << 18
 # The attention weights are fitted on about so many texts, chosen by hash.
 TRAINING_TEXTS = 2000
-WORD_SHARE = 0.8
 
 
 def subword_ids(texts: pa.Array, folder: str) -> tuple[np.ndarray, ...]:
@@ -72,7 +72,8 @@ def _count(folder: str):
     return run
 
 
-def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, total: int, ends: int, folder: str):
+def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, total: int, ends: int, new: float,
+           folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text", 1 << 21):
@@ -85,7 +86,7 @@ def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, total: i
                 at = np.minimum(np.searchsorted(keys, words.view(np.int64)), max(len(keys) - 1, 0))
                 known = keys[at] == words.view(np.int64) if len(keys) else np.zeros(len(words), bool)
                 seen = np.where(known, counts[at] if len(keys) else 0, 0)
-                mixed = np.log10(_mix(seen, total, spelled))
+                mixed = np.log10(_mix(seen, total, new, spelled))
                 sums = lambda v: np.bincount(row[known], v[known], part.num_rows)
                 rest = np.flatnonzero(~known)
                 rare = pa.StructArray.from_arrays(
@@ -93,16 +94,16 @@ def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, total: i
                 yield pa.RecordBatch.from_arrays([
                     part.column("row"), pa.array(np.diff(bounds) + 1), pa.array(sums(np.ones(len(words))) + (ends > 0)),
                     pa.array(sums(np.log10(seen + 1.0)) + np.log10(ends + 1)),
-                    pa.array(sums(mixed) + np.log10(_mix(ends, total, last))),
+                    pa.array(sums(mixed) + np.log10(_mix(ends, total, new, last))),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(row[rest], np.arange(part.num_rows + 1)),
                                                       pa.int32()), rare),
                 ], ["row", "n_tokens", "known", "base", "score", "rare"])
     return run
 
 
-def _mix(count, total, spelled):
+def _mix(count, total: int, new: float, spelled):
     """A word's share of the training words, mixed with its spelled chance."""
-    return WORD_SHARE * count / max(total, 1) + (1 - WORD_SHARE) * spelled + 1e-300
+    return (1 - new) * count / max(total, 1) + new * spelled + 1e-300
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -122,7 +123,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                          .groupBy("subword", "key").agg(F.sum("count").alias("count")))
     ends = taught.count()
     words = counts.where("not subword").select("key", "count")
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    total, distinct, single = words.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1)).first()
+    new = min(max(single / max(total, 1), 0.001), 0.5) if total else 1.0
     total, distinct = total + ends, distinct + (ends > 0)
     frequent = words.orderBy(F.desc("count"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
     subwords = np.zeros(VOCABULARY)
@@ -138,12 +141,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     model.train(*_with_ends(bounds, ids, edges))
 
     scored = materialize(texts.mapInArrow(
-        _score(model, frequent["key"].to_numpy(), frequent["count"].to_numpy(), total, ends, folder),
+        _score(model, frequent["key"].to_numpy(), frequent["count"].to_numpy(), total, ends, new, folder),
         f"""row {texts.schema['row'].dataType.simpleString()}, n_tokens long, known double, base double,
         score double, rare array<struct<key: long, spelled: double>>""")
         .withColumn("place", F.monotonically_increasing_id()))
     count = F.coalesce("count", F.lit(0))
-    mixed = F.log10(WORD_SHARE * count / max(total, 1) + (1 - WORD_SHARE) * F.col("spelled") + 1e-300)
+    mixed = F.log10(_mix(count, total, new, F.col("spelled")))
     rare = (scored.select("place", F.inline("rare")).join(words, "key", "left").groupBy("place").agg(
         F.count("count").alias("more_known"), F.sum(F.log10(count + 1)).alias("more_base"),
         F.sum(mixed).alias("more_score")))
