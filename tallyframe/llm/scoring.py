@@ -87,7 +87,7 @@ def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, total: i
                 known = keys[at] == words.view(np.int64) if len(keys) else np.zeros(len(words), bool)
                 seen = np.where(known, counts[at] if len(keys) else 0, 0)
                 mixed = np.log10(_mix(seen, total, new, spelled))
-                sums = lambda v: np.bincount(row[known], v[known], part.num_rows)
+                sums = lambda v: np.bincount(row[known], v[known], part.num_rows).astype(np.float64)
                 rest = np.flatnonzero(~known)
                 rare = pa.StructArray.from_arrays(
                     [pa.array(words.view(np.int64)[rest]), pa.array(spelled[rest])], ["key", "spelled"])
