@@ -41,4 +41,4 @@ def strict_long(text: Column) -> Column:
 
     Spark's integer cast trims spaces; this one does not, so ``" 1"`` is null.
     """
-    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike("^[+-]?[0-9]+\\z"), text.try_cast("bigint"))

@@ -25,7 +25,7 @@ from tallyframe.operators.rows import materialize
 from tallyframe.plans.events import extract_event_fields, frame_event_records
 from tallyframe.plans.sales import dated_sales, sales_totals_long
 from tallyframe.plans.text import kept_term_file_counts
-from tallyframe.sources.tables import read_input, read_table
+from tallyframe.sources.tables import read_table
 
 
 @F.udf(returnType=VectorUDT())
@@ -170,20 +170,25 @@ def event_count_anomalies(events: DataFrame, threshold: float = 3.0,
                           min_days: int = 5) -> DataFrame:
     """Host hours whose event count departs from the host's usual count.
 
-    The usual count for a host and hour of day is the mean over the days on
-    which that host logged in that hour; an hour is flagged when its z-score
-    reaches ``threshold`` and the baseline covers at least ``min_days`` days.
+    The usual count for a host and hour of day is the mean over the other days
+    on which that host logged in that hour, so an outlier does not vouch for
+    itself.  An hour is flagged when its z-score reaches ``threshold`` and at
+    least ``min_days`` days are known.  The deviation is taken as no smaller
+    than that of a count that arises by chance, the root of its mean.
     """
     hourly = (events.where(F.col("host").isNotNull())
               .groupBy("host", wall_hour(F.col("created_at")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("count")))
     hourly = hourly.withColumn("hour_of_day", F.hour("hour"))
     base = hourly.groupBy("host", "hour_of_day").agg(
-        F.avg("count").alias("expected"), F.stddev_samp("count").alias("_sd"),
+        F.sum("count").alias("_sum"), F.sum(F.col("count").cast("double") * F.col("count")).alias("_squares"),
         F.count(F.lit(1)).alias("_days"))
-    scored = hourly.join(base, ["host", "hour_of_day"]).where(F.col("_days") >= min_days)
-    z = F.when(F.col("_sd") > 0, (F.col("count") - F.col("expected")) / F.col("_sd"))
-    return (scored.select("host", "hour", "count", "expected", z.alias("zscore"))
+    scored = hourly.join(base, ["host", "hour_of_day"]).where(F.col("_days") >= max(min_days, 3))
+    others = F.col("_days") - 1
+    expected = (F.col("_sum") - F.col("count")) / others
+    variance = (F.col("_squares") - F.col("count") * F.col("count") - others * expected * expected) / (others - 1)
+    z = (F.col("count") - expected) / F.sqrt(F.greatest(variance, expected))
+    return (scored.select("host", "hour", "count", expected.alias("expected"), z.alias("zscore"))
             .where(F.abs("zscore") >= threshold))
 
 
@@ -191,17 +196,17 @@ def event_count_anomalies(events: DataFrame, threshold: float = 3.0,
 
 
 def run_topic_model_files(spark: SparkSession, root: str) -> DataFrame:
-    return topic_model_files(read_input(spark, root, "corpus_lines"), read_table(spark, root, "stop_list"))
+    return topic_model_files(read_table(spark, root, "corpus_lines"), read_table(spark, root, "stop_list"))
 
 
 def run_shop_spend_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return shop_spend_clusters(read_input(spark, root, "shop_ledger"))
+    return shop_spend_clusters(read_table(spark, root, "shop_ledger"))
 
 
 def run_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return sales_forecast(read_input(spark, root, "shop_ledger"))
+    return sales_forecast(read_table(spark, root, "shop_ledger"))
 
 
 def run_event_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    pages = read_input(spark, root, "event_log_pages")
+    pages = read_table(spark, root, "event_log_pages")
     return event_count_anomalies(extract_event_fields(frame_event_records(pages)))

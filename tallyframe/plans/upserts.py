@@ -1,10 +1,11 @@
 """Incremental jobs that keep stored tables current batch by batch.
 
-Each job groups its input into batches (calendar months, days or years, or
-deliveries), applies the pending ones oldest first to a
-:class:`~tallyframe.sinks.stored.StoredTable`, and records them so a restart
-applies none twice.  Each commit reads the previous version from storage, so
-lineage is cut at every commit.
+Each job groups its input into batches (calendar months or year folders),
+applies the pending ones oldest first to a
+:class:`~tallyframe.sinks.stored.StoredTable`, and records them with their row
+count and checksum, so a restart applies none twice.  A batch that has gained
+rows since is applied again and replaces what it had contributed.  Each commit
+reads the previous version from storage, so lineage is cut at every commit.
 """
 
 from __future__ import annotations
@@ -14,13 +15,18 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import base_name
 from tallyframe.plans.events import extract_event_fields, frame_event_records
+from tallyframe.operators.aggregate import count_by_key
 from tallyframe.operators.joins import remove_stop_words
-from tallyframe.plans.sales import sales_totals_long
-from tallyframe.plans.text import normalized_token_rows, word_count
+from tallyframe.plans.sales import OK, parse_sales
+from tallyframe.plans.text import normalized_token_rows, whitespace_token_rows
 from tallyframe.plans.users import latest_per_id, users_by_regyear
 from tallyframe.session import fresh_dir
-from tallyframe.sinks.stored import StoredTable, apply_batches, distinct_batch_ids
-from tallyframe.sources.tables import read_input, read_table
+from tallyframe.sinks.stored import StoredTable, apply_batches, batch_names, batch_versions
+from tallyframe.sources.tables import read_table
+
+
+# Months that one commit merges unless a job is told otherwise.
+MONTHS_PER_COMMIT = 12
 
 
 def _add_into(state: DataFrame | None, delta: DataFrame, keys: list[str],
@@ -45,10 +51,9 @@ def _month_range(group: list[str]) -> tuple[str, str]:
     return f"{first}-01 00:00:00", f"{nxt}-01 00:00:00"
 
 
-def _day_range(group: list[str]) -> tuple[str, str]:
-    import datetime as dt
-    last = dt.date.fromisoformat(group[-1]) + dt.timedelta(days=1)
-    return f"{group[0]} 00:00:00", f"{last.isoformat()} 00:00:00"
+def _replace_batches(state: DataFrame | None, delta: DataFrame, months: list[str]) -> DataFrame:
+    """The stored partial results with those of ``months`` replaced by ``delta``."""
+    return delta if state is None else state.where(~F.col("month").isin(months)).unionByName(delta)
 
 
 # ---------------------------------------------------------------- word counts
@@ -58,20 +63,20 @@ def month_of(ts: str):
     return F.date_format(F.col(ts), "yyyy-MM")
 
 
-def word_count_merge(lines: DataFrame, table_path: str, max_batches_per_commit: int | None = None,
+def word_count_merge(lines: DataFrame, table_path: str, max_batches_per_commit: int | None = MONTHS_PER_COMMIT,
                      max_commits: int | None = None) -> DataFrame:
-    """Add each calendar month of lines (by ``ingested_at``) into stored counts."""
+    """Keep stored counts of each calendar month of lines (by ``ingested_at``)."""
     spark = lines.sparkSession
     table = StoredTable(spark, table_path)
     batch = month_of("ingested_at")
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        rows = lines.where(_between("ingested_at", *_month_range(group)) & batch.isin(group))
-        delta = word_count(rows).select("word", F.col("count").cast("bigint"))
-        state = table.read_state("counts")
-        return {"counts": _add_into(state, delta, ["word"], ["count"])}
+        months = batch_names(group)
+        rows = lines.where(_between("ingested_at", *_month_range(months)) & batch.isin(months))
+        delta = count_by_key(whitespace_token_rows(rows.withColumn("month", batch), keep=["month"]), ["month", "word"])
+        return {"counts": _replace_batches(table.read_state("counts"), delta, months)}
 
-    apply_batches(table, distinct_batch_ids(lines, batch), build,
+    apply_batches(table, batch_versions(lines, batch), build,
                   max_batches_per_commit, max_commits)
     return stored_word_counts(spark, table_path)
 
@@ -80,31 +85,33 @@ def stored_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
     state = StoredTable(spark, table_path).read_state("counts")
     if state is None:
         return spark.createDataFrame([], "word string, count bigint")
-    return state
+    return state.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 # ---------------------------------------------------------------- sales totals
 
 
 def sales_totals_merge(ledger: DataFrame, table_path: str,
-                       max_batches_per_commit: int | None = None,
+                       max_batches_per_commit: int | None = MONTHS_PER_COMMIT,
                        max_commits: int | None = None) -> DataFrame:
-    """Add each day's (by ``received_at``) shop and category totals into storage."""
+    """Keep each month's (by ``received_at``) shop and category totals in storage."""
     spark = ledger.sparkSession
     table = StoredTable(spark, table_path)
-    batch = F.to_date("received_at")
+    batch = month_of("received_at")
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        rows = ledger.where(_between("received_at", *_day_range(group))
-                            & batch.cast("string").isin(group))
-        delta = sales_totals_long(rows).select("shop", "category", "total")
-        state = table.read_state("totals")
-        return {"totals": _add_into(state, delta, ["shop", "category"], ["total"])}
+        months = batch_names(group)
+        rows = ledger.where(_between("received_at", *_month_range(months)) & batch.isin(months))
+        sold = parse_sales(rows.withColumn("month", batch), keep=("month",)).where(F.col("status") == OK)
+        delta = sold.groupBy("month", "shop", "category").agg(F.sum("amount").alias("total"))
+        return {"totals": _replace_batches(table.read_state("totals"), delta, months)}
 
-    apply_batches(table, distinct_batch_ids(ledger, batch), build,
+    apply_batches(table, batch_versions(ledger, batch), build,
                   max_batches_per_commit, max_commits)
     state = table.read_state("totals")
-    return state if state is not None else spark.createDataFrame(
+    if state is not None:
+        return state.groupBy("shop", "category").agg(F.sum("total").alias("total"))
+    return spark.createDataFrame(
         [], "shop string, category string, total double")
 
 
@@ -112,31 +119,34 @@ def sales_totals_merge(ledger: DataFrame, table_path: str,
 
 
 def inverted_index_refresh(lines: DataFrame, stop_words: DataFrame, table_path: str,
-                           max_batches_per_commit: int | None = None,
+                           max_batches_per_commit: int | None = MONTHS_PER_COMMIT,
                            max_commits: int | None = None) -> DataFrame:
     """Keep ``(path, word, count)`` postings of each path's latest version.
 
-    Each delivery (one ``ingested_at`` value) replaces the postings of the
-    paths it carries; the result is summed per document (base name).
+    A delivery (one ``ingested_at`` value of a path) replaces the stored
+    postings of its path unless a later one is stored, whatever the order in
+    which they arrive.  The result is summed per document (base name).
     """
     spark = lines.sparkSession
     table = StoredTable(spark, table_path)
-    batch = F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    batch = month_of("ingested_at")
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        span = (F.col("ingested_at") >= F.lit(group[0]).cast("timestamp_ntz")) & \
-               (F.col("ingested_at") <= F.lit(group[-1]).cast("timestamp_ntz"))
-        rows = lines.where(span & batch.isin(group))
+        months = batch_names(group)
+        rows = lines.where(_between("ingested_at", *_month_range(months)) & batch.isin(months))
         latest = rows.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
-        current = rows.join(latest, ["path", "ingested_at"], "left_semi")
-        fresh = _path_postings(current, stop_words)
-        state = table.read_state("postings")
-        if state is None:
-            return {"postings": fresh}
-        kept = state.join(latest.select("path"), "path", "left_anti")
-        return {"postings": kept.unionByName(fresh)}
-
-    apply_batches(table, distinct_batch_ids(lines, batch), build,
+        versions, postings = table.read_state("versions"), table.read_state("postings")
+        if versions is not None:
+            newer = versions.select("path", F.col("ingested_at").alias("_stored"))
+            latest = (latest.join(newer, "path", "left")
+                      .where("_stored is null or ingested_at >= _stored").drop("_stored"))
+        fresh = _path_postings(rows.join(latest, ["path", "ingested_at"], "left_semi"), stop_words)
+        if versions is not None:
+            fresh = postings.join(latest, "path", "left_anti").unionByName(fresh)
+            latest = versions.join(latest, "path", "left_anti").unionByName(latest)
+        return {"postings": fresh, "versions": latest}
+
+    apply_batches(table, batch_versions(lines, batch), build,
                   max_batches_per_commit, max_commits)
     return stored_index(spark, table_path)
 
@@ -160,7 +170,7 @@ def stored_index(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def event_daily_counts_upsert(pages: DataFrame, table_path: str,
-                              max_batches_per_commit: int | None = None,
+                              max_batches_per_commit: int | None = MONTHS_PER_COMMIT,
                               max_commits: int | None = None) -> DataFrame:
     """Add usable records of newly seen pages into per-day event id counts.
 
@@ -170,12 +180,13 @@ def event_daily_counts_upsert(pages: DataFrame, table_path: str,
     """
     spark = pages.sparkSession
     table = StoredTable(spark, table_path)
-    batch = F.to_date("received_at")
+    batch = month_of("received_at")
     page_key = ["log_path", "page_no"]
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        rows = pages.where(_between("received_at", *_day_range(group))
-                           & batch.cast("string").isin(group)).dropDuplicates(page_key)
+        months = batch_names(group)
+        rows = pages.where(_between("received_at", *_month_range(months))
+                           & batch.isin(months)).dropDuplicates(page_key)
         seen = table.read_appended("pages")
         new_pages = rows if seen is None else rows.join(seen, page_key, "left_anti")
         events = extract_event_fields(frame_event_records(new_pages))
@@ -185,7 +196,7 @@ def event_daily_counts_upsert(pages: DataFrame, table_path: str,
         return {"counts": _add_into(state, delta, ["day", "event_id"], ["count"]),
                 "pages": new_pages.select(*page_key)}
 
-    apply_batches(table, distinct_batch_ids(pages, batch), build,
+    apply_batches(table, batch_versions(pages, batch), build,
                   max_batches_per_commit, max_commits)
     state = table.read_state("counts")
     return state if state is not None else spark.createDataFrame(
@@ -196,27 +207,24 @@ def event_daily_counts_upsert(pages: DataFrame, table_path: str,
 
 
 def user_archive_latest(archive: DataFrame, table_path: str,
-                        max_batches_per_commit: int | None = 1,
+                        max_batches_per_commit: int | None = 4,
                         max_commits: int | None = None) -> DataFrame:
     """Merge year folders into one row per id, later years replacing earlier.
 
     Within a year, differing usernames resolve to the greatest non-null one.
-    Year folders are few, so by default each year is its own upsert.
+    A folder that arrives after later years were merged changes nothing that
+    they decided.
     """
     spark = archive.sparkSession
     table = StoredTable(spark, table_path)
     rows = users_by_regyear(archive.where(F.col("id").isNotNull()))
 
     def build(group: list[str]) -> dict[str, DataFrame]:
-        years = [int(y) for y in group]
-        fresh = latest_per_id(rows.where(F.col("regyear").isin(years)))
+        fresh = rows.where(F.col("regyear").isin([int(y) for y in batch_names(group)]))
         state = table.read_state("users")
-        if state is None:
-            return {"users": fresh}
-        kept = state.join(fresh.select("id"), "id", "left_anti")
-        return {"users": kept.unionByName(fresh)}
+        return {"users": latest_per_id(fresh if state is None else state.unionByName(fresh))}
 
-    apply_batches(table, distinct_batch_ids(rows, F.col("regyear")), build,
+    apply_batches(table, batch_versions(rows, F.col("regyear")), build,
                   max_batches_per_commit, max_commits)
     state = table.read_state("users")
     return state if state is not None else spark.createDataFrame(
@@ -227,23 +235,23 @@ def user_archive_latest(archive: DataFrame, table_path: str,
 
 
 def run_word_count_merge(spark: SparkSession, root: str) -> DataFrame:
-    return word_count_merge(read_input(spark, root, "corpus_lines"),
+    return word_count_merge(read_table(spark, root, "corpus_lines"),
                             fresh_dir(spark, "word_count_merge"))
 
 
 def run_sales_totals_merge(spark: SparkSession, root: str) -> DataFrame:
-    return sales_totals_merge(read_input(spark, root, "shop_ledger"),
+    return sales_totals_merge(read_table(spark, root, "shop_ledger"),
                               fresh_dir(spark, "sales_totals_merge"))
 
 
 def run_inverted_index_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return inverted_index_refresh(read_input(spark, root, "corpus_lines"),
+    return inverted_index_refresh(read_table(spark, root, "corpus_lines"),
                                   read_table(spark, root, "stop_list"),
                                   fresh_dir(spark, "inverted_index_refresh"))
 
 
 def run_event_daily_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return event_daily_counts_upsert(read_input(spark, root, "event_log_pages"),
+    return event_daily_counts_upsert(read_table(spark, root, "event_log_pages"),
                                      fresh_dir(spark, "event_daily_counts_upsert"))
 
 

@@ -20,7 +20,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class StoredTable:
@@ -128,7 +129,18 @@ def apply_batches(table: StoredTable, batch_ids: Sequence[str],
     return done
 
 
-def distinct_batch_ids(df: DataFrame, batch_col) -> list[str]:
-    """The distinct batch ids of ``df`` (days, months or years: a short list)."""
-    return sorted(str(r[0]) for r in df.select(batch_col.cast("string")).distinct().collect()
-                  if r[0] is not None)
+def batch_versions(df: DataFrame, batch_col: Column) -> list[str]:
+    """``batch#rows#checksum`` of each batch of ``df`` (months or years: a short list).
+
+    The id changes when rows are added to the batch, so a batch that was
+    applied already becomes pending again, with all its rows.
+    """
+    rows = (df.select(batch_col.cast("string").alias("batch"), F.xxhash64(*df.columns).alias("row"))
+            .where("batch is not null").groupBy("batch")
+            .agg(F.count("*").alias("rows"), F.sum(F.pmod("row", F.lit(1 << 31))).alias("sum")).collect())
+    return sorted(f"{r.batch}#{r['rows']}#{r['sum']}" for r in rows)
+
+
+def batch_names(group: list[str]) -> list[str]:
+    """The batches that a group of versions names."""
+    return sorted({version.partition("#")[0] for version in group})

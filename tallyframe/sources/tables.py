@@ -12,26 +12,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root``; later projections prune its columns."""
     return spark.read.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: all cores).
-
-    A table held in a few unsplittable files (one row group each) scans in a
-    few tasks, and every per-row step before the first shuffle would run in
-    them.  Such an input is redistributed once; a large input that already
-    scans in many splits is returned as it is, with no extra shuffle.
-    """
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:
-        # Sessions without RDD access (e.g. remote clients) keep the scan as is.
-        return df
-    return df.repartition(target) if narrow else df
-
-
-def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A large input table, spread over the cores when its scan is narrow."""
-    return spread(read_table(spark, root, name))

@@ -82,3 +82,11 @@ def test_forecast_holds_up_on_held_out_days(spark, data_dir):
     assert r["n"] > 100
     # The fitted model must not do materially worse than each shop's plain mean.
     assert r["model"] <= 1.02 * r["mean"]
+
+
+def test_a_jump_within_few_days_is_an_anomaly(spark):
+    from tallyframe.plans.models import event_count_anomalies
+    rows = [(1, "h", f"2013-01-{d:02d} 10:00:00") for d in range(1, 11) for _ in range(1000 if d == 10 else 5)]
+    events = spark.createDataFrame(rows, "event_id int, host string, created_at string").withColumn(
+        "created_at", F.col("created_at").cast("timestamp_ntz"))
+    assert [(r["count"], r.expected) for r in event_count_anomalies(events).collect()] == [(1000, 5.0)]

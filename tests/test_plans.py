@@ -62,16 +62,3 @@ def test_hour_keeps_wall_clock_type(spark):
         assert str(out.collect()[0]["hour"]) == "2013-03-10 02:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def test_spreading_only_touches_narrow_scans(spark, tmp_out):
-    from tallyframe.sources.tables import read_input
-    rows = [(f"/d/{i % 50}.txt", i, f"w{i} x") for i in range(4000)]
-    df = spark.createDataFrame(rows, "path string, line_no long, line string")
-    df.coalesce(1).write.parquet(os.path.join(tmp_out, "narrow", "corpus_lines.parquet"))
-    parts = spark.sparkContext.defaultParallelism * 2
-    df.repartition(parts).write.parquet(os.path.join(tmp_out, "wide", "corpus_lines.parquet"))
-    narrow = _plan(text.word_count(read_input(spark, os.path.join(tmp_out, "narrow"), "corpus_lines")))
-    wide = _plan(text.word_count(read_input(spark, os.path.join(tmp_out, "wide"), "corpus_lines")))
-    assert "RoundRobinPartitioning" in narrow
-    assert "RoundRobinPartitioning" not in wide

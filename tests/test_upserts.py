@@ -80,3 +80,37 @@ def test_sales_merge_and_user_latest(spark, tmp_out):
     got = upserts.user_archive_latest(archive, upath, max_batches_per_commit=1)
     assert sorted(tuple(r) for r in got.select("id", "username", "regyear").collect()) == \
         [(1, "b", 2012), (2, None, 2011), (3, None, 2013)]
+
+
+def _stamped(spark, rows, schema, column):
+    return spark.createDataFrame(rows, schema).withColumn(column, F.col(column).cast("timestamp_ntz"))
+
+
+def test_rows_arriving_later_in_an_applied_month_count(spark, tmp_out):
+    rows = [("/a", 1, "x", "2013-01-01"), ("/b", 1, "x y", "2013-01-09"), ("/b", 2, "x", "2013-01-02")]
+    lines = lambda n: _stamped(spark, rows[:n], "path string, line_no long, line string, ingested_at string", "ingested_at")
+    path = os.path.join(tmp_out, "late")
+    for n in (1, 2, 3, 3):
+        got = upserts.word_count_merge(lines(n), path)
+        assert _as_dict(got, "word", "count") == _as_dict(text.word_count(lines(n)), "word", "count")
+
+    sold = [("f", i, f"2013-01-01 0{i}:00:00", f"01/01/2013\tS\tC\t{i}.0") for i in (1, 2)]
+    ledger = lambda n: _stamped(spark, sold[:n], "source_file string, line_no long, received_at string, line string", "received_at")
+    path = os.path.join(tmp_out, "late_sales")
+    assert [[r.total for r in upserts.sales_totals_merge(ledger(n), path).collect()] for n in (1, 2)] == [[1.0], [3.0]]
+
+
+def test_older_deliveries_and_years_do_not_replace_newer_ones(spark, tmp_out):
+    stops = spark.createDataFrame([], "word string")
+    rows = [("/a", 1, "new", "2013-02-01"), ("/a", 1, "old", "2013-01-01"), ("/a", 1, "", "2013-03-01")]
+    lines = lambda n: _stamped(spark, rows[:n], "path string, line_no long, line string, ingested_at string", "ingested_at")
+    path = os.path.join(tmp_out, "older")
+    assert [sorted(r.word for r in upserts.inverted_index_refresh(lines(n), stops, path).collect())
+            for n in (1, 2, 3)] == [["new"], ["new"], [""]]
+
+    users = [("/a/regyear=2012/p", 1, "kept"), ("/a/regyear=2010/p", 1, "older"), ("/a/regyear=2010/p", 2, "only")]
+    archive = lambda n: spark.createDataFrame(users[:n], "file_path string, id long, username string")
+    path = os.path.join(tmp_out, "years")
+    upserts.user_archive_latest(archive(1), path)
+    got = upserts.user_archive_latest(archive(3), path).select("id", "username", "regyear").collect()
+    assert sorted(map(tuple, got)) == [(1, "kept", 2012), (2, "only", 2010)]

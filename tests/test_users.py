@@ -134,3 +134,9 @@ def test_jdbc_read_of_an_empty_table(spark):
     write_jdbc(empty, url, "USERS_EMPTY")
     got = users.read_users_database(spark, url, "USERS_EMPTY", num_partitions=4)
     assert got.columns == ["id", "username", "regdate"] and got.count() == 0
+
+
+def test_an_id_before_a_line_break_is_rejected(spark):
+    from tallyframe.functions.numbers import strict_long
+    rows = spark.createDataFrame([("5",), ("5\n",), ("6\r",), ("+7",)], "t string")
+    assert [r.id for r in rows.select(strict_long(rows.t).alias("id")).collect()] == [5, None, None, 7]
