@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-WINDOW, OVERLAP, WIDTH = 32, 8, 16
+WINDOW, OVERLAP, WIDTH = 32, 4, 16
 
 
 def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +47,11 @@ class AttentionModel:
         return x, q, k, v, heat, heat @ v
 
     def _classes(self, x: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-        out = x @ self.weights["near"] + mixed @ self.weights["far"] + self.weights["bias"]
-        return out - out.max(axis=-1, keepdims=True)
+        out = x @ self.weights["near"]
+        out += mixed @ self.weights["far"]
+        out += self.weights["bias"]
+        # Fitted scores are far below this; it only keeps the exponential finite.
+        return np.minimum(out, 60, out=out)
 
     def log_chances(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log chance of every token; text ``i`` is ``ids[bounds[i]:bounds[i + 1]]``."""
@@ -57,7 +60,7 @@ class AttentionModel:
         before[bounds[:-1][bounds[:-1] < len(ids)]] = 0
         text, start = windows(np.diff(bounds))
         first, end = bounds[text] + start, bounds[text + 1]
-        order = np.arange(WINDOW)
+        order, ones = np.arange(WINDOW), np.ones(len(self.weights["bias"]), np.float32)
         for part in range(0, len(first), 256):
             at = first[part:part + 256, None] + order
             inside = at < end[part:part + 256, None]
@@ -66,7 +69,7 @@ class AttentionModel:
             at = at[inside]
             scores = self._classes(x[inside], mixed[inside])
             picked = scores[np.arange(len(at)), self.kind[ids[at]]]
-            out[at] += picked - np.log(np.exp(scores).sum(axis=1))
+            out[at] += picked - np.log(np.exp(scores, out=scores) @ ones)
         return out
 
     def train(self, ids: np.ndarray, bounds: np.ndarray, steps: int = 2000, batch: int = 64,
@@ -114,7 +117,7 @@ class AttentionModel:
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def new_model(counts: np.ndarray, slots: int = 1024, classes: int = 256, shared: int = 16) -> AttentionModel:
+def new_model(counts: np.ndarray, slots: int = 1024, classes: int = 128, shared: int = 16) -> AttentionModel:
     """An untrained model for token ids seen ``counts`` times.
 
     Frequent tokens have a class and an input row of their own; the others

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.attention import AttentionModel, new_model
 from tallyframe.llm.frames import crc_fold
-from tallyframe.llm.tokens import byte_bpe_ids, tokenizer_dir
+from tallyframe.llm.tokens import byte_bpe_words, tokenizer_dir
 from tallyframe.llm.words import SPACED, hash_spans, pieces, word_spans
 from tallyframe.operators.rows import materialize
 from tallyframe.sources.tables import read_table
@@ -41,11 +41,9 @@ def subword_ids(texts: pa.Array, folder: str) -> tuple[np.ndarray, ...]:
     data, starts, ends, bounds = word_spans(texts, SPACED)
     words = hash_spans(data, starts, ends)
     _, first, which = np.unique(words, return_index=True, return_inverse=True)
-    data = np.where(data == 255, 0, data).astype(np.uint8)  # a NUL again
-    split = [byte_bpe_ids(" " + data[s:e].tobytes().decode(), folder)
-             for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-    sizes = np.array([len(s) for s in split], np.int64)
-    table = np.concatenate([*split, np.empty(0, np.uint32)]).astype(np.int64)
+    raw = np.where(data == 255, 0, data).astype(np.uint8).tobytes()  # a NUL again
+    table, sizes = byte_bpe_words(
+        [raw[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)], folder)
     begins = np.cumsum(sizes) - sizes
     count = sizes[which]
     edges = np.r_[0, np.cumsum(count)]
@@ -76,7 +74,7 @@ def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, total: i
            folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text", 1 << 21):
+            for part in pieces(batch, "text", 1 << 22):
                 words, bounds, ids, edges = subword_ids(part.column("text"), folder)
                 ids, texts = _with_ends(bounds, ids, edges)
                 chance = np.r_[0, np.cumsum(model.log_chances(ids, texts))]

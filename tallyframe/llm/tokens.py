@@ -44,3 +44,25 @@ def byte_bpe_ids(text: str, folder: str) -> np.ndarray:
         return _ranks(folder).encode_to_numpy(text, disallowed_special=())
     except ValueError:
         return np.array(_merges(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@lru_cache(maxsize=2)
+def _token_sizes(folder: str) -> np.ndarray:
+    encoding = _ranks(folder)
+    return np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)], np.int64)
+
+
+def byte_bpe_words(words: list[bytes], folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, sizes)``: the ids of all words end to end, and how many each has.
+
+    Every word follows a space.  One call splits them all; only words with rare
+    kinds of white space at their ends can run together, and are then split alone.
+    """
+    spaced = [b" " + w for w in words]
+    ids = byte_bpe_ids(b"".join(spaced).decode(), folder).astype(np.int64)
+    stops = np.cumsum([len(w) for w in spaced], dtype=np.int64)
+    ends = np.cumsum(_token_sizes(folder)[ids])
+    if np.isin(stops, ends, assume_unique=True).all():
+        return ids, np.diff(np.searchsorted(ends, stops) + 1, prepend=0)
+    split = [byte_bpe_ids(w.decode(), folder).astype(np.int64) for w in spaced]
+    return np.concatenate(split), np.array([len(s) for s in split], np.int64)
