@@ -133,7 +133,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     model = new_model(subwords)
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < TRAINING_TEXTS / max(ends, 1) * (1 << 30)
-    sample = taught.where(chosen).select(F.left("text", F.lit(1 << 20)).alias("text")).limit(2 * TRAINING_TEXTS)
+    sample = taught.where(chosen).select("text").limit(2 * TRAINING_TEXTS)
     sample = sample.toArrow().column("text").combine_chunks()
     _, bounds, ids, edges = subword_ids(sample, folder)
     model.train(*_with_ends(bounds, ids, edges))
