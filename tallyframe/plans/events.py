@@ -10,6 +10,8 @@ typed table reads the usual event fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,57 +89,53 @@ def _digits_int(text: Column, kind: str) -> Column:
     return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast(kind))
 
 
-def typed_event_fields(records: DataFrame) -> DataFrame:
-    """Every record with the typed event fields and a quarantine ``reason``.
+EVENT_COLUMNS = ("log_path", "page_no", "record_no", "event_id", "created_at", "host",
+                 "level", "record_id", "provider", "user", "message")
+QUARANTINE_COLUMNS = ("log_path", "page_no", "record_no", "record")
+
+
+def typed_event_fields(records: DataFrame, fields: Sequence[str] = ("record", *EVENT_COLUMNS)) -> DataFrame:
+    """Every record with the typed event ``fields`` and a quarantine ``reason``.
 
     ``reason`` is null for usable records, else ``missing_id``, ``bad_id`` or
-    ``bad_time``.
+    ``bad_time``.  Only what ``fields`` names is parsed and carried along,
+    besides the event id and time that decide the reason.
     """
     rec = F.col("record")
     id_text = element_text(rec, "EventID")
-    event_id = _digits_int(id_text, "int")
-    created = utc_instant(attribute_value(rec, "TimeCreated", "SystemTime"))
-    out = evaluate_once(
-        records, F.col("log_path"), F.col("page_no"), F.col("record_no"), rec,
-        event_id.alias("event_id"), created.alias("created_at"),
-        id_text.isNull().alias("_no_id"),
-        element_text(rec, "Computer").alias("host"),
-        _digits_int(element_text(rec, "Level"), "int").alias("level"),
-        _digits_int(element_text(rec, "EventRecordID"), "bigint").alias("record_id"),
-        attribute_value(rec, "Provider", "Name").alias("provider"),
-        named_data_text(rec, "SubjectUserName").alias("user"),
-        decode_entities(named_data_text(rec, "Message")).alias("message"))
+    parsed = {
+        "event_id": _digits_int(id_text, "int"),
+        "created_at": utc_instant(attribute_value(rec, "TimeCreated", "SystemTime")),
+        "host": element_text(rec, "Computer"),
+        "level": _digits_int(element_text(rec, "Level"), "int"),
+        "record_id": _digits_int(element_text(rec, "EventRecordID"), "bigint"),
+        "provider": attribute_value(rec, "Provider", "Name"),
+        "user": named_data_text(rec, "SubjectUserName"),
+        "message": decode_entities(named_data_text(rec, "Message")),
+    }
+    needed = dict.fromkeys([*fields, "event_id", "created_at"])
+    out = evaluate_once(records, id_text.isNull().alias("_no_id"),
+                        *[parsed.get(f, F.col(f)).alias(f) for f in needed])
     reason = (F.when(F.col("_no_id"), F.lit("missing_id"))
               .when(F.col("event_id").isNull(), F.lit("bad_id"))
               .when(F.col("created_at").isNull(), F.lit("bad_time")))
-    return out.withColumn("reason", reason).drop("_no_id")
-
-
-EVENT_COLUMNS = ("log_path", "page_no", "record_no", "event_id", "created_at", "host",
-                 "level", "record_id", "provider", "user", "message")
+    return out.select(*fields, reason.alias("reason"))
 
 
-def extract_event_fields(records: DataFrame) -> DataFrame:
-    """The typed events table: records with a usable event id and time."""
-    typed = typed_event_fields(records)
-    return typed.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+def extract_event_fields(records: DataFrame, fields: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The typed events table: ``fields`` of records with a usable event id and time."""
+    return typed_event_fields(records, fields).where(F.col("reason").isNull()).drop("reason")
 
 
 def event_quarantine(records: DataFrame) -> DataFrame:
     """Records that cannot be typed, with their text and reason."""
-    typed = typed_event_fields(records)
-    return typed.where(F.col("reason").isNotNull()).select(
-        "log_path", "page_no", "record_no", "record", "reason")
+    return typed_event_fields(records, QUARANTINE_COLUMNS).where(F.col("reason").isNotNull())
 
 
 def write_events_and_quarantine(records: DataFrame, events_path: str,
                                 quarantine_path: str, mode: str = "overwrite") -> None:
-    typed = typed_event_fields(records)
-    typed.where(F.col("reason").isNull()).select(*EVENT_COLUMNS) \
-        .write.mode(mode).parquet(events_path)
-    typed.where(F.col("reason").isNotNull()) \
-        .select("log_path", "page_no", "record_no", "record", "reason") \
-        .write.mode(mode).parquet(quarantine_path)
+    extract_event_fields(records).write.mode(mode).parquet(events_path)
+    event_quarantine(records).write.mode(mode).parquet(quarantine_path)
 
 
 def event_hourly_counts(events: DataFrame) -> DataFrame:
@@ -223,8 +221,8 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return frame_event_records(_pages(spark, root))
 
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    return extract_event_fields(_records(spark, root))
+def _events(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    return extract_event_fields(_records(spark, root), fields or EVENT_COLUMNS)
 
 
 def run_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -249,19 +247,19 @@ def run_event_counts_by_host(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_event_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return event_hourly_counts(_events(spark, root))
+    return event_hourly_counts(_events(spark, root, "event_id", "created_at"))
 
 
 def run_event_host_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return event_host_sessions(_events(spark, root))
+    return event_host_sessions(_events(spark, root, "host", "created_at"))
 
 
 def run_event_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
-    return event_first_last_seen(_events(spark, root))
+    return event_first_last_seen(_events(spark, root, "host", "event_id", "created_at"))
 
 
 def run_event_top_ids_per_host(spark: SparkSession, root: str) -> DataFrame:
-    return event_top_ids_per_host(_events(spark, root))
+    return event_top_ids_per_host(_events(spark, root, "host", "event_id"))
 
 
 def run_event_record_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -269,12 +267,12 @@ def run_event_record_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_distinct_hosts_per_event(spark: SparkSession, root: str) -> DataFrame:
-    return approx_distinct_hosts_per_event(_events(spark, root))
+    return approx_distinct_hosts_per_event(_events(spark, root, "event_id", "host"))
 
 
 def run_event_message_index(spark: SparkSession, root: str) -> DataFrame:
-    return event_message_index(_events(spark, root), read_table(spark, root, "stop_list"))
+    return event_message_index(_events(spark, root, "host", "message"), read_table(spark, root, "stop_list"))
 
 
 def run_event_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
-    return event_duplicate_records(_events(spark, root))
+    return event_duplicate_records(_events(spark, root, "host", "record_id", "log_path", "page_no"))

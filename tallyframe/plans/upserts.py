@@ -189,7 +189,7 @@ def event_daily_counts_upsert(pages: DataFrame, table_path: str,
                            & batch.isin(months)).dropDuplicates(page_key)
         seen = table.read_appended("pages")
         new_pages = rows if seen is None else rows.join(seen, page_key, "left_anti")
-        events = extract_event_fields(frame_event_records(new_pages))
+        events = extract_event_fields(frame_event_records(new_pages), ("event_id", "created_at"))
         delta = (events.groupBy(F.to_date("created_at").alias("day"), "event_id")
                  .agg(F.count(F.lit(1)).alias("count")))
         state = table.read_state("counts")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyframe.sources.avro import avro_format
@@ -17,7 +17,8 @@ def write_avro_partitions(df: DataFrame, path: str, by: str,
     Dynamic partition overwrite replaces exactly the folders that receive
     rows and leaves all others untouched.  A value listed in ``replace`` that
     receives no rows is cleared too, so a rerun of a year that lost its rows
-    does not keep stale files.  Rewriting is idempotent: a rerun after a stop
+    does not keep stale files; the write itself counts each value's rows, so
+    the source is read once.  Rewriting is idempotent: a rerun after a stop
     leaves every partition written exactly once.
     """
     spark = df.sparkSession
@@ -25,6 +26,9 @@ def write_avro_partitions(df: DataFrame, path: str, by: str,
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
+    written = Observation()
+    if replace:
+        df = df.observe(written, *[F.count_if(F.col(by) == v).alias(str(v)) for v in dict.fromkeys(replace)])
     try:
         (df.write.format(fmt).mode("overwrite").partitionBy(by)
            .option("compression", "deflate").save(path))
@@ -34,14 +38,9 @@ def write_avro_partitions(df: DataFrame, path: str, by: str,
         else:
             spark.conf.set(key, previous)
     if replace:
-        written = {r[0] for r in df.select(by).distinct().collect()}
-        empty = [v for v in replace if v not in written]
-        for value in empty:
+        rows = written.get
+        for value in [v for v in dict.fromkeys(replace) if not rows[str(v)]]:
             # Overwriting the year's folder with no rows empties it, as a
             # full import of that year would.
-            (df.limit(0).drop(by).write.format(fmt).mode("overwrite")
+            (spark.createDataFrame([], df.schema).drop(by).write.format(fmt).mode("overwrite")
                .option("compression", "deflate").save(f"{path.rstrip('/')}/{by}={value}"))
-
-
-def partition_values(df: DataFrame, by: str) -> list:
-    return sorted(r[0] for r in df.select(F.col(by)).distinct().collect())

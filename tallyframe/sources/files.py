@@ -3,8 +3,9 @@ records framed between two literal tags."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,22 @@ def scan_word_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "word")
 
 
+def _after_first_separator(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each file's first chunk, which no separator precedes.
+
+    A task reads the chunks of a split in order, and the split that begins at
+    byte 0 begins with that chunk.
+    """
+    last = None
+    for batch in batches:
+        paths, starts = batch.column("path").to_pylist(), batch.column("split_start").to_pylist()
+        kept = []
+        for split in zip(paths, starts, strict=True):
+            kept.append(split == last or split[1] > 0)
+            last = split
+        yield batch.select(["value"]).filter(pa.array(kept, pa.bool_()))
+
+
 def scan_tagged_records(spark: SparkSession, paths: str | Sequence[str],
                         start: str, end: str) -> DataFrame:
     """Splittable scan of records between two literal tags in text files.
@@ -39,12 +56,15 @@ def scan_tagged_records(spark: SparkSession, paths: str | Sequence[str],
     The files are read with the start tag as the record separator, so the
     reader's own split handling gives every chunk to exactly one task however
     the files are split.  A chunk holding the end tag is cut at its first end
-    tag and both tags are put back; a chunk without one is a truncated record
-    (or text before the first start tag) and is dropped.
+    tag and both tags are put back.  A chunk without one is a truncated record
+    and is dropped, as is whatever precedes a file's first start tag, such as
+    the rest of a record that a rotated log begins with.
     """
-    chunks = spark.read.option("lineSep", start).text(_paths(paths))
+    chunks = spark.read.option("lineSep", start).text(_paths(paths)).select(
+        "value", F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"))
     body = F.col("value")
-    return (chunks
+    return (chunks.mapInArrow(_after_first_separator, "value string")
             .where(F.instr(body, end) > 0)
             .select(F.concat(F.lit(start), F.substring_index(body, end, 1),
                              F.lit(end)).alias("record")))

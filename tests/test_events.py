@@ -151,3 +151,22 @@ def test_missing_element_policy(spark):
     assert {r["value"]: r["count"] for r in events.event_counts(recs).collect()} == {"4672": 1}
     with pytest.raises(Exception):
         events.event_counts(recs, on_missing="raise").collect()
+
+
+def test_a_file_that_starts_inside_a_record_gives_only_whole_ones(spark, tmp_out):
+    whole = "".join(f"<Event xmlns='n'><EventID>{i}</EventID></Event>\n" for i in range(40))
+    for name in ("a", "b"):
+        with open(f"{tmp_out}/{name}.xml", "w") as f:
+            f.write("<EventID>777</EventID></Event>" + whole + "<Event xmlns='n'><EventID>888</Eve")
+    try:
+        for size in ("64", "700", "134217728"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            counts = events.event_counts(scan_tagged_records(spark, tmp_out, "<Event xmlns=", "</Event>"))
+            assert {r["value"]: r["count"] for r in counts.collect()} == {str(i): 2 for i in range(40)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_only_the_named_fields_are_parsed(spark, data_dir):
+    plan = events.run_event_host_sessions(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Computer" in plan and "Message" not in plan and "EventRecordID" not in plan
