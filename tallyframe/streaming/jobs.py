@@ -4,12 +4,15 @@ The running-count jobs keep their aggregates in Spark's checkpointed state
 store and append every micro-batch's updated keys, with their new values, to
 a change log read back as one row per key.  The
 windowed jobs use event time with a watermark: records older than the
-watermark when they arrive are dropped, and each window is written once, when
-the watermark passes its end.
+watermark when they arrive are dropped.  Their windows are written either once,
+when the watermark passes their end, or at every change, which shows windows
+that are still open too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +21,9 @@ from tallyframe.plans.events import element_values, extract_event_fields, frame_
 from tallyframe.plans.sales import OK, parse_sales
 from tallyframe.plans.text import whitespace_token_rows
 from tallyframe.session import fresh_dir
-from tallyframe.streaming.sinks import (append_epochs, latest_by_key, read_appended_epochs,
-                                       record_updates)
-from tallyframe.streaming.sources import replay_in_order, table_stream
+from tallyframe.sources.tables import read_table
+from tallyframe.streaming.sinks import append_epochs, latest_by_key, record_updates
+from tallyframe.streaming.sources import arrival_slices, table_stream
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update",
@@ -103,7 +106,7 @@ def event_window_counts(pages: DataFrame, delay: str = "1 hour",
     record that arrives when its creation time is already behind the
     watermark of the previous micro-batch is dropped as too late.
     """
-    events = extract_event_fields(frame_event_records(pages, keep=("log_path", "page_no")))
+    events = extract_event_fields(frame_event_records(pages, keep=()), ("host", "created_at"))
     hosts = events.where(F.col("host").isNotNull()).select("host", "created_at")
     timed = hosts.withColumn("ts", wall_instant(F.col("created_at")))
     return (timed.withWatermark("ts", delay)
@@ -133,9 +136,10 @@ def sales_day_windows(ledger: DataFrame, delay: str = "2 days") -> DataFrame:
             .select("sale_date", "shop", "total", "lines"))
 
 
-def run_windowed(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    return _run(stream, append_epochs(out), checkpoint, mode="append",
-                available_now=available_now)
+def run_windowed(stream: DataFrame, out: str, checkpoint: str, mode: str = "append",
+                 available_now: bool = True):
+    """Write closed windows, or with ``mode="update"`` every change of a window."""
+    return _run(stream, append_epochs(out), checkpoint, mode=mode, available_now=available_now)
 
 
 # ---------------------------------------------------------------- table jobs
@@ -161,27 +165,29 @@ def run_streaming_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return running_event_table(spark, table)
 
 
-def _replayed(spark: SparkSession, root: str, name: str, time_col: str, work: str,
-              slices: int) -> DataFrame:
-    from tallyframe.sources.tables import read_table
-    replay_in_order(read_table(spark, root, name), time_col, f"{work}/arrivals.parquet", slices)
-    return table_stream(spark, work, "arrivals", max_files_per_trigger=1)
+def replay_windows(spark: SparkSession, history: DataFrame, time_col: str, windows: Callable[[DataFrame], DataFrame],
+                   work: str, slices: int = 4) -> None:
+    """Run a windowed job over ``history`` as it arrived, in ``slices`` runs of the stream.
+
+    Each run finds the next slice in its source and goes on from the
+    checkpoint of the one before, watermark included.
+    """
+    for arrived in arrival_slices(history, time_col, slices):
+        arrived.write.mode("append").parquet(f"{work}/arrivals.parquet")
+        run_windowed(windows(table_stream(spark, work, "arrivals")), f"{work}/out", f"{work}/_checkpoint", "update")
 
 
 def run_streaming_event_windows(spark: SparkSession, root: str) -> DataFrame:
     """Replay the pages in arrival order through the windowed host counts."""
     work = fresh_dir(spark, "streaming_event_windows")
-    pages = _replayed(spark, root, "event_log_pages", "received_at", work, 4)
-    run_windowed(event_window_counts(pages), f"{work}/out", f"{work}/_checkpoint")
-    return read_appended_epochs(spark, f"{work}/out",
-                                "host string, window_start timestamp_ntz, "
-                                "window_end timestamp_ntz, events bigint")
+    replay_windows(spark, read_table(spark, root, "event_log_pages"), "received_at", event_window_counts, work)
+    return latest_by_key(spark, f"{work}/out", ["host", "window_start"],
+                         "host string, window_start timestamp_ntz, window_end timestamp_ntz, events bigint")
 
 
 def run_sales_windowed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Replay the ledger in arrival order through the daily shop windows."""
     work = fresh_dir(spark, "sales_windowed_stream")
-    ledger = _replayed(spark, root, "shop_ledger", "received_at", work, 4)
-    run_windowed(sales_day_windows(ledger), f"{work}/out", f"{work}/_checkpoint")
-    return read_appended_epochs(spark, f"{work}/out",
-                                "sale_date date, shop string, total double, lines bigint")
+    replay_windows(spark, read_table(spark, root, "shop_ledger"), "received_at", sales_day_windows, work)
+    return latest_by_key(spark, f"{work}/out", ["sale_date", "shop"],
+                         "sale_date date, shop string, total double, lines bigint")

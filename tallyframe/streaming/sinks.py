@@ -31,13 +31,6 @@ def record_updates(path: str) -> Callable[[DataFrame, int], None]:
     return append_epochs(path)
 
 
-def read_appended_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written by :func:`append_epochs`, without the epoch column."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("epoch")
-
-
 def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The current table of a change log: each key's row from its latest epoch.
 
@@ -45,7 +38,8 @@ def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema: s
     """
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(path)
+    # Epochs without rows leave no file to take a schema from.
+    updates = spark.read.schema(f"{schema}, epoch long").parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     latest = updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return latest.drop("_r", "epoch")

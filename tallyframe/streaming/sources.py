@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import wall_micros
 from tallyframe.sources.tables import table_path
 
 
@@ -32,30 +35,23 @@ def table_stream(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").load(root.rstrip("/"))
 
 
-def replay_in_order(df: DataFrame, time_col: str, path: str, slices: int = 8) -> int:
-    """Lay a table out as up to ``slices`` files in arrival order for a file stream.
+def arrival_slices(df: DataFrame, time_col: str, slices: int = 8) -> Iterator[DataFrame]:
+    """Cut a table into up to ``slices`` parts by arrival time, oldest first.
 
-    Slice boundaries are approximate quantiles of ``time_col`` computed once
-    (``slices - 1`` values), so slices are balanced and every row falls in
-    exactly one slice.  Each slice is appended as its own file, oldest first,
-    so a file stream with ``maxFilesPerTrigger=1`` sees them in arrival order
-    -- a way to replay history through a streaming job, for a backfill or to
-    check lateness rules.  Each slice's range filter reaches the scan.
-    Returns the number of files written.
+    Appended one after another to a stream's source they replay history, for
+    a backfill or to check lateness rules.  The bounds are approximate
+    quantiles of ``time_col`` (a wall time), so the parts are balanced; every
+    row falls into exactly one, and each part's filter reaches the scan.
     """
-    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
     probs = [i / slices for i in range(1, slices)]
-    cuts = sorted(set(df.select(micros.alias("_t")).approxQuantile("_t", probs, 0.001)))
-    bounds = [None] + cuts + [None]
-    written = 0
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros >= F.lit(int(lo)))
-        if hi is not None:
-            cond = cond & (micros < F.lit(int(hi)))
-        if lo is None:
-            cond = cond | micros.isNull()
-        df.where(cond).coalesce(1).write.mode("append").parquet(path)
-        written += 1
-    return written
+    cuts = df.select(wall_micros(F.col(time_col)).alias("_t")).approxQuantile("_t", probs, 0.001)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    bounds = [F.timestamp_add("MICROSECOND", F.lit(int(cut)), epoch) for cut in sorted(set(cuts))]
+    at = F.col(time_col)
+    if not bounds:
+        yield df
+        return
+    yield df.where(at.isNull() | (at < bounds[0]))
+    for low, high in zip(bounds, bounds[1:]):
+        yield df.where((at >= low) & (at < high))
+    yield df.where(at >= bounds[-1])

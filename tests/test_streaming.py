@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import sales, text
 from tallyframe.streaming import jobs
-from tallyframe.streaming.sources import replay_in_order, table_stream
+from tallyframe.streaming.sources import arrival_slices, table_stream
+
+
+def replay_in_order(df, time_col, path, slices):
+    """One file a slice, so that a stream taking a file at a time sees them in order."""
+    parts = list(arrival_slices(df, time_col, slices))
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(path)
+    return len(parts)
 
 
 def _lines(spark):
@@ -101,3 +109,20 @@ def test_sales_windows_drop_late_lines(spark, tmp_out):
     want = {(str(r["sale_date"]), r["shop"]): (r["total"], r["lines"])
             for r in sales.sales_daily_totals(on_time).collect()}
     assert got and all(want[k] == v for k, v in got.items())
+
+
+def test_replay_returns_open_windows_and_drops_late_lines(spark, tmp_out):
+    rows = [("f", d, f"2013-03-{d:02d} 23:00:00", f"03/{d:02d}/2013\tA\tc\t{d}") for d in range(1, 13)]
+    rows.append(("f", 99, "2013-03-12 23:00:00", "02/01/2013\tA\tc\t100"))
+    ledger = spark.createDataFrame(rows, "source_file string, line_no long, received_at string, line string") \
+        .withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    ledger.write.parquet(f"{tmp_out}/shop_ledger.parquet")
+    got = {r.sale_date.isoformat(): r.total for r in jobs.run_sales_windowed_stream(spark, tmp_out).collect()}
+    assert got == {f"2013-03-{d:02d}": float(d) for d in range(1, 13)}
+
+
+def test_replay_of_a_table_without_usable_rows_is_empty(spark, tmp_out):
+    ledger = spark.createDataFrame([("f", 1, "no sale", None)],
+                                   "source_file string, line_no long, line string, received_at timestamp_ntz")
+    ledger.write.parquet(f"{tmp_out}/shop_ledger.parquet")
+    assert jobs.run_sales_windowed_stream(spark, tmp_out).collect() == []
