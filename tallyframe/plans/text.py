@@ -18,8 +18,7 @@ from tallyframe.functions.text import (WHITESPACE_DELIMITERS, base_name, clean_u
                                        line_units, split_spaces, unit_tokens)
 from tallyframe.operators.aggregate import (count_by_key, nest_to_map, top_k,
                                             top_k_per_group)
-from tallyframe.operators.joins import (bounded_stop_array, flag_stop_words,
-                                        remove_stop_words)
+from tallyframe.operators.joins import flag_stop_words, remove_stop_words
 from tallyframe.operators.pairs import encoded_pair_counts
 from tallyframe.operators.rows import materialize
 from tallyframe.sinks.text import write_kv_text, write_tuple_text
@@ -196,17 +195,18 @@ def word_cooccurrence(lines: DataFrame, stop_words: DataFrame,
                       block_size: int = 256) -> DataFrame:
     """``(word_a, word_b, units)``: line units holding both distinct words.
 
-    Each unit becomes its set of distinct kept words inside its own row (no
-    shuffle); identical sets are then counted once with a weight, pairs are
+    Units with equal sets of words are counted once with a weight, and lose
+    their stop words in a join, so a list of any size will do.  Pairs are
     produced block-wise so a unit of thousands of words is spread over many
     tasks, and they are counted on 64-bit word ids.
     """
-    stops = bounded_stop_array(stop_words)
-    units = unit_rows(lines)
-    words = F.array_except(F.array_distinct(unit_tokens(F.col("unit"), drop_empty=True)),
-                           stops)
-    sets = units.select(words.alias("words")).where(F.size("words") >= 2)
-    weighted = sets.groupBy("words").agg(F.count(F.lit(1)).alias("w"))
+    words = F.array_sort(F.array_distinct(unit_tokens(F.col("unit"), drop_empty=True)))
+    sets = unit_rows(lines).select(words.alias("words")).where(F.size("words") >= 2)
+    # Written before it is read again, so that a set keeps its number.
+    sets = materialize(sets.groupBy("words").agg(F.count(F.lit(1)).alias("w"))
+                       .withColumn("set", F.monotonically_increasing_id()))
+    kept = remove_stop_words(sets.select("set", "w", F.explode("words").alias("word")), stop_words)
+    weighted = kept.groupBy("set", "w").agg(F.collect_list("word").alias("words"))
     return encoded_pair_counts(weighted, "words", "w", ("word_a", "word_b"), "units",
                                block_size=block_size)
 

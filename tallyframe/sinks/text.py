@@ -35,9 +35,7 @@ def write_kv_text(df: DataFrame, key: str | Column, value: str | Column, path: s
     An existing output folder is an error unless ``mode`` says otherwise.
     """
     lines = kv_lines(df, key, value)
-    ordered = lines.orderBy("_key")
-    if single_file:
-        ordered = ordered.coalesce(1)
+    ordered = lines.repartition(1).sortWithinPartitions("_key") if single_file else lines.orderBy("_key")
     ordered.select("value").write.mode(mode).text(path)
 
 

@@ -56,9 +56,10 @@ def test_stop_entries_compare_exactly(spark):
     assert (counters["counted"], counters["skipped"], counters["stop_words"]) == (3, 1, 5)
 
 
-def test_stop_list_is_broadcast(spark):
+def test_stop_list_is_broadcast(spark, data_dir):
     lines = spark.createDataFrame([("/p/a.txt", "a b")], "path string, line string")
-    stops = spark.createDataFrame([("a",)], "word string")
+    # Spark knows the size of a stored list.
+    stops = spark.read.parquet(os.path.join(data_dir, "sf0.001", "stop_list.parquet"))
     plan = text.term_file_counts(lines, stops)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -110,3 +111,19 @@ def test_pair_ids_fall_back_on_hash_collisions(spark, monkeypatch):
     monkeypatch.setattr(pairs.F, "xxhash64", lambda c: F.length(c).cast("long"))
     got = pairs.encoded_pair_counts(sets, "items", "w", ("a", "b"), "n").collect()
     assert {(r["a"], r["b"]): r["n"] for r in got} == want
+
+
+def test_pair_products_equal_brute_force_for_a_word_in_every_document(spark):
+    from tallyframe.operators import pairs
+    docs = {f"d{i:03d}": {"all": 1 + i % 3, f"w{i % 7}": 2} for i in range(60)}
+    rows = [(w, d, n) for d, words in docs.items() for w, n in words.items()]
+    postings = spark.createDataFrame(rows, "word string, file string, count long")
+    found = pairs.pair_products(postings, "word", "file", "count", ("a", "b"), "dot", block_size=8)
+    want = {(a, b): sum(n * docs[b].get(w, 0) for w, n in docs[a].items()) for a in docs for b in docs if a < b}
+    assert {(r.a, r.b): r.dot for r in found.collect()} == want
+
+
+def test_cooccurrence_takes_a_stop_list_of_any_size(spark):
+    lines = spark.createDataFrame([("/a", "x stop5 y"), ("/a", "y x"), ("/a", "x stop7")], "path string, line string")
+    stops = spark.range(100_001).selectExpr("concat('stop', id) as word")
+    assert [tuple(r) for r in text.word_cooccurrence(lines, stops).collect()] == [("x", "y", 2)]
