@@ -7,20 +7,19 @@
   count for that hour of day).
 
 Model fitting uses Spark ML's distributed estimators; every feature table is
-built with DataFrame aggregations, and vocabularies are capped so a feature
-vector's size is bounded.
+built with DataFrame aggregations.  Words and categories are hashed into a fixed
+number of places, so a feature vector's size is bounded and none is left out.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, LDA
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import wall_hour
-from tallyframe.operators.aggregate import top_k
 from tallyframe.operators.rows import materialize
 from tallyframe.plans.events import extract_event_fields, frame_event_records
 from tallyframe.plans.sales import dated_sales, sales_totals_long
@@ -28,39 +27,52 @@ from tallyframe.plans.text import kept_term_file_counts
 from tallyframe.sources.tables import read_table
 
 
-@F.udf(returnType=VectorUDT())
-def _sparse(size, indices, values):
-    # Small per-document helper: Spark has no built-in sparse vector constructor.
-    return SparseVector(size, indices, values)
+TERM_PLACES = 8192
+CATEGORY_PLACES = 256
+
+
+def _place(name: str, places: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(places)).cast("int").alias("place")
+
+
+def _laid_out(found: str, places: int) -> Column:
+    """An array of ``places`` numbers from ``(place, value)`` entries sorted by place."""
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    before = lambda i: F.coalesce(F.get(F.col(found), i - 1)["place"] + 1, F.lit(0))
+    filled = F.transform(found, lambda x, i: F.concat(zeros(x["place"] - before(i)), F.array(x["value"])))
+    return F.concat(F.flatten(filled), zeros(places - 1 - F.element_at(found, -1)["place"]))
 
 
 # ---------------------------------------------------------------- topics
 
 
-def document_term_vectors(counts: DataFrame, vocab_size: int = 4096) -> tuple[DataFrame, DataFrame]:
-    """``(file, features)`` sparse count vectors over the most frequent words.
+def document_term_vectors(counts: DataFrame, places: int = TERM_PLACES) -> DataFrame:
+    """``(file, features)``: sparse vectors of word counts.
 
-    Returns the vectors and the vocabulary ``(index, word)``.  The vocabulary
-    is a global top-k, so every vector has at most ``vocab_size`` entries.
+    Every word counts at the place it hashes to; words that share one add up.
+    Places that no word hashes to are closed up: a model would spend weight on
+    them.
     """
-    totals = counts.groupBy("word").agg(F.sum("count").alias("_total"))
-    vocab = top_k(totals, [F.col("_total").desc(), F.col("word").asc()], vocab_size, "index") \
-        .select((F.col("index") - 1).cast("int").alias("index"), "word")
-    size = vocab.select(F.count(F.lit(1))).scalar()
-    indexed = counts.join(F.broadcast(vocab), "word")
-    per_doc = indexed.groupBy("file").agg(
-        F.array_sort(F.collect_list(F.struct("index", F.col("count").cast("double").alias("v"))))
-        .alias("_e"))
-    vectors = per_doc.select("file", _sparse(size, F.col("_e.index"), F.col("_e.v")).alias("features"))
-    return vectors, vocab
+    summed = materialize(counts.groupBy("file", _place("word", places).alias("hashed")).agg(
+        F.sum("count").cast("double").alias("value")))
+    used = summed.select("hashed").distinct()
+    places = used.count()
+    used = used.withColumn("place", F.row_number().over(Window.orderBy("hashed")) - 1)
+    summed = summed.join(used, "hashed")
+    per_doc = summed.groupBy("file").agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("_found"))
+    dense = per_doc.select("file", array_to_vector(_laid_out("_found", places)).alias("_dense"))
+    # The assembler stores mostly empty vectors in sparse form.
+    sized = VectorSizeHint(inputCol="_dense", size=places, handleInvalid="optimistic").transform(dense)
+    return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(sized).drop("_dense")
 
 
 def topic_model_files(lines: DataFrame, stop_words: DataFrame, topics: int = 8,
-                      max_iter: int = 20, vocab_size: int = 4096, seed: int = 7) -> DataFrame:
-    """``(file, topic, weight)``: each document's learned topic mixture."""
-    counts = materialize(kept_term_file_counts(lines, stop_words))
-    vectors, _ = document_term_vectors(counts, vocab_size)
-    vectors = materialize(vectors)
+                      max_iter: int = 20, places: int = TERM_PLACES, seed: int = 7) -> DataFrame:
+    """``(file, topic, weight)``: each document's learned topic mixture.
+
+    A document with no words besides stop words has no mixture and no rows.
+    """
+    vectors = materialize(document_term_vectors(kept_term_file_counts(lines, stop_words), places))
     model = LDA(k=topics, maxIter=max_iter, seed=seed, optimizer="online",
                 featuresCol="features").fit(vectors)
     mixed = model.transform(vectors).select(
@@ -72,44 +84,36 @@ def topic_model_files(lines: DataFrame, stop_words: DataFrame, topics: int = 8,
 # ---------------------------------------------------------------- shop segments
 
 
-def shop_category_shares(ledger: DataFrame, max_categories: int = 64) -> DataFrame:
-    """``(shop, total, shares)``: each shop's share vector over top categories."""
+def shop_category_shares(ledger: DataFrame, places: int = CATEGORY_PLACES) -> DataFrame:
+    """``(shop, total, top_category, top_share, shares)`` over finite totals.
+
+    ``top_share`` is the largest category's part of the shop's total, null for
+    a total of zero.  ``shares`` holds every category at the place it hashes
+    to, as parts of the sum of sizes, so refunds can't blow them up.
+    """
     totals = sales_totals_long(ledger).where(~F.isnan("total") & (F.abs("total") != float("inf")))
-    cats = top_k(totals.groupBy("category").agg(F.sum(F.abs("total")).alias("_t")),
-                 [F.col("_t").desc(), F.col("category").asc()], max_categories, "index")
-    names = [r["category"] for r in cats.orderBy("index").collect()]
-    shop_totals = totals.groupBy("shop").agg(F.sum("total").alias("total"))
-    # Only the top categories are gathered, so each shop's list is bounded.
-    kept = totals.join(F.broadcast(cats.select("category")), "category")
-    per_shop = (kept.groupBy("shop")
-                .agg(F.map_from_entries(F.collect_list(F.struct("category", "total"))).alias("_m"))
-                .join(shop_totals, "shop", "right"))
-    shares = F.array(*[F.coalesce(F.col("_m")[F.lit(c)], F.lit(0.0)) / F.col("total")
-                       for c in names]) if names else F.array()
-    return per_shop.where(F.col("total") != 0).select("shop", "total", shares.alias("shares"))
+    largest_first = F.struct((-F.col("total")).alias("negated"), "category")
+    placed = totals.groupBy("shop", _place("category", places)).agg(
+        F.sum("total").alias("value"), F.sum(F.abs("total")).alias("size"), F.min(largest_first).alias("top"))
+    shops = placed.groupBy("shop").agg(
+        F.sum("value").alias("total"), F.sum("size").alias("size"), F.min("top").alias("top"),
+        F.array_sort(F.collect_list(F.struct("place", "value"))).alias("_found"))
+    share = lambda x: F.when(F.col("size") > 0, x / F.col("size")).otherwise(F.lit(0.0))
+    return shops.select(
+        "shop", "total", F.col("top.category").alias("top_category"),
+        F.when(F.col("total") != 0, -F.col("top.negated") / F.col("total")).alias("top_share"),
+        F.transform(_laid_out("_found", places), share).alias("shares"))
 
 
 def shop_spend_clusters(ledger: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
     """``(shop, segment, total, top_category, top_share)`` from k-means on shares."""
-    shares = materialize(shop_category_shares(ledger))
-    n = shares.count()
-    k = max(1, min(segments, n))
-    features = shares.select("shop", "total", "shares",
-                             array_to_vector("shares").alias("features"))
-    if n < 2:
-        return features.select("shop", F.lit(0).alias("segment"), "total",
-                               F.lit(None).cast("string").alias("top_category"),
-                               F.lit(None).cast("double").alias("top_share"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
-    labelled = model.transform(features)
-    best = F.array_max(F.col("shares"))
-    totals = sales_totals_long(ledger)
-    top = (totals.withColumn("_r", F.row_number().over(
-        Window.partitionBy("shop").orderBy(F.col("total").desc(), F.col("category").asc())))
-        .where("_r = 1").select("shop", F.col("category").alias("top_category")))
-    return (labelled.join(top, "shop", "left")
-            .select("shop", F.col("segment").cast("int"), "total", "top_category",
-                    best.alias("top_share")))
+    shops = materialize(shop_category_shares(ledger).withColumn("features", array_to_vector("shares")))
+    k = min(segments, shops.count())
+    if k < 2:
+        labelled = shops.withColumn("segment", F.lit(0))
+    else:
+        labelled = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(shops).transform(shops)
+    return labelled.select("shop", F.col("segment").cast("int"), "total", "top_category", "top_share")
 
 
 # ---------------------------------------------------------------- forecasts
@@ -209,4 +213,4 @@ def run_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def run_event_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "event_log_pages")
-    return event_count_anomalies(extract_event_fields(frame_event_records(pages)))
+    return event_count_anomalies(extract_event_fields(frame_event_records(pages), ("host", "created_at")))

@@ -90,3 +90,17 @@ def test_a_jump_within_few_days_is_an_anomaly(spark):
     events = spark.createDataFrame(rows, "event_id int, host string, created_at string").withColumn(
         "created_at", F.col("created_at").cast("timestamp_ntz"))
     assert [(r["count"], r.expected) for r in event_count_anomalies(events).collect()] == [(1000, 5.0)]
+
+
+def test_every_word_and_category_counts(spark):
+    counts = spark.createDataFrame([("d", f"w{i}", 2) for i in range(500)] + [("e", "rare", 3)],
+                                   "file string, word string, count long")
+    sums = {r.file: float(r.features.values.sum()) for r in models.document_term_vectors(counts, 64).collect()}
+    assert sums == {"d": 1000.0, "e": 3.0}
+    lines = [("f", i, f"01/01/2013\tS\tc{i}\t{10 if i == 299 else 1}") for i in range(300)]
+    lines += [("f", 301, "01/01/2013\tZ\ta\t5"), ("f", 302, "01/01/2013\tZ\tb\t-5")]
+    ledger = spark.createDataFrame(lines, "source_file string, line_no long, line string")
+    got = {r.shop: r for r in models.shop_category_shares(ledger, 16).collect()}
+    assert got["s"].top_category == "c299" and got["s"].top_share == pytest.approx(10 / 309)
+    assert sum(got["s"].shares) == pytest.approx(1)
+    assert got["z"].total == 0 and got["z"].top_category == "a" and got["z"].top_share is None
