@@ -140,3 +140,9 @@ def test_an_id_before_a_line_break_is_rejected(spark):
     from tallyframe.functions.numbers import strict_long
     rows = spark.createDataFrame([("5",), ("5\n",), ("6\r",), ("+7",)], "t string")
     assert [r.id for r in rows.select(strict_long(rows.t).alias("id")).collect()] == [5, None, None, 7]
+
+
+def test_users_are_written_as_unquoted_text(spark, tmp_out):
+    site = spark.createDataFrame([(1, 'a "b", c'), (2, None)], "id long, username string")
+    users.write_users_text(site, f"{tmp_out}/text")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/text").collect()) == ['1,a "b", c', "2,null"]
