@@ -59,6 +59,18 @@ def attribute_value(record: Column, element: str, attribute: str) -> Column:
     return F.when(record.rlike(pattern), F.regexp_extract(record, pattern, 2))
 
 
+def tag_attribute(record: Column, element: str, attribute: str) -> Column:
+    """Raw value of ``attribute`` on the first ``element`` start tag, or null.
+
+    Reads the tag attribute by attribute: a ``>`` or another attribute's name
+    inside quotes does not count.
+    """
+    quoted = "\"[^\"]*+\"|'[^']*+'"
+    tag = F.regexp_extract(record, f"(?s)<{re.escape(element)}(?=[\\s/>])((?:[^>\"']++|{quoted})*+)>", 1)
+    pattern = f"(?s)^(?:\\s*[^\\s=]+\\s*=\\s*(?:{quoted}))*?\\s*{re.escape(attribute)}\\s*=\\s*([\"'])(.*?)\\1"
+    return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 2))
+
+
 def named_data_text(record: Column, data_name: str) -> Column:
     """Text of the first ``<Data Name='data_name'>`` element, or null."""
     pattern = (f"(?s)<Data\\s+Name\\s*=\\s*(['\"]){re.escape(data_name)}\\1"

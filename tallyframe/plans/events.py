@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_instant, wall_hour
 from tallyframe.functions.xml import (attribute_value, decode_entities, element_text,
-                                      framed_records, named_data_text, tag_count)
+                                      framed_records, named_data_text, tag_attribute, tag_count)
 from tallyframe.operators.aggregate import count_by_key, top_k_per_group
 from tallyframe.operators.joins import remove_stop_words
 from tallyframe.operators.rows import evaluate_once
@@ -210,6 +210,45 @@ def event_duplicate_records(events: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def event_attribute_counts(records: DataFrame, element: str = "Provider", attribute: str = "Name") -> DataFrame:
+    """``(value, count)`` of records by an attribute of their first ``element`` tag.
+
+    Records without the attribute are left out; :func:`event_attribute_stats`
+    counts them.
+    """
+    values = records.select(tag_attribute(F.col("record"), element, attribute).alias("value"))
+    return count_by_key(values.where(F.col("value").isNotNull()), "value")
+
+
+def event_attribute_stats(records: DataFrame, element: str = "Provider", attribute: str = "Name") -> DataFrame:
+    """One row: records ``counted`` by the attribute, and those ``missing`` it."""
+    values = records.select(tag_attribute(F.col("record"), element, attribute).alias("value"))
+    return values.agg(F.count("value").alias("counted"), F.count_if(F.col("value").isNull()).alias("missing"))
+
+
+def logon_sessions(events: DataFrame, logon: int = 4624, logoff: int = 4634) -> DataFrame:
+    """Each logon with the time of the logoff that directly follows it, if one does.
+
+    Records of one host and user are ordered by time, then record id, then
+    logons first.  They are ordered day by day, and each day's last record
+    looks at the first of the next day, so a busy account spreads over tasks.
+    Pages stored repeatedly count once.
+    """
+    used = events.where(F.col("event_id").isin(logon, logoff) & F.col("host").isNotNull() & F.col("user").isNotNull())
+    used = used.dropDuplicates(["log_path", "page_no", "record_no"]).select(
+        "host", "user", F.to_date("created_at").alias("day"),
+        F.struct("created_at", "record_id", (F.col("event_id") == logoff).alias("ends")).alias("seen"))
+    first = used.groupBy("host", "user", "day").agg(F.min("seen").alias("first"))
+    later = F.lead("first").over(Window.partitionBy("host", "user").orderBy("day"))
+    days = first.select("host", "user", "day", later.alias("later"))
+    following = F.lead("seen").over(Window.partitionBy("host", "user", "day").orderBy("seen"))
+    ordered = used.withColumn("following", following).join(days, ["host", "user", "day"])
+    ordered = ordered.select("host", "user", "seen", F.coalesce("following", "later").alias("next"))
+    return ordered.where(~F.col("seen.ends")).select(
+        "host", "user", "seen.record_id", F.col("seen.created_at").alias("logon_at"),
+        F.when(F.col("next.ends"), F.col("next.created_at")).alias("logoff_at"))
+
+
 # ---------------------------------------------------------------- table jobs
 
 
@@ -276,3 +315,13 @@ def run_event_message_index(spark: SparkSession, root: str) -> DataFrame:
 
 def run_event_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
     return event_duplicate_records(_events(spark, root, "host", "record_id", "log_path", "page_no"))
+
+
+def run_event_counts_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    """The event log count run on the ``Name`` attribute of ``Provider``."""
+    return event_attribute_counts(_records(spark, root))
+
+
+def run_logon_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return logon_sessions(_events(spark, root, "log_path", "page_no", "record_no", "event_id",
+                                  "created_at", "host", "user", "record_id"))

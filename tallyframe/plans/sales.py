@@ -17,7 +17,7 @@ from tallyframe.functions.dates import mdy_date
 from tallyframe.functions.numbers import decimal_comma_amount
 from tallyframe.functions.render import render_sorted_map
 from tallyframe.operators.aggregate import nest_to_map, top_k_per_group
-from tallyframe.operators.rows import evaluate_once
+from tallyframe.operators.rows import evaluate_once, materialize
 from tallyframe.sinks.text import write_kv_text
 from tallyframe.sources.tables import read_table
 
@@ -218,6 +218,35 @@ def sales_amount_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("_q")[2].alias("p99")))
 
 
+def sales_late_lines(ledger: DataFrame, limit: int = 30) -> DataFrame:
+    """How many days after their sale date the lines of each batch file arrived.
+
+    ``late_lines`` are older than ``limit`` days; ``p99_days`` is the least age
+    that 99 percent of the file's sales do not exceed.
+    """
+    valid = parse_sales(ledger, keep=("source_file", "received_at")).where(F.col("status") == OK)
+    aged = evaluate_once(valid, F.col("source_file"), F.date_diff(
+        F.to_date("received_at"), mdy_date(F.col("date_text"))).alias("age"))
+    p99 = F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY age)")
+    return (aged.where(F.col("age").isNotNull()).groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("age") > limit).alias("late_lines"),
+                 p99.cast("int").alias("p99_days"), F.max("age").alias("max_days")))
+
+
+def shop_reporting_gaps(ledger: DataFrame, min_days: int = 7) -> DataFrame:
+    """Spans of at least ``min_days`` days in which a shop reported no sale.
+
+    A span ends before the shop's next sale; one without a next sale lasts up to
+    the newest sale date of any shop.
+    """
+    days = materialize(dated_sales(ledger).select("shop", "sale_date").distinct())
+    newest = days.select(F.max("sale_date")).scalar()
+    following = F.lead("sale_date").over(Window.partitionBy("shop").orderBy("sale_date"))
+    gaps = days.select("shop", F.col("sale_date").alias("last_sale"), following.alias("next_sale"))
+    length = F.coalesce(F.date_diff("next_sale", "last_sale") - 1, F.date_diff(newest, F.col("last_sale")))
+    return gaps.withColumn("days", length).where(F.col("days") >= min_days)
+
+
 # ---------------------------------------------------------------- table jobs
 
 
@@ -280,3 +309,11 @@ def run_sales_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sales_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sales_amount_quantiles(_ledger(spark, root))
+
+
+def run_sales_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    return sales_late_lines(_ledger(spark, root))
+
+
+def run_shop_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return shop_reporting_gaps(_ledger(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.render import render_sorted_map
@@ -256,6 +256,49 @@ def index_search(postings: DataFrame, stop_words: DataFrame, terms: Sequence[str
     return per_file.where(F.col("_matched") == len(words)).select("file", "score")
 
 
+def keyword_in_context(lines: DataFrame, words: Sequence[str], width: int = 5) -> DataFrame:
+    """Every occurrence of ``words`` with up to ``width`` tokens on either side.
+
+    ``position`` numbers the tokens of a row from 1; the tokens around a word
+    come from its own line unit.
+    """
+    wanted = sorted({normalize_term(w) for w in words} - {""})
+    keep = ["path", "ingested_at", "line_no"]
+    units = lines.select(*keep, F.posexplode(line_units(F.col("line"))).alias("_unit", "_text"),
+                         line_units(F.col("line")).alias("_units"))
+    earlier = F.aggregate(F.slice("_units", F.lit(1), F.col("_unit")), F.lit(0),
+                          lambda n, u: n + F.size(unit_tokens(u, drop_empty=True)))
+    tokens = units.select(*keep, earlier.alias("_earlier"), unit_tokens(F.col("_text"), drop_empty=True).alias("_tokens"))
+    found = tokens.select(*keep, "_earlier", "_tokens", F.posexplode("_tokens").alias("_at", "word"))
+    at = F.col("_at")
+    return found.where(F.col("word").isin(wanted)).select(
+        *keep, (F.col("_earlier") + at + 1).alias("position"), "word",
+        F.array_join(F.slice("_tokens", F.greatest(at - width, F.lit(0)) + 1, F.least(at, F.lit(width))), " ").alias("before"),
+        F.array_join(F.slice("_tokens", at + 2, F.lit(width)), " ").alias("after"))
+
+
+def file_version_changes(lines: DataFrame) -> DataFrame:
+    """Lines whose number of copies differs between a file's successive versions.
+
+    Every count of a line speaks for its own version and, as the earlier state,
+    for the version that follows; so one grouping compares them all.
+    """
+    copies = lines.groupBy("path", "ingested_at", "line").agg(F.count(F.lit(1)).alias("copies"))
+    order = Window.partitionBy("path").orderBy("ingested_at")
+    versions = lines.select("path", "ingested_at").distinct().select(
+        "path", "ingested_at", F.lag("ingested_at").over(order).isNotNull().alias("_compared"),
+        F.lead("ingested_at").over(order).alias("_following"))
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.when(F.col("_compared"), F.col("ingested_at")).alias("ingested_at"),
+                 none.alias("old"), F.col("copies").alias("new")),
+        F.struct(F.col("_following").alias("ingested_at"), F.col("copies").alias("old"), none.alias("new")))
+    return (copies.join(versions, ["path", "ingested_at"]).select("path", "line", F.inline(sides))
+            .where(F.col("ingested_at").isNotNull()).groupBy("path", "ingested_at", "line")
+            .agg(F.sum("old").alias("old_copies"), F.sum("new").alias("new_copies"))
+            .where(F.col("old_copies") != F.col("new_copies")))
+
+
 def approx_distinct_words(lines: DataFrame, lg_k: int = 16) -> DataFrame:
     """One row: a HyperLogLog sketch estimate of the distinct whitespace tokens.
 
@@ -361,3 +404,13 @@ def run_approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
 def run_approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     """Tokens holding at least a thousandth of all tokens, with their counts."""
     return heavy_hitter_words(_corpus(spark, root))
+
+
+def run_keyword_in_context(spark: SparkSession, root: str) -> DataFrame:
+    """The three most frequent words of the corpus, each with its surroundings."""
+    lines = _corpus(spark, root)
+    return keyword_in_context(lines, [r["word"] for r in top_words(lines, _stops(spark, root), 3).collect()])
+
+
+def run_file_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    return file_version_changes(read_table(spark, root, "corpus_lines"))
