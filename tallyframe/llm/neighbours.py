@@ -20,7 +20,8 @@ from tallyframe.operators.rows import materialize
 from tallyframe.sources.tables import read_table
 
 LINKS = 32       # links per node
-POOL = 256      # nodes that a query keeps while it searches
+JOINED = 16     # of these, and of those that point at a node, so many meet in a round
+POOL = 256       # nodes that a query keeps while it searches
 PIVOTS = 2048    # at most so many sampled vectors start the graph and the searches
 GROUP = 256      # nodes that are compared with each other at the start
 ROUNDS = 3
@@ -63,7 +64,7 @@ def _closer_links(groups: pa.Array) -> pa.Array:
     members = groups.flatten()
     nodes = members.field("node").to_numpy()
     reach = members.field("reach").to_numpy()
-    vectors = _matrix(members.field("vector")).astype(np.float32)
+    vectors = _matrix(members.field("short")) * members.field("scale").to_numpy()[:, None]
     start = 0
     for size in groups.value_lengths().to_pylist():
         own, v = nodes[start:start + size], vectors[start:start + size]
@@ -89,8 +90,19 @@ def _first(rows: DataFrame, key: str, order: list[str], several: int) -> DataFra
     return rows.withColumn("_place", place).where(F.col("_place") <= several).drop("_place")
 
 
+def _shortened(nodes: DataFrame) -> DataFrame:
+    """``nodes`` with their vectors as single bytes and a scale.
+
+    Precise enough to choose links by, and a quarter of the data to shuffle;
+    a search measures the original vectors.
+    """
+    scale = F.array_max(F.transform("vector", F.abs)) / 127
+    short = F.transform("vector", lambda x: F.round(x / F.col("scale")).cast("byte"))
+    return nodes.withColumn("scale", scale.cast("float")).withColumn("short", short).drop("vector")
+
+
 def _compare(grouped: DataFrame, key: list[str]) -> DataFrame:
-    member = F.struct("node", "reach", "vector")
+    member = F.struct("node", "reach", "scale", "short")
     return (grouped.groupBy(*key).agg(F.collect_list(member).alias("members")).where("size(members) > 1")
             .select(F.explode(_closer_links("members")).alias("link")).select("link.*"))
 
@@ -109,8 +121,9 @@ class NeighbourGraph:
         if not count:
             self.links = self.nodes.selectExpr("node", "node as other", "cast(0 as float) as distance")
             return
-        near = self.nodes.select("node", "vector", F.lit(float("inf")).cast("float").alias("reach"),
-                                 F.explode(_nearest_pivots(self.pivots, 3)).alias("pivot"))
+        self.short = materialize(_shortened(self.nodes))
+        near = self.nodes.select("node", F.explode(_nearest_pivots(self.pivots, 3)).alias("pivot")).join(
+            self.short.withColumn("reach", F.lit(float("inf")).cast("float")), "node")
         sizes = near.groupBy("pivot").agg((F.count("*") / GROUP + 1).cast("long").alias("parts"))
         parts = near.join(sizes, "pivot").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
         links = self._best(_compare(parts, ["pivot", "part"]))
@@ -124,17 +137,17 @@ class NeighbourGraph:
                                   "node", ["distance", "other"], LINKS))
 
     @staticmethod
-    def both_ways(links: DataFrame) -> DataFrame:
-        """Each node's links, and the nearest of those that point at it."""
-        back = _first(links, "other", ["distance", "node"], LINKS)
-        return links.select("node", "other").union(back.select("other", "node")).distinct()
+    def both_ways(links: DataFrame, several: int = LINKS) -> DataFrame:
+        """Each node's nearest links, and the nearest of those that point at it."""
+        ahead = _first(links, "node", ["distance", "other"], several)
+        back = _first(links, "other", ["distance", "node"], several)
+        return ahead.select("node", "other").union(back.select("other", "node")).distinct()
 
     def _around(self, links: DataFrame) -> DataFrame:
         reach = links.groupBy("node").agg(F.when(F.count("*") >= LINKS, F.max("distance")).otherwise(
             F.lit(float("inf"))).cast("float").alias("reach"))
-        known = self.nodes.join(reach, "node", "left").select(
-            "node", "vector", F.coalesce("reach", F.lit(float("inf")).cast("float")).alias("reach"))
-        around = self.both_ways(links).toDF("centre", "node")
+        known = self.short.join(reach, "node", "left").fillna(float("inf"), "reach")
+        around = self.both_ways(links, JOINED).toDF("centre", "node")
         return around.join(known, "node")
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
