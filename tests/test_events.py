@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.functions.xml import tag_attribute
 from tallyframe.plans import events
 from tallyframe.sources.files import scan_tagged_records
 
@@ -170,3 +171,12 @@ def test_a_file_that_starts_inside_a_record_gives_only_whole_ones(spark, tmp_out
 def test_only_the_named_fields_are_parsed(spark, data_dir):
     plan = events.run_event_host_sessions(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert "Computer" in plan and "Message" not in plan and "EventRecordID" not in plan
+
+
+def test_tag_attribute_reads_whole_attributes(spark):
+    # Made-up tags: other names that end alike, a > inside quotes, both quotes, none at all.
+    tags = [("<Provider EventSourceName='x' Name = \"a>b\"/>", "a>b"), ("<Provider Guid=\"Name='no'\" Name=''>", ""),
+            ("<Provider name='x'/><Provider Name='y'/>", None), ("<Providers Name='x'/>", None)]
+    found = spark.createDataFrame(tags, "record string, want string").select(
+        tag_attribute("record", "Provider", "Name").alias("got"), "want").collect()
+    assert [r.got for r in found] == [r.want for r in found]
