@@ -73,8 +73,8 @@ def _compare(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["shared", "size_a", "size", "foreign"])
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Compare the full shingle sets of the pairs ``(a, b)``."""
+def compare_sets(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Compare the full shingle sets of the pairs ``(a, b)`` of ids in ``texts``."""
     pairs = materialize(pairs)
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(_to_sets, "id long, shingles binary"))
@@ -103,7 +103,8 @@ def _relations(star: DataFrame) -> DataFrame:
 def _promising(percent: int):
     """Pairs of two blocks of one bucket whose signatures agree well enough.
 
-    Reports a pair only in the first band that it shares.  Two classes around
+    Reports a pair only in the first band whose full key it shares; sketches are
+    too short to tell, as they also agree by chance.  Two classes around
     one centre share at most what both share with it and what both have in
     common with others; where that is too little, they can't be linked.
     """
@@ -113,7 +114,8 @@ def _promising(percent: int):
         for which, x, y in zip(band, left, right, strict=True):
             sketch = lambda rows: np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(-1, SLOTS)
             same = sketch(x)[:, None, :] == sketch(y)[None, :, :]
-            shared = same.reshape(len(x), len(y), -1, BAND_ROWS).all(axis=3)
+            keys = lambda rows: np.array([r["bands"] for r in rows], np.int64)
+            shared = keys(x)[:, None, :] == keys(y)[None, :, :]
             near = (same.mean(axis=2) >= percent / 100 - SLACK) & (shared.argmax(axis=2) == which)
             of = lambda name: (np.array([r[name] for r in x])[:, None], np.array([r[name] for r in y])[None, :])
             near &= np.not_equal(*of("root"))
@@ -134,12 +136,12 @@ def _pairs_between_groups(buckets: DataFrame, classes: DataFrame, roots: DataFra
                                          F.count("*").alias("members"))
              .where("first <> last"))
     # A centre that was compared with no smaller class is its own centre.
-    known = classes.select("id", "sketch", F.col("size").alias("whole")).join(relations, "id", "left").select(
-        "id", "sketch", F.coalesce("centre", "id").alias("centre"), F.coalesce("shared", "whole").alias("shared"),
+    known = classes.select("id", "sketch", "bands", F.col("size").alias("whole")).join(relations, "id", "left").select(
+        "id", "sketch", "bands", F.coalesce("centre", "id").alias("centre"), F.coalesce("shared", "whole").alias("shared"),
         F.coalesce("size", "whole").alias("size"), F.coalesce("others", F.lit(0)).alias("others"))
     members = placed.join(mixed, "bucket").join(known, "id").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)))
-    block = F.collect_list(F.struct("id", "root", "sketch", "centre", "shared", "size", "others"))
+    block = F.collect_list(F.struct("id", "root", "sketch", "bands", "centre", "shared", "size", "others"))
     right = members.groupBy("bucket", "band", "block").agg(block.alias("right")).drop("block")
     left = (members.where("root <> first").groupBy("bucket", "band", "block")
             .agg(block.alias("left")).drop("band", "block"))
@@ -169,10 +171,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a <> last")
     buckets = materialize(buckets.join(shared.select("bucket", "a"), "bucket"))
-    star = materialize(_compared(
+    star = materialize(compare_sets(
         buckets.where("a <> id").select("a", F.col("id").alias("b")).distinct(), texts, percent))
     links = star.where("linked").select("a", "b")
-    more = _compared(_pairs_between_groups(
+    more = compare_sets(_pairs_between_groups(
         buckets, classes, components(links), _relations(star), percent), texts, percent)
     more = more.where("linked").select("a", "b")
     roots = components(links.union(more))

@@ -6,12 +6,13 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.llm.licenses import license_notices
 from tallyframe.llm.line_templates import drop_recurring_lines
-from tallyframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tallyframe.llm.near_duplicates import BAND_ROWS, SLOTS, _promising, drop_near_duplicates, near_duplicates
 from tallyframe.llm.neighbours import NeighbourGraph, usable_vectors
 from tallyframe.llm.packing import END_ID, pack_documents, plan_sequences
 from tallyframe.llm.quality import fit_quality
@@ -85,6 +86,15 @@ def test_near_duplicates_match_all_pairs(spark):
         i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_a_pair_counts_although_its_sketches_agree_by_chance_in_an_earlier_band(spark):
+    bands = np.arange(SLOTS // BAND_ROWS)
+    row = {"sketch": bytes(SLOTS), "centre": 0, "shared": 90, "size": 100, "others": 0}
+    one = row | {"id": 1, "root": 1, "bands": bands, "centre": 1}
+    two = row | {"id": 2, "root": 2, "bands": np.where(bands < 3, -1, bands), "centre": 2}
+    found = _promising(75).func(pd.Series([2, 3, 4]), pd.Series([[one]] * 3), pd.Series([[two]] * 3))
+    assert found.tolist() == [[], [{"a": 1, "b": 2}], []]
+
+
 def test_packed_pieces_restore_the_documents(spark):
     rnd = random.Random(3)
     texts = [prose(rnd, rnd.choice([0, 5, 30, 90, 400])) for _ in range(60)]
