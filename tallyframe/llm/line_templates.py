@@ -14,11 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.frames import whole_rows
+from tallyframe.llm.near_duplicates import compare_sets
 from tallyframe.llm.words import SPACED, hash_spans, mix, owners, pieces, text_bytes, word_spans
+from tallyframe.operators.rows import materialize
 from tallyframe.sources.tables import read_table
 
 LEADING = 2
@@ -81,7 +83,7 @@ def _keys(min_words: int):
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3,
-                    min_docs: int = 3, long_line: int = 50) -> DataFrame:
+                    min_docs: int = 3, long_line: int = 50, percent: int = 75) -> DataFrame:
     """``(id, lines)``: the line numbers of each document that repeat a template.
 
     A template recurs if ``min_docs`` documents hold it, or two in the case of
@@ -89,9 +91,11 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with the smallest id keeps its line, so nothing is lost from the corpus.
 
     A document that takes several lines and a third of its words from one
-    other document, or nearly all its words in one line, is a copy of that
-    document rather than a carrier of boilerplate.  It is left whole, for
-    near-duplicate removal to decide on.
+    other document, or nearly all its words in one line, may be a copy of that
+    document rather than a carrier of boilerplate.  If, without the lines that
+    either repeats from elsewhere, their sets of five-word shingles share
+    ``percent`` of their union, it keeps the lines it has in common with that
+    document, and near-duplicate removal takes it as a whole.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"),
                         F.col(f"`{text_col}`").cast("string").alias("text")).where("id is not null")
@@ -103,13 +107,25 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("id", "line", "words", "total", "origin").repartition("id"))
     by_line = hits.groupBy("id", "line").agg(
         F.min("origin").alias("origin"), F.max("words").alias("words"), F.max("total").alias("total"))
-    by_origin = by_line.groupBy("id", "origin").agg(
-        F.collect_list("line").alias("lines"), F.sum("words").alias("words"), F.max("total").alias("total"))
     copied = ((F.size("lines") > 1) & (F.col("words") * 3 >= F.col("total"))
               | (F.col("words") * 5 >= F.col("total") * 4))
-    return (by_origin.groupBy("id").agg(F.flatten(F.collect_list("lines")).alias("lines"),
-                                        F.max(copied).alias("copied"))
-            .where("not copied").select("id", "lines"))
+    by_origin = materialize(by_line.groupBy("id", "origin").agg(
+        F.collect_list("line").alias("lines"), F.sum("words").alias("words"), F.max("total").alias("total"))
+        .select("id", "origin", "lines", copied.alias("copied")))
+    merged = lambda rows: rows.groupBy("id").agg(F.flatten(F.collect_list("lines")).alias("lines"))
+    pairs = by_origin.where("copied").select(F.col("origin").alias("a"), F.col("id").alias("b"))
+    either = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+    others = merged(by_origin.where("not copied").join(either, "id", "left_semi"))
+    rest = texts.join(either, "id", "left_semi").join(others, "id", "left").select("id", _without_lines().alias("text"))
+    copies = compare_sets(pairs, rest, percent).where("linked").select(
+        F.col("a").alias("origin"), F.col("b").alias("id")).distinct()
+    return merged(by_origin.join(copies, ["id", "origin"], "left_anti"))
+
+
+def _without_lines() -> Column:
+    """``text`` without the line numbers in ``lines``, which may be null."""
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    return F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -120,9 +136,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     found = recurring_lines(docs, id_col, text_col, **options)
     joined = whole_rows(docs, text_col).join(found, F.col(f"row.`{id_col}`") == F.col("id"), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
-    text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept)
-    return joined.select(*[(text if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return joined.select(*[(_without_lines() if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def run_line_templates(spark: SparkSession, folder: str) -> DataFrame:

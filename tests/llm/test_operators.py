@@ -133,6 +133,15 @@ def test_recurring_lines_go_but_copies_and_first_lines_stay(spark):
     assert all(got[i] == "\n".join(texts[i].split("\n")[::2]) for i in (1, 2))
 
 
+def test_recurring_lines_go_from_documents_that_are_no_near_duplicates(spark):
+    rnd = random.Random(8)
+    head, foot = prose(rnd, 12), prose(rnd, 12)
+    texts = [f"{head}\n{prose(rnd, 20)}\n{foot}" for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: t.split("\n")[1] if i else t for i, t in enumerate(texts)}
+
+
 def test_toxicity_learns_a_pair_of_harmless_terms(spark):
     """Made-up labels: two words are toxic together, and neither is alone."""
     rnd = random.Random(6)
