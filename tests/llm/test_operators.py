@@ -122,6 +122,13 @@ def test_plan_uses_each_piece_once():
     assert used == histogram
 
 
+def test_special_token_in_a_text_has_its_own_id():
+    gap = " " * 1_000_000  # too long a run for the faster tokenizer
+    for text in ("a <|endoftext|> b", f"a{gap}<|endoftext|> b"):
+        ids = byte_bpe_ids(text, tokenizer_dir()).tolist()
+        assert (ids[0], ids[-2:], ids.count(50_256)) == (64, [50_256, 275], 1)
+
+
 def test_recurring_lines_go_but_copies_and_first_lines_stay(spark):
     rnd = random.Random(4)
     footer = "Thank you {} for reading this page of ours today number {}"
