@@ -29,40 +29,40 @@ END_ID = 2
 RANKED_TOGETHER = 4096
 
 
-def best_filling(counts: np.ndarray, gap: int, effort: int = 2000) -> list[int]:
+def best_filling(counts: np.ndarray, gap: int) -> list[int]:
     """The lengths to put into ``gap``: least waste, then largest pieces.
 
-    ``counts[n]`` pieces of length ``n`` are left.  Fillings are tried largest
-    piece first, so the first one found is the best fit, and among equal
-    wastes the earlier one dominates: its pieces are larger and leave the
-    small ones, which fit anywhere, for later.  A branch ends when even a full
-    gap could not beat the best waste so far; the search ends at waste 0 or
-    after ``effort`` branches.
+    ``counts[n]`` pieces of length ``n`` are left.  Branches take as many of the
+    largest pieces as they can, which leaves the small ones, which fit anywhere,
+    for later.  A branch is entered only if the least waste that the remaining
+    lengths and counts allow it is the least of all; that bound is exact, so the
+    search never turns back.
     """
     lengths = np.flatnonzero(counts[:gap + 1])[::-1].tolist()
-    left = counts.copy()
-    best, least, branches = [], gap, 0
-
-    def extend(start: int, space: int, chosen: list[int]) -> None:
-        nonlocal best, least, branches
-        if space < least:
-            best, least = chosen.copy(), space
-        for i in range(start, len(lengths)):
-            n = lengths[i]
-            if n > space or not left[n]:
-                continue
-            # Pieces from here on are at most n long: can they fill the space at all?
-            if least == 0 or branches >= effort:
-                return
-            branches += 1
-            left[n] -= 1
-            chosen.append(n)
-            extend(i, space - n, chosen)
-            chosen.pop()
-            left[n] += 1
-
-    extend(0, gap, [])
-    return best
+    # Bit t of sums[i] is set if pieces of lengths[i:] can fill t exactly.
+    sums, within = [1], (2 << gap) - 1
+    for n in reversed(lengths):
+        filled, several, step = sums[-1], min(int(counts[n]), gap // n), 1
+        while several:
+            step = min(step, several)
+            filled |= filled << step * n & within
+            several, step = several - step, 2 * step
+        sums.append(filled)
+    sums.reverse()
+
+    def waste(start: int, space: int) -> int:
+        return space + 1 - (sums[start] & (2 << space) - 1).bit_length()
+
+    least, space, chosen = waste(0, gap), gap, []
+    for i, n in enumerate(lengths):
+        if space == least:
+            break
+        several = min(int(counts[n]), space // n)
+        while waste(i + 1, space - several * n) > least:
+            several -= 1
+        chosen += [n] * several
+        space -= several * n
+    return chosen
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:

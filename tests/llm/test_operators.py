@@ -14,7 +14,7 @@ from tallyframe.llm.licenses import license_notices
 from tallyframe.llm.line_templates import drop_recurring_lines
 from tallyframe.llm.near_duplicates import BAND_ROWS, SLOTS, _promising, drop_near_duplicates, near_duplicates
 from tallyframe.llm.neighbours import NeighbourGraph, usable_vectors
-from tallyframe.llm.packing import END_ID, pack_documents, plan_sequences
+from tallyframe.llm.packing import END_ID, best_filling, pack_documents, plan_sequences
 from tallyframe.llm.quality import fit_quality
 from tallyframe.llm.scoring import score_texts
 from tallyframe.llm.tokens import byte_bpe_ids, tokenizer_dir
@@ -122,6 +122,12 @@ def test_plan_uses_each_piece_once():
     assert used == histogram
 
 
+def test_filling_finds_the_only_one_without_waste():
+    counts = np.zeros(1002, np.int64)
+    counts[334:501:2], counts[333] = 2, 1
+    assert best_filling(counts, 1001) == [334, 334, 333]
+
+
 def test_special_token_in_a_text_has_its_own_id():
     gap = " " * 1_000_000  # too long a run for the faster tokenizer
     for text in ("a <|endoftext|> b", f"a{gap}<|endoftext|> b"):
