@@ -1,10 +1,8 @@
 """Score texts with a language model learned from the corpus itself.
 
-The model reads lower-cased words.  It mixes two estimates of each word: its
-share of all words in the training texts, and the chance that a causal
-self-attention model gives to the word's subword ids after the text before it.
-The first is sharp for known words; the second can spell any word, and weighs as
-much as new words are likely: the share of words that the corpus has only once.
+The model reads lower-cased words.  A text's score is the chance that a causal
+self-attention model gives to its subword ids, each after the text before it.
+Counts of whole words give a second score that knows no context, to compare with.
 """
 
 from __future__ import annotations
@@ -70,8 +68,7 @@ def _count(folder: str):
     return run
 
 
-def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, total: int, ends: int, new: float,
-           folder: str):
+def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, ends: int, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text", 1 << 22):
@@ -79,31 +76,22 @@ def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, total: i
                 ids, texts = _with_ends(bounds, ids, edges)
                 chance = np.r_[0, np.cumsum(model.log_chances(ids, texts))]
                 row = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-                spelled = np.exp(chance[edges[1:] + row] - chance[edges[:-1] + row])
-                last = np.exp(chance[texts[1:]] - chance[texts[1:] - 1])
                 at = np.minimum(np.searchsorted(keys, words.view(np.int64)), max(len(keys) - 1, 0))
                 known = keys[at] == words.view(np.int64) if len(keys) else np.zeros(len(words), bool)
                 seen = np.where(known, counts[at] if len(keys) else 0, 0)
-                mixed = np.log10(_mix(seen, total, new, spelled))
                 sums = lambda v: np.bincount(row[known], v[known], part.num_rows).astype(np.float64)
                 rest = np.flatnonzero(~known)
-                rare = pa.StructArray.from_arrays(
-                    [pa.array(words.view(np.int64)[rest]), pa.array(spelled[rest])], ["key", "spelled"])
                 yield pa.RecordBatch.from_arrays([
                     part.column("row"), pa.array(np.diff(bounds) + 1), pa.array(sums(np.ones(len(words))) + (ends > 0)),
                     pa.array(sums(np.log10(seen + 1.0)) + np.log10(ends + 1)),
-                    pa.array(sums(mixed) + np.log10(_mix(ends, total, new, last))),
+                    pa.array((chance[texts[1:]] - chance[texts[:-1]]) / np.log(10)),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(row[rest], np.arange(part.num_rows + 1)),
-                                                      pa.int32()), rare),
+                                                      pa.int32()),
+                                             pa.array(words.view(np.int64)[rest])),
                 ], ["row", "n_tokens", "known", "base", "score", "rare"])
     return run
 
 
-def _mix(count, total: int, new: float, spelled):
-    """A word's share of the training words, mixed with its spelled chance."""
-    return (1 - new) * count / max(total, 1) + new * spelled + 1e-300
-
-
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
                 folder: str | None = None) -> DataFrame:
     """Learn from the rows where ``training`` holds, and score all rows.
@@ -121,9 +109,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                          .groupBy("subword", "key").agg(F.sum("count").alias("count")))
     ends = taught.count()
     words = counts.where("not subword").select("key", "count")
-    total, distinct, single = words.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1)).first()
-    new = min(max(single / max(total, 1), 0.001), 0.5) if total else 1.0
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     frequent = words.orderBy(F.desc("count"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
     subwords = np.zeros(VOCABULARY)
@@ -139,21 +125,19 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     model.train(*_with_ends(bounds, ids, edges))
 
     scored = materialize(texts.mapInArrow(
-        _score(model, frequent["key"].to_numpy(), frequent["count"].to_numpy(), total, ends, new, folder),
+        _score(model, frequent["key"].to_numpy(), frequent["count"].to_numpy(), ends, folder),
         f"""row {texts.schema['row'].dataType.simpleString()}, n_tokens long, known double, base double,
-        score double, rare array<struct<key: long, spelled: double>>""")
+        score double, rare array<long>""")
         .withColumn("place", F.monotonically_increasing_id()))
     count = F.coalesce("count", F.lit(0))
-    mixed = F.log10(_mix(count, total, new, F.col("spelled")))
-    rare = (scored.select("place", F.inline("rare")).join(words, "key", "left").groupBy("place").agg(
-        F.count("count").alias("more_known"), F.sum(F.log10(count + 1)).alias("more_base"),
-        F.sum(mixed).alias("more_score")))
+    rare = (scored.select("place", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("place").agg(
+        F.count("count").alias("more_known"), F.sum(F.log10(count + 1)).alias("more_base")))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return scored.join(rare, "place", "left").select(
         "row.*", "n_tokens", plus("known", "more_known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (plus("base", "more_base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        plus("score", "more_score").alias("score"))
+        "score")
 
 
 def run_language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

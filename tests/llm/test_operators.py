@@ -183,6 +183,13 @@ def test_language_model_spells_unseen_words_and_knows_frequent_ones(spark, data_
     assert got[-1].score > got[-2].score and (got[-1].n_known, got[-2].n_known, got[-3].n_tokens) == (4, 1, 1)
 
 
+def test_language_model_scores_words_by_those_before_them(spark):
+    docs = spark.createDataFrame([(i, "red sun " * 20) for i in range(40)] + [
+        (-1, "red sun red sun red sun"), (-2, "red red red sun sun sun")], "doc_id long, text string")
+    got = {r.id: r.score for r in score_texts(docs, F.col("doc_id") >= 0).where("id < 0").collect()}
+    assert got[-1] > got[-2] + 3
+
+
 def test_licences_are_told_from_sentences_about_licences(spark):
     docs = spark.createDataFrame([
         (1, "code\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, Version 2.0."),
