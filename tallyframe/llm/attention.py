@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,23 @@ def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text, (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * step
 
 
+class _Adam:
+    """Changes weights in place by their gradients."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self.steps = weights, 0
+        self.moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in weights.items()}
+
+    def step(self, slopes: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        scale = rate / (1 - 0.9 ** self.steps)
+        for name, slope in slopes.items():
+            mean, square = self.moments[name]
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            self.weights[name] -= (scale * mean / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+
+
 @dataclass
 class AttentionModel:
     """Gives the chance of each token class after the tokens before it.
@@ -76,22 +94,32 @@ class AttentionModel:
               rate: float = 0.01) -> None:
         """Fit all weights by Adam on random windows of the texts."""
         rng = np.random.default_rng(11)
+        count = len(windows(np.diff(bounds))[0])
+        picks = (rng.integers(0, count, batch) for _ in range(steps if len(ids) else 0))
+        rates = (rate * min(1, 2 * (1 - step / (steps + 1))) for step in range(1, steps + 1))
+        self._fit(ids, bounds, zip(picks, rates, strict=False), _Adam(self.weights))
+
+    def train_once(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, batch: int = 64) -> int:
+        """Go on fitting with every window of all parts once; returns the number of tokens."""
+        rng, adam, tokens = np.random.default_rng(13), _Adam(self.weights), 0
+        for ids, bounds in parts:
+            order = rng.permutation(len(windows(np.diff(bounds))[0]))
+            picks = np.array_split(order, -(-len(order) // batch)) if len(ids) else []
+            self._fit(ids, bounds, ((pick, rate) for pick in picks), adam)
+            tokens += len(ids)
+        return tokens
+
+    def _fit(self, ids: np.ndarray, bounds: np.ndarray, picks: Iterable[tuple[np.ndarray, float]],
+             adam: _Adam) -> None:
         before = np.r_[0, self.slot[ids]][:len(ids)]
         before[bounds[:-1][bounds[:-1] < len(ids)]] = 0
         text, start = windows(np.diff(bounds))
         first, end = bounds[text] + start, bounds[text + 1]
-        moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
-        for step in range(1, steps + 1 if len(ids) else 0):
-            pick = rng.integers(0, len(first), batch)
+        for pick, rate in picks:
             at = first[pick, None] + np.arange(WINDOW)
             inside = at < end[pick, None]
             at = np.where(inside, at, 0)
-            for name, slope in self._slopes(before[at], self.kind[ids[at]], inside).items():
-                mean, square = moments[name]
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                scale = rate * min(1, 2 * (1 - step / (steps + 1))) / (1 - 0.9 ** step)
-                self.weights[name] -= (scale * mean / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+            adam.step(self._slopes(before[at], self.kind[ids[at]], inside), rate)
 
     def _slopes(self, slots: np.ndarray, target: np.ndarray, inside: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean loss over the tokens ``inside``."""

@@ -8,6 +8,7 @@ Counts of whole words give a second score that knows no context, to compare with
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ VOCABULARY = 50_257
 # Counts of at most so many of the most frequent words go to every task; the
 # counts of all others meet their occurrences in a join.
 FREQUENT_WORDS = 1 << 18
-# The attention weights are fitted on about so many texts, chosen by hash.
-TRAINING_TEXTS = 2000
+# The attention weights start from a fit on about so many texts, chosen by hash.
+# All training texts then improve them, in so many rounds.
+FIRST_TEXTS = 2000
+ROUNDS = 4
 
 
 def subword_ids(texts: pa.Array, folder: str) -> tuple[np.ndarray, ...]:
@@ -68,6 +71,36 @@ def _count(folder: str):
     return run
 
 
+def train_on_all(model: AttentionModel, taught: DataFrame, folder: str) -> int:
+    """Fit the model further on every text of ``taught``; returns the number of tokens.
+
+    Each round takes a part of the texts.  Every task fits a copy of the weights
+    to its own texts, and the mean of the copies, by tokens, starts the next round.
+    """
+    total = 0
+    for turn in range(ROUNDS):
+        rate = 0.002 * (1 - turn / ROUNDS)
+
+        def run(batches: Iterator[pa.RecordBatch], rate: float = rate) -> Iterator[pa.RecordBatch]:
+            own = replace(model, weights={name: w.copy() for name, w in model.weights.items()})
+            texts = (subword_ids(part.column("text"), folder) for batch in batches for part in pieces(batch, "text", 1 << 22))
+            tokens = own.train_once((_with_ends(bounds, ids, edges) for _, bounds, ids, edges in texts), rate)
+            if tokens:
+                flat = np.concatenate([w.reshape(-1) for w in own.weights.values()])
+                yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([flat.tobytes()])], ["tokens", "weights"])
+
+        part = taught.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
+        fitted = part.mapInArrow(run, "tokens long, weights binary").collect()
+        tokens = sum(r.tokens for r in fitted)
+        if tokens:
+            mean = sum(np.frombuffer(r.weights, np.float32) * (r.tokens / tokens) for r in fitted)
+            edges = np.cumsum([w.size for w in model.weights.values()])[:-1]
+            for (name, w), new in zip(model.weights.items(), np.split(mean, edges), strict=True):
+                model.weights[name] = new.reshape(w.shape).astype(np.float32)
+        total += tokens
+    return total
+
+
 def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, ends: int, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,11 +151,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     subwords[END_ID] = ends
 
     model = new_model(subwords)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < TRAINING_TEXTS / max(ends, 1) * (1 << 30)
-    sample = taught.where(chosen).select("text").limit(2 * TRAINING_TEXTS)
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < FIRST_TEXTS / max(ends, 1) * (1 << 30)
+    sample = taught.where(chosen).select("text").limit(2 * FIRST_TEXTS)
     sample = sample.toArrow().column("text").combine_chunks()
     _, bounds, ids, edges = subword_ids(sample, folder)
     model.train(*_with_ends(bounds, ids, edges))
+    train_on_all(model, taught, folder)
 
     scored = materialize(texts.mapInArrow(
         _score(model, frequent["key"].to_numpy(), frequent["count"].to_numpy(), ends, folder),

@@ -7,16 +7,18 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.llm.attention import new_model
 from tallyframe.llm.licenses import license_notices
 from tallyframe.llm.line_templates import drop_recurring_lines
 from tallyframe.llm.near_duplicates import BAND_ROWS, SLOTS, _promising, drop_near_duplicates, near_duplicates
 from tallyframe.llm.neighbours import NeighbourGraph, usable_vectors
 from tallyframe.llm.packing import END_ID, best_filling, pack_documents, plan_sequences
 from tallyframe.llm.quality import fit_quality
-from tallyframe.llm.scoring import score_texts
+from tallyframe.llm.scoring import score_texts, subword_ids, train_on_all
 from tallyframe.llm.tokens import byte_bpe_ids, tokenizer_dir
 from tallyframe.llm.toxicity import drop_toxic, fit_toxicity
 from tallyframe.llm.url_templates import judge_urls
@@ -190,6 +192,17 @@ def test_language_model_scores_words_by_those_before_them(spark):
     assert got[-1] > got[-2] + 3
 
 
+def test_language_model_learns_from_every_text(spark):
+    rnd = random.Random(9)
+    texts = [prose(rnd, 50) for _ in range(300)]
+    ids = subword_ids(pa.array(texts), tokenizer_dir())[2]
+    model = new_model(np.bincount(ids, minlength=50_257).astype(float))
+    before = model.log_chances(ids, np.array([0, len(ids)])).mean()
+    taught = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert train_on_all(model, taught, tokenizer_dir()) == len(ids) + len(texts)
+    assert model.log_chances(ids, np.array([0, len(ids)])).mean() > before
+
+
 def test_licences_are_told_from_sentences_about_licences(spark):
     docs = spark.createDataFrame([
         (1, "code\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, Version 2.0."),
