@@ -10,6 +10,8 @@ node, so a vector that very many rows share costs no more than any other.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,10 +24,9 @@ from tallyframe.sources.tables import read_table
 LINKS = 32       # links per node
 JOINED = 16     # of these, and of those that point at a node, so many meet in a round
 POOL = 256       # nodes that a query keeps while it searches
-PIVOTS = 2048    # at most so many sampled vectors start the graph and the searches
+PIVOTS = 2048    # sampled vectors that start the graph and the searches; more in large graphs
 GROUP = 256      # nodes that are compared with each other at the start
-ROUNDS = 3
-HOPS = 12
+CHANGED = 0.001  # rounds end once at most this share of the links is new
 
 LINK = T.StructType([T.StructField("node", T.LongType()), T.StructField("other", T.LongType()),
                      T.StructField("distance", T.FloatType())])
@@ -110,14 +111,15 @@ def _compare(grouped: DataFrame, key: list[str]) -> DataFrame:
 class NeighbourGraph:
     """``nodes`` of ``(node, vector)``, ``copies`` of ``(node, id)`` and ``links``."""
 
-    def __init__(self, vectors: DataFrame, id_col: str, vector_col: str, copies: int, rounds: int = ROUNDS):
+    def __init__(self, vectors: DataFrame, id_col: str, vector_col: str, copies: int):
         rows = usable_vectors(vectors, id_col, vector_col)
         # The first ids of each distinct vector are all that a search can return.
         self.copies = materialize(_first(rows, "vector", ["id"], copies).withColumn(
             "node", F.min("id").over(Window.partitionBy("vector"))))
         self.nodes = materialize(self.copies.where("node = id").select("node", "vector"))
         count = self.nodes.count()
-        self.pivots = (self.nodes.orderBy(F.xxhash64("node")).limit(min(PIVOTS, count // 64 + 1)).collect())
+        self.pivots = (self.nodes.orderBy(F.xxhash64("node")).limit(
+            min(max(PIVOTS, 4 * isqrt(count)), count // 64 + 1)).collect())
         if not count:
             self.links = self.nodes.selectExpr("node", "node as other", "cast(0 as float) as distance")
             return
@@ -126,14 +128,16 @@ class NeighbourGraph:
             self.short.withColumn("reach", F.lit(float("inf")).cast("float")), "node")
         sizes = near.groupBy("pivot").agg((F.count("*") / GROUP + 1).cast("long").alias("parts"))
         parts = near.join(sizes, "pivot").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-        links = self._best(_compare(parts, ["pivot", "part"]))
-        for _ in range(rounds):
-            links = self._best(links.union(_compare(self._around(links), ["centre"])))
+        marked = lambda found, fresh: found.select("node", "other", "distance", F.lit(fresh).alias("fresh"))
+        links = self._best(marked(_compare(parts, ["pivot", "part"]), True))
+        while links.where("fresh").count() > CHANGED * LINKS * count:
+            links = self._best(marked(links, False).union(marked(_compare(self._around(links), ["centre"]), True)))
         self.links = links
 
     @staticmethod
     def _best(links: DataFrame) -> DataFrame:
-        return materialize(_first(links.groupBy("node", "other").agg(F.min("distance").alias("distance")),
+        return materialize(_first(links.groupBy("node", "other").agg(F.min("distance").alias("distance"),
+                                                                 F.min("fresh").alias("fresh")),
                                   "node", ["distance", "other"], LINKS))
 
     @staticmethod
@@ -160,10 +164,12 @@ class NeighbourGraph:
             return asked.selectExpr("query as query_id", "0 as rank", "query as id", "0D as score").limit(0)
         links = materialize(self.both_ways(self.links))
         start = asked.select("query", F.explode(_nearest_pivots(self.pivots, 3)).alias("node"))
-        start = start.union(asked.join(self.copies.select("id", F.col("node").alias("own")), F.col("id") == F.col("query"))
-                            .select("query", "own")).distinct()
+        # A query's own vector may be a node, also where the query's id is none of the kept copies.
+        own = self.nodes.select("node", F.xxhash64("vector").alias("hash"))
+        start = start.union(asked.select("query", F.xxhash64("vector").alias("hash")).join(own, "hash")
+                            .select("query", "node")).distinct()
         pool = materialize(self._measured(start, asked).withColumn("walked", F.lit(False)))
-        for _ in range(HOPS):
+        while not pool.where("not walked").isEmpty():
             ahead = pool.where("not walked").select("query", "node")
             reached = (ahead.join(links, "node").select("query", F.col("other").alias("node")).distinct()
                        .join(pool.select("query", "node"), ["query", "node"], "left_anti"))
@@ -171,8 +177,6 @@ class NeighbourGraph:
                 pool.withColumn("walked", F.lit(True)).union(
                     self._measured(reached, asked).withColumn("walked", F.lit(False))),
                 "query", ["distance", "node"], POOL))
-            if pool.where("not walked").isEmpty():
-                break
         answers = pool.join(self.copies.select("node", "id"), "node").where("id <> query")
         rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
         return (answers.withColumn("rank", rank).where(F.col("rank") <= k)

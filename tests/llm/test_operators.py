@@ -254,3 +254,13 @@ def test_neighbour_recall_with_repeats_and_bad_vectors(spark):
     assert len(got) == 30 and hits >= 0.9 * 150
     empty = NeighbourGraph(vectors.limit(0), "id", "vector", copies=6)
     assert empty.search(asked, 5).count() == 0
+
+
+def test_search_starts_at_the_querys_own_vector(spark):
+    points = np.random.default_rng(2).normal(size=(400, 8)).astype(np.float32)
+    points[100:160] = points[0]
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<float>")
+    graph = NeighbourGraph(vectors, "id", "vector", copies=6)
+    graph.links = graph.links.limit(0)
+    got = graph.search(vectors.where("id = 159"), 5).collect()
+    assert sorted((r.id, r.score) for r in got) == [(i, 0) for i in (0, 100, 101, 102, 103)]
