@@ -66,15 +66,16 @@ def _compare(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     out = []
     for x, y in zip(a, b, strict=True):
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        place = np.searchsorted(x, y)
-        place[place == len(x)] = 0
-        same = x[place] == y
+        same = np.isin(y, x, assume_unique=True)
         out.append((int(same.sum()), len(x), len(y), y[~same].view(np.int64)))
     return pd.DataFrame(out, columns=["shared", "size_a", "size", "foreign"])
 
 
 def compare_sets(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Compare the full shingle sets of the pairs ``(a, b)`` of ids in ``texts``."""
+    """Compare the full shingle sets of the pairs ``(a, b)`` of ids in ``texts``.
+
+    Texts without words have no shingles and are linked with nothing.
+    """
     pairs = materialize(pairs)
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(_to_sets, "id long, shingles binary"))
@@ -82,7 +83,7 @@ def compare_sets(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     compare = F.pandas_udf(_compare, "shared long, size_a long, size long, foreign array<long>")
     return (pairs.join(other, "b").join(one, "a").withColumn("found", compare("set_a", "set_b"))
             .select("a", "b", "found.*")
-            .withColumn("linked", F.expr(f"100 * shared >= {percent} * (size_a + size - shared)")))
+            .withColumn("linked", F.expr(f"shared > 0 and 100 * shared >= {percent} * (size_a + size - shared)")))
 
 
 def _relations(star: DataFrame) -> DataFrame:

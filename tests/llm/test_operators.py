@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.attention import new_model
 from tallyframe.llm.licenses import license_notices
 from tallyframe.llm.line_templates import drop_recurring_lines
-from tallyframe.llm.near_duplicates import BAND_ROWS, SLOTS, _promising, drop_near_duplicates, near_duplicates
+from tallyframe.llm.near_duplicates import BAND_ROWS, SLOTS, _promising, compare_sets, drop_near_duplicates, near_duplicates
 from tallyframe.llm.neighbours import NeighbourGraph, usable_vectors
 from tallyframe.llm.packing import END_ID, best_filling, pack_documents, plan_sequences
 from tallyframe.llm.quality import fit_quality
@@ -157,6 +157,24 @@ def test_recurring_lines_go_from_documents_that_are_no_near_duplicates(spark):
     assert got == {i: t.split("\n")[1] if i else t for i, t in enumerate(texts)}
 
 
+def test_a_document_of_recurring_lines_alone_becomes_empty(spark):
+    """Its only other line partner is then compared with a text without words."""
+    rnd = random.Random(12)
+    one, two = prose(rnd, 62).split(), prose(rnd, 62).split()
+    changed = lambda words, at: " ".join([*words[:at], "zz", *words[at + 1:]])
+    texts = [changed(one, 3), changed(two, 3), " ".join(one) + "\n" + " ".join(two), changed(one, 34)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "", 3: ""}
+
+
+def test_sets_without_shingles_are_linked_with_nothing(spark):
+    texts = spark.createDataFrame([(1, ""), (2, " "), (3, "a b c d e f")], "id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (3, 2), (3, 3)], "a long, b long")
+    assert {(r.a, r.b): r.linked for r in compare_sets(pairs, texts, 75).collect()} == {
+        (1, 2): False, (1, 3): False, (3, 2): False, (3, 3): True}
+
+
 def test_toxicity_learns_a_pair_of_harmless_terms(spark):
     """Made-up labels: two words are toxic together, and neither is alone."""
     rnd = random.Random(6)
