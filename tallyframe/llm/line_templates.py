@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.frames import whole_rows
+from tallyframe.llm.frames import rows_with, whole_rows
 from tallyframe.llm.near_duplicates import compare_sets
 from tallyframe.llm.words import SPACED, hash_spans, mix, owners, pieces, text_bytes, word_spans
 from tallyframe.operators.rows import materialize
@@ -116,7 +116,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = by_origin.where("copied").select(F.col("origin").alias("a"), F.col("id").alias("b"))
     either = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     others = merged(by_origin.where("not copied").join(either, "id", "left_semi"))
-    rest = texts.join(either, "id", "left_semi").join(others, "id", "left").select("id", _without_lines().alias("text"))
+    rest = rows_with(texts, either).join(others, "id", "left").select("id", _without_lines().alias("text"))
     copies = compare_sets(pairs, rest, percent).where("linked").select(
         F.col("a").alias("origin"), F.col("b").alias("id")).distinct()
     return merged(by_origin.join(copies, ["id", "origin"], "left_anti"))

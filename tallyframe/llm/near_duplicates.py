@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.frames import rows_with
 from tallyframe.llm.graph import components
 from tallyframe.llm.shingles import band_keys, shingle_sets, super_min_hash
 from tallyframe.llm.words import pieces
@@ -78,7 +79,7 @@ def compare_sets(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """
     pairs = materialize(pairs)
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-    sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(_to_sets, "id long, shingles binary"))
+    sets = materialize(rows_with(texts, wanted).mapInArrow(_to_sets, "id long, shingles binary"))
     one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     compare = F.pandas_udf(_compare, "shared long, size_a long, size long, foreign array<long>")
     return (pairs.join(other, "b").join(one, "a").withColumn("found", compare("set_a", "set_b"))

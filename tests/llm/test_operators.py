@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.llm import frames
 from tallyframe.llm.attention import new_model
 from tallyframe.llm.licenses import license_notices
 from tallyframe.llm.line_templates import drop_recurring_lines
@@ -282,3 +283,12 @@ def test_search_starts_at_the_querys_own_vector(spark):
     graph.links = graph.links.limit(0)
     got = graph.search(vectors.where("id = 159"), 5).collect()
     assert sorted((r.id, r.score) for r in got) == [(i, 0) for i in (0, 100, 101, 102, 103)]
+
+
+def test_rows_are_found_by_key_whatever_the_bitmap_says(spark, monkeypatch):
+    docs = spark.range(500).select(F.col("id"), F.lit("text").alias("text"))
+    wanted = docs.where("id % 7 = 0").select("id")
+    for marks in (64, 1 << 16):
+        monkeypatch.setattr(frames, "MARKS", marks)
+        assert sorted(r.id for r in frames.rows_with(docs, wanted).collect()) == list(range(0, 500, 7))
+        assert frames.rows_with(docs, wanted.limit(0)).count() == 0
