@@ -1,9 +1,9 @@
 """Framing of tagged records and extraction of element text.
 
-Records are literal byte spans: a record starts at every occurrence of the
-start tag and ends at the first end tag after it, both tags included.  A start
-with no end tag after it in the same value is a truncated record and is not
-returned.  Element text is the raw, untrimmed text between the first opening
+Records are literal byte spans: a record runs from a start tag to the first end
+tag after it, both included.  A start tag inside an open record is part of that
+record.  A start with no end tag after it in the same value is a truncated
+record and is not returned.  Element text is the raw, untrimmed text between the first opening
 tag of the element (bare or with attributes) and the next closing tag, with
 entities left as they are.
 """
@@ -21,14 +21,14 @@ def _quote(text: str) -> str:
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
-def record_pattern(start: str, end: str) -> str:
-    """Regex with one group per complete record (overlapping starts allowed)."""
-    return f"(?s)(?=({_quote(start)}.*?{_quote(end)}))"
+def framed_records(body: Column, start: str, end: str) -> Column:
+    """Array of the complete records in ``body``, in order."""
+    return F.regexp_extract_all(body, F.lit(f"(?s){_quote(start)}.*?{_quote(end)}"), 0)
 
 
-def framed_records(body: Column, start: str, end: str) -> Column:
-    """Array of the complete records in ``body``, in order of their start."""
-    return F.regexp_extract_all(body, F.lit(record_pattern(start, end)), 1)
+def truncated_records(body: Column, start: str, end: str) -> Column:
+    """Number of start tags in ``body`` that no end tag follows."""
+    return tag_count(F.substring_index(body, end, -1), start)
 
 
 def tag_count(body: Column, tag: str) -> Column:
@@ -42,21 +42,24 @@ def element_pattern(name: str) -> str:
     return f"(?s)<{quoted}(?:\\s[^>]*)?(?<!/)>(.*?)</{quoted}>"
 
 
-def has_element(record: Column, name: str) -> Column:
-    return record.rlike(element_pattern(name))
+def _first_match(record: Column, pattern: str, group: int) -> Column:
+    """A group of the first match, or null without a match.
+
+    The whole match is cut out first, so the record itself is searched once.
+    """
+    return F.regexp_extract(F.regexp_substr(record, F.lit(pattern)), pattern, group)
 
 
 def element_text(record: Column, name: str) -> Column:
     """Raw text of the first ``name`` element, or null when it is missing."""
-    pattern = element_pattern(name)
-    return F.when(record.rlike(pattern), F.regexp_extract(record, pattern, 1))
+    return _first_match(record, element_pattern(name), 1)
 
 
 def attribute_value(record: Column, element: str, attribute: str) -> Column:
     """Value of ``attribute`` on the first ``element`` tag, or null."""
     pattern = (f"(?s)<{re.escape(element)}\\s[^>]*?\\b{re.escape(attribute)}"
                "\\s*=\\s*(['\"])(.*?)\\1")
-    return F.when(record.rlike(pattern), F.regexp_extract(record, pattern, 2))
+    return _first_match(record, pattern, 2)
 
 
 def tag_attribute(record: Column, element: str, attribute: str) -> Column:
@@ -75,7 +78,7 @@ def named_data_text(record: Column, data_name: str) -> Column:
     """Text of the first ``<Data Name='data_name'>`` element, or null."""
     pattern = (f"(?s)<Data\\s+Name\\s*=\\s*(['\"]){re.escape(data_name)}\\1"
                "[^>]*(?<!/)>(.*?)</Data>")
-    return F.when(record.rlike(pattern), F.regexp_extract(record, pattern, 2))
+    return _first_match(record, pattern, 2)
 
 
 def decode_entities(text: Column) -> Column:

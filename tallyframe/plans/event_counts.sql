@@ -8,7 +8,9 @@ WITH pages AS (
          (list_sum(list_transform(parts[1:k - 1], lambda x: length(x))) + (k - 2) * 13 + 1)::BIGINT AS p, k
   FROM (SELECT *, unnest(range(2, len(parts) + 1)) AS k FROM pages)
 ), cut AS (
+  -- A start tag that no end tag separates from the one before is part of that record.
   SELECT *, strpos(substring(body, p), '</Event>') AS e FROM starts
+  QUALIFY e = 0 OR row_number() OVER (PARTITION BY pid, p + e ORDER BY k) = 1
 ), records AS (
   SELECT pid, log_path, page_no, received_at,
          (row_number() OVER (PARTITION BY pid ORDER BY k))::INTEGER AS record_no,

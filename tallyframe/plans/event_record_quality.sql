@@ -8,7 +8,9 @@ WITH pages AS (
          (list_sum(list_transform(parts[1:k - 1], lambda x: length(x))) + (k - 2) * 13 + 1)::BIGINT AS p, k
   FROM (SELECT *, unnest(range(2, len(parts) + 1)) AS k FROM pages)
 ), cut AS (
+  -- A start tag that no end tag separates from the one before is part of that record.
   SELECT *, strpos(substring(body, p), '</Event>') AS e FROM starts
+  QUALIFY e = 0 OR row_number() OVER (PARTITION BY pid, p + e ORDER BY k) = 1
 ), records AS (
   SELECT pid, log_path, page_no, received_at,
          (row_number() OVER (PARTITION BY pid ORDER BY k))::INTEGER AS record_no,
@@ -16,9 +18,10 @@ WITH pages AS (
   FROM cut WHERE e > 0
 )
 SELECT p.log_path, p.pages, coalesce(r.records, 0)::BIGINT AS records,
-       (p.starts - coalesce(r.records, 0))::BIGINT AS truncated,
+       coalesce(c.truncated, 0)::BIGINT AS truncated,
        coalesce(r.missing_id, 0)::BIGINT AS missing_id, coalesce(r.bad_id, 0)::BIGINT AS bad_id
-FROM (SELECT log_path, count(*)::BIGINT AS pages, sum(len(parts) - 1) AS starts FROM pages GROUP BY log_path) p
+FROM (SELECT log_path, count(*)::BIGINT AS pages FROM pages GROUP BY log_path) p
+LEFT JOIN (SELECT log_path, count(*) AS truncated FROM cut WHERE e = 0 GROUP BY log_path) c USING (log_path)
 LEFT JOIN (
   SELECT log_path, count(*) AS records,
          count(*) FILTER (WHERE v IS NULL) AS missing_id,

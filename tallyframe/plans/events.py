@@ -2,8 +2,8 @@
 
 A page body holds records that run from each start tag (by default
 ``<Event xmlns=``) to the first end tag after it (``</Event>``), both
-included.  A start tag with no end tag later in the same body is a truncated
-record; prologs, root tags and comments between records are ignored.  The
+included, with any start tags in between.  A start tag with no end tag later
+in the same body is a truncated record; prologs, root tags and comments between records are ignored.  The
 classic count groups records by the raw, untrimmed text of one element; the
 typed table reads the usual event fields.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_instant, wall_hour
 from tallyframe.functions.xml import (attribute_value, decode_entities, element_text,
-                                      framed_records, named_data_text, tag_attribute, tag_count)
+                                      framed_records, named_data_text, tag_attribute, truncated_records)
 from tallyframe.operators.aggregate import count_by_key, top_k_per_group
 from tallyframe.operators.joins import remove_stop_words
 from tallyframe.operators.rows import evaluate_once
@@ -171,16 +171,16 @@ def event_record_quality(pages: DataFrame, start: str = START_TAG, end: str = EN
     per_page = pages.select(
         "log_path",
         framed_records(body, start, end).alias("_recs"),
-        tag_count(body, start).alias("_starts"))
+        truncated_records(body, start, end).alias("_truncated"))
     ids = F.transform("_recs", lambda r: element_text(r, "EventID"))
     per_page = per_page.select(
-        "log_path", F.size("_recs").alias("_complete"), "_starts", ids.alias("_ids"))
+        "log_path", F.size("_recs").alias("_complete"), "_truncated", ids.alias("_ids"))
     missing = F.size(F.filter("_ids", lambda v: v.isNull()))
     bad = F.size(F.filter("_ids", lambda v: v.isNotNull() & ~_strip_ws(v).rlike("^[0-9]+$")))
     return (per_page.groupBy("log_path")
             .agg(F.count(F.lit(1)).alias("pages"),
                  F.sum("_complete").cast("bigint").alias("records"),
-                 F.sum(F.col("_starts") - F.col("_complete")).cast("bigint").alias("truncated"),
+                 F.sum("_truncated").cast("bigint").alias("truncated"),
                  F.sum(missing).cast("bigint").alias("missing_id"),
                  F.sum(bad).cast("bigint").alias("bad_id")))
 

@@ -3,9 +3,8 @@ records framed between two literal tags."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,47 +32,31 @@ def scan_word_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "word")
 
 
-def _after_first_separator(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop each file's first chunk, which no separator precedes.
-
-    A task reads the chunks of a split in order, and the split that begins at
-    byte 0 begins with that chunk.
-    """
-    last = None
-    for batch in batches:
-        paths, starts = batch.column("path").to_pylist(), batch.column("split_start").to_pylist()
-        kept = []
-        for split in zip(paths, starts, strict=True):
-            kept.append(split == last or split[1] > 0)
-            last = split
-        yield batch.select(["value"]).filter(pa.array(kept, pa.bool_()))
-
-
 def scan_tagged_records(spark: SparkSession, paths: str | Sequence[str],
                         start: str, end: str) -> DataFrame:
-    """Splittable scan of records between two literal tags in text files.
-
-    The files are read with the start tag as the record separator, so the
-    reader's own split handling gives every chunk to exactly one task however
-    the files are split.  A chunk holding the end tag is cut at its first end
-    tag and both tags are put back.  A chunk without one is a truncated record
-    and is dropped, as is whatever precedes a file's first start tag, such as
-    the rest of a record that a rotated log begins with.
+    """Splittable scan of records between two literal tags in uncompressed text files.
+
+    The files are read with the end tag as the separator, so the reader's own
+    split handling gives every piece to exactly one task however the files are
+    split.  A piece holds at most one record, from its first start tag on;
+    start tags after that are part of the record.  What lies before it, such as
+    the rest of a record that a rotated log begins with, is dropped.
+
+    What follows a file's last end tag is a truncated record or none at all.
+    The reader does not tell it from a complete piece, but the sizes do: with
+    an end tag after every piece, such a file would be longer than it is.
     """
-    chunks = spark.read.option("lineSep", start).text(_paths(paths)).select(
-        "value", F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"))
-    body = F.col("value")
-    return (chunks.mapInArrow(_after_first_separator, "value string")
-            .where(F.instr(body, end) > 0)
-            .select(F.concat(F.lit(start), F.substring_index(body, end, 1),
-                             F.lit(end)).alias("record")))
-
-
-def scan_records_from_column(df: DataFrame, column: str, start: str, end: str) -> DataFrame:
-    """Records of a string column, e.g. files read whole with ``wholetext``."""
-    from tallyframe.functions.xml import framed_records
-    return df.select(F.explode(framed_records(F.col(column), start, end)).alias("record"))
+    value = F.col("value")
+    pieces = spark.read.option("lineSep", end).text(_paths(paths)).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+        F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("piece")).alias("at"))
+    closed = F.sum(F.octet_length(value) + len(end.encode()))
+    tails = (pieces.groupBy("path").agg((closed > F.max("size")).alias("open"), F.max("at").alias("at"))
+             .where("open").select("path", "at"))
+    # At most a row per file, as in the file listing that the driver holds anyway.
+    whole = pieces.join(F.broadcast(tails), ["path", "at"], "left_anti")
+    first = F.locate(start, value)
+    return whole.where(first > 0).select(F.concat(F.substring(value, first, F.length(value)), F.lit(end)).alias("record"))
 
 
 def union_inputs(dfs: Sequence[DataFrame]) -> DataFrame:

@@ -180,3 +180,27 @@ def test_tag_attribute_reads_whole_attributes(spark):
     found = spark.createDataFrame(tags, "record string, want string").select(
         tag_attribute("record", "Provider", "Name").alias("got"), "want").collect()
     assert [r.got for r in found] == [r.want for r in found]
+
+
+def test_a_start_tag_inside_an_open_record_is_part_of_it(spark, tmp_out):
+    """Made-up logs whose records repeat the start tag, in columns and in files of any split size."""
+    record = lambda i: f"<Event xmlns='n'><EventID>{i}</EventID>" + "<Event xmlns='m'><EventID>9</EventID>" * (i % 3) + "</Event>"
+    bodies = ["junk</Event>" + "\n".join(map(record, range(n, n + 40))) + tail for n, tail in
+              ((0, ""), (40, "\n"), (80, "<Event xmlns='n'><EventID>9</EventID><Event xmlns="), (120, record(1)[:-1]))]
+    want = sorted(map(record, range(160)))
+    pages = spark.createDataFrame([("l", i, None, b) for i, b in enumerate(bodies)],
+                                  "log_path string, page_no long, received_at timestamp_ntz, body string")
+    assert sorted(r.record for r in events.frame_event_records(pages).collect()) == want
+    quality = events.event_record_quality(pages).first()
+    assert (quality.records, quality.truncated) == (160, 4)
+
+    for i, body in enumerate(bodies):
+        with open(f"{tmp_out}/{i}.xml", "w") as f:
+            f.write(body)
+    try:
+        for size in ("50", "64", "333", "134217728"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = scan_tagged_records(spark, tmp_out, "<Event xmlns=", "</Event>")
+            assert sorted(r.record for r in found.collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -146,3 +146,34 @@ def test_users_are_written_as_unquoted_text(spark, tmp_out):
     site = spark.createDataFrame([(1, 'a "b", c'), (2, None)], "id long, username string")
     users.write_users_text(site, f"{tmp_out}/text")
     assert sorted(r.value for r in spark.read.text(f"{tmp_out}/text").collect()) == ['1,a "b", c', "2,null"]
+
+
+def test_users_that_text_does_not_keep(spark, tmp_out):
+    """Made-up names with separators, markers and line breaks, one of which looks like another user's line."""
+    kept = {1: "Ann", 2: None, 3: " Bo\t", 4: "null.", 12: "Eve"}
+    lost = {5: ("null", "changed", None), 6: ("", "rejected", None), 7: ("a,b", "changed", "a"), 8: ("x,,", "changed", "x"),
+            9: ("Kim\n12,Eve", "changed", "Kim"), 10: ("\r\n13,Max", "rejected", None), 11: (",,", "rejected", None),
+            13: ("Max\r", "changed", "Max")}
+    rows = [*kept.items(), *((i, name) for i, (name, *_) in lost.items())]
+    got = users.user_text_round_trip(spark.createDataFrame(rows, "id long, username string"), f"{tmp_out}/t").collect()
+    assert {r.id: (r.username, r.outcome, r.read_username) for r in got} == lost and len(got) == len(lost)
+
+
+@pytest.mark.parametrize("count", [0, 1, 5, 16, 17, 1000])
+def test_id_ranges_are_balanced(spark, count):
+    ids = sorted((i - count // 3) ** 3 * 7 for i in range(count))
+    found = users.user_id_ranges(spark.createDataFrame([(i,) for i in ids], "id long")).orderBy("range_no").collect()
+    assert [r.range_no for r in found] == list(range(1, min(count, 16) + 1))
+    assert sum(r.users for r in found) == count
+    assert all(r.users == sum(r.min_id <= i <= r.max_id for i in ids) and abs(r.users - count / 16) <= max(1, count / 160) for r in found)
+    assert all(a.max_id < b.min_id for a, b in zip(found, found[1:]))
+
+
+def test_database_reads_are_balanced_and_whole(spark):
+    from tallyframe.sinks.jdbc import write_jdbc
+    url = "jdbc:derby:memory:tallyframe_ranges;create=true"
+    rows = [(i, f"n{i}") for i in range(90)] + [(10 ** 12 + i, "far") for i in range(10)] + [(None, "no id")] * 3
+    write_jdbc(spark.createDataFrame(rows, "id long, username string"), url, "SPARSE")
+    read = users.scan_jdbc(spark, url, "SELECT ID, USERNAME FROM SPARSE", "ID", 4)
+    assert sorted(map(str, (tuple(r) for r in read.collect()))) == sorted(map(str, rows))
+    assert [len(part) for part in read.rdd.glom().collect()] == [28, 25, 25, 25]
