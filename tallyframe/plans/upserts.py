@@ -1,32 +1,33 @@
-"""Incremental jobs that keep stored tables current batch by batch.
-
-Each job groups its input into batches (calendar months or year folders),
-applies the pending ones oldest first to a
-:class:`~tallyframe.sinks.stored.StoredTable`, and records them with their row
-count and checksum, so a restart applies none twice.  A batch that has gained
-rows since is applied again and replaces what it had contributed.  Each commit
-reads the previous version from storage, so lineage is cut at every commit.
+"""Incremental jobs that keep stored tables current as input files arrive.
+
+Each job reads only the files that its
+:class:`~tallyframe.sinks.stored.StoredTable` has not applied yet.  Their rows
+form batches (days, months or year folders), merged oldest first, some per
+commit.  The table records what it applied, so a restart applies nothing twice.
+Each commit reads the previous version from storage, so lineage is cut there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import base_name
-from tallyframe.plans.events import extract_event_fields, frame_event_records
 from tallyframe.operators.aggregate import count_by_key
 from tallyframe.operators.joins import remove_stop_words
-from tallyframe.plans.sales import OK, parse_sales
+from tallyframe.operators.rows import materialize
+from tallyframe.plans.events import extract_event_fields, frame_event_records
+from tallyframe.plans.sales import BAD_AMOUNT, BAD_LINE, OK, parse_sales
 from tallyframe.plans.text import normalized_token_rows, whitespace_token_rows
-from tallyframe.plans.users import latest_per_id, users_by_regyear
+from tallyframe.plans.users import latest_per_id, users_by_regyear, users_of_years
 from tallyframe.session import fresh_dir
-from tallyframe.sinks.stored import StoredTable, apply_batches, batch_names, batch_versions
+from tallyframe.sinks.stored import StoredTable, apply_new_files
+from tallyframe.sources.avro import year_from_path
+from tallyframe.sources.files import union_inputs
 from tallyframe.sources.tables import read_table
 
-
-# Months that one commit merges unless a job is told otherwise.
-MONTHS_PER_COMMIT = 12
+# Batches that one commit merges unless a job is told otherwise.
+MONTHS, DAYS, YEARS = 12, 366, 4
 
 
 def _add_into(state: DataFrame | None, delta: DataFrame, keys: list[str],
@@ -38,102 +39,122 @@ def _add_into(state: DataFrame | None, delta: DataFrame, keys: list[str],
     return both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def _between(ts: str, lo: str, hi_exclusive: str):
-    """A range on a timestamp column that reaches the scan as pushed filters."""
-    return ((F.col(ts) >= F.lit(lo).cast("timestamp_ntz"))
-            & (F.col(ts) < F.lit(hi_exclusive).cast("timestamp_ntz")))
-
-
-def _month_range(group: list[str]) -> tuple[str, str]:
-    first, last = group[0], group[-1]
-    year, month = int(last[:4]), int(last[5:7])
-    nxt = f"{year + (month == 12):04d}-{month % 12 + 1:02d}"
-    return f"{first}-01 00:00:00", f"{nxt}-01 00:00:00"
+def _periods(ts: str, months: bool = False):
+    """The day or month of a time as a batch, and the rows of consecutive batches.
 
+    Those are a range on the column, which reaches the scan as pushed filters.
+    """
+    def within(group: list[str]) -> Column:
+        first, last = (F.lit(b + "-01" if months else b).cast("date") for b in (group[0], group[-1]))
+        after = F.add_months(last, 1) if months else F.date_add(last, 1)
+        return (F.col(ts) >= first.cast("timestamp_ntz")) & (F.col(ts) < after.cast("timestamp_ntz"))
 
-def _replace_batches(state: DataFrame | None, delta: DataFrame, months: list[str]) -> DataFrame:
-    """The stored partial results with those of ``months`` replaced by ``delta``."""
-    return delta if state is None else state.where(~F.col("month").isin(months)).unionByName(delta)
+    return F.date_format(ts, "yyyy-MM" if months else "yyyy-MM-dd"), within
 
 
 # ---------------------------------------------------------------- word counts
 
 
-def month_of(ts: str):
-    return F.date_format(F.col(ts), "yyyy-MM")
-
-
-def word_count_merge(lines: DataFrame, table_path: str, max_batches_per_commit: int | None = MONTHS_PER_COMMIT,
+def word_count_merge(lines: DataFrame, table_path: str, months_per_commit: int = MONTHS,
                      max_commits: int | None = None) -> DataFrame:
-    """Keep stored counts of each calendar month of lines (by ``ingested_at``)."""
+    """Add the words of newly arrived lines, month by month (of ``ingested_at``), to stored counts."""
     spark = lines.sparkSession
     table = StoredTable(spark, table_path)
-    batch = month_of("ingested_at")
 
-    def build(group: list[str]) -> dict[str, DataFrame]:
-        months = batch_names(group)
-        rows = lines.where(_between("ingested_at", *_month_range(months)) & batch.isin(months))
-        delta = count_by_key(whitespace_token_rows(rows.withColumn("month", batch), keep=["month"]), ["month", "word"])
-        return {"counts": _replace_batches(table.read_state("counts"), delta, months)}
+    def build(rows: DataFrame) -> dict[str, DataFrame]:
+        counts = count_by_key(whitespace_token_rows(rows), ["word"])
+        return {"counts": _add_into(table.read_state("counts"), counts, ["word"], ["count"])}
 
-    apply_batches(table, batch_versions(lines, batch), build,
-                  max_batches_per_commit, max_commits)
-    return stored_word_counts(spark, table_path)
-
-
-def stored_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    state = StoredTable(spark, table_path).read_state("counts")
-    if state is None:
-        return spark.createDataFrame([], "word string, count bigint")
-    return state.groupBy("word").agg(F.sum("count").alias("count"))
+    apply_new_files(table, lines, *_periods("ingested_at", months=True), build, months_per_commit, max_commits)
+    state = table.read_state("counts")
+    return state if state is not None else spark.createDataFrame([], "word string, count bigint")
 
 
 # ---------------------------------------------------------------- sales totals
 
 
-def sales_totals_merge(ledger: DataFrame, table_path: str,
-                       max_batches_per_commit: int | None = MONTHS_PER_COMMIT,
+def sales_totals_merge(ledger: DataFrame, table_path: str, days_per_commit: int = DAYS,
                        max_commits: int | None = None) -> DataFrame:
-    """Keep each month's (by ``received_at``) shop and category totals in storage."""
+    """Add the sales of newly arrived lines, day by day (of ``received_at``), to stored totals."""
     spark = ledger.sparkSession
     table = StoredTable(spark, table_path)
-    batch = month_of("received_at")
 
-    def build(group: list[str]) -> dict[str, DataFrame]:
-        months = batch_names(group)
-        rows = ledger.where(_between("received_at", *_month_range(months)) & batch.isin(months))
-        sold = parse_sales(rows.withColumn("month", batch), keep=("month",)).where(F.col("status") == OK)
-        delta = sold.groupBy("month", "shop", "category").agg(F.sum("amount").alias("total"))
-        return {"totals": _replace_batches(table.read_state("totals"), delta, months)}
+    def build(rows: DataFrame) -> dict[str, DataFrame]:
+        sold = parse_sales(rows).where(F.col("status") == OK)
+        totals = sold.groupBy("shop", "category").agg(F.sum("amount").alias("total"))
+        return {"totals": _add_into(table.read_state("totals"), totals, ["shop", "category"], ["total"])}
 
-    apply_batches(table, batch_versions(ledger, batch), build,
-                  max_batches_per_commit, max_commits)
+    apply_new_files(table, ledger, *_periods("received_at"), build, days_per_commit, max_commits)
     state = table.read_state("totals")
-    if state is not None:
-        return state.groupBy("shop", "category").agg(F.sum("total").alias("total"))
-    return spark.createDataFrame(
-        [], "shop string, category string, total double")
+    return state if state is not None else spark.createDataFrame([], "shop string, category string, total double")
+
+
+def sales_corrected_totals(ledger: DataFrame, table_path: str, days_per_commit: int = DAYS,
+                           max_commits: int | None = None) -> DataFrame:
+    """Keep totals in which a batch file sent again replaces its earlier delivery.
+
+    A delivery is all rows with one ``source_file`` and ``received_at``, and
+    arrives within one run; each of its lines counts once.  Only the latest
+    delivery of a file counts, in whatever order they arrive.  What each file
+    sold is stored beside the totals, so a replaced delivery can be taken out
+    even if it held infinite amounts.  :func:`corrected_rejects` has the bad lines.
+    """
+    spark = ledger.sparkSession
+    table = StoredTable(spark, table_path)
+    pair, sums = ["shop", "category"], [F.sum("total").alias("total"), F.sum("lines").alias("lines")]
+
+    def build(rows: DataFrame) -> dict[str, DataFrame]:
+        files, sold, totals = (table.read_state(part) for part in ("files", "sold", "totals"))
+        latest = rows.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
+        if files is not None:
+            stored = files.select("source_file", F.col("received_at").alias("stored_at"))
+            latest = latest.join(stored, "source_file", "left").where("stored_at is null or received_at > stored_at")
+        lines = rows.join(latest.select("source_file", "received_at"), ["source_file", "received_at"], "left_semi")
+        parsed = materialize(parse_sales(lines.dropDuplicates(["source_file", "line_no"]), keep=("source_file", "received_at")))
+        count = lambda status: F.count_if(F.col("status") == status)
+        new_files = parsed.groupBy("source_file", "received_at").agg(
+            count(OK).alias("valid"), count(BAD_LINE).alias("bad_line"), count(BAD_AMOUNT).alias("bad_amount"))
+        new_sold = parsed.where(F.col("status") == OK).groupBy("source_file", *pair).agg(
+            F.sum("amount").alias("total"), F.count("*").alias("lines"))
+        if files is None:
+            return {"files": new_files, "sold": new_sold, "totals": new_sold.groupBy(*pair).agg(*sums)}
+        replaced = new_files.select("source_file")
+        kept = sold.join(replaced, "source_file", "left_anti")
+        # Only pairs that a replaced or a new delivery sold are summed up again.
+        changed = sold.join(replaced, "source_file", "left_semi").select(*pair).union(new_sold.select(*pair)).distinct()
+        sold = kept.unionByName(new_sold)
+        again = sold.join(changed, pair, "left_semi").groupBy(*pair).agg(*sums)
+        return {"files": files.join(replaced, "source_file", "left_anti").unionByName(new_files), "sold": sold,
+                "totals": totals.join(changed, pair, "left_anti").unionByName(again)}
+
+    apply_new_files(table, ledger, *_periods("received_at"), build, days_per_commit, max_commits)
+    state = table.read_state("totals")
+    return state if state is not None else spark.createDataFrame(
+        [], "shop string, category string, total double, lines bigint")
+
+
+def corrected_rejects(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row: the ``valid``, ``bad_line`` and ``bad_amount`` lines behind the corrected totals."""
+    files = StoredTable(spark, table_path).read_state("files")
+    return files.agg(*[F.sum(c).alias(c) for c in ("valid", "bad_line", "bad_amount")])
 
 
 # ---------------------------------------------------------------- index refresh
 
 
-def inverted_index_refresh(lines: DataFrame, stop_words: DataFrame, table_path: str,
-                           max_batches_per_commit: int | None = MONTHS_PER_COMMIT,
+def inverted_index_refresh(lines: DataFrame, stop_words: DataFrame, table_path: str, days_per_commit: int = DAYS,
                            max_commits: int | None = None) -> DataFrame:
     """Keep ``(path, word, count)`` postings of each path's latest version.
 
     A delivery (one ``ingested_at`` value of a path) replaces the stored
     postings of its path unless a later one is stored, whatever the order in
-    which they arrive.  The result is summed per document (base name).
+    which they arrive.  It arrives within one run.  The result is summed per
+    document (base name).
     """
     spark = lines.sparkSession
     table = StoredTable(spark, table_path)
-    batch = month_of("ingested_at")
 
-    def build(group: list[str]) -> dict[str, DataFrame]:
-        months = batch_names(group)
-        rows = lines.where(_between("ingested_at", *_month_range(months)) & batch.isin(months))
+    def build(rows: DataFrame) -> dict[str, DataFrame]:
         latest = rows.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
         versions, postings = table.read_state("versions"), table.read_state("postings")
         if versions is not None:
@@ -146,8 +167,7 @@ def inverted_index_refresh(lines: DataFrame, stop_words: DataFrame, table_path:
             latest = versions.join(latest, "path", "left_anti").unionByName(latest)
         return {"postings": fresh, "versions": latest}
 
-    apply_batches(table, batch_versions(lines, batch), build,
-                  max_batches_per_commit, max_commits)
+    apply_new_files(table, lines, *_periods("ingested_at"), build, days_per_commit, max_commits)
     return stored_index(spark, table_path)
 
 
@@ -169,10 +189,9 @@ def stored_index(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- event counts
 
 
-def event_daily_counts_upsert(pages: DataFrame, table_path: str,
-                              max_batches_per_commit: int | None = MONTHS_PER_COMMIT,
+def event_daily_counts_upsert(pages: DataFrame, table_path: str, days_per_commit: int = DAYS,
                               max_commits: int | None = None) -> DataFrame:
-    """Add usable records of newly seen pages into per-day event id counts.
+    """Add usable records of newly arrived pages into per-day event id counts.
 
     Pages are identified by ``(log_path, page_no)``; a page already counted
     (in this or an earlier batch) is skipped, so a page delivered again counts
@@ -180,24 +199,17 @@ def event_daily_counts_upsert(pages: DataFrame, table_path: str,
     """
     spark = pages.sparkSession
     table = StoredTable(spark, table_path)
-    batch = month_of("received_at")
     page_key = ["log_path", "page_no"]
 
-    def build(group: list[str]) -> dict[str, DataFrame]:
-        months = batch_names(group)
-        rows = pages.where(_between("received_at", *_month_range(months))
-                           & batch.isin(months)).dropDuplicates(page_key)
-        seen = table.read_appended("pages")
+    def build(rows: DataFrame) -> dict[str, DataFrame]:
+        rows, seen = rows.dropDuplicates(page_key), table.read_appended("pages")
         new_pages = rows if seen is None else rows.join(seen, page_key, "left_anti")
         events = extract_event_fields(frame_event_records(new_pages), ("event_id", "created_at"))
-        delta = (events.groupBy(F.to_date("created_at").alias("day"), "event_id")
-                 .agg(F.count(F.lit(1)).alias("count")))
-        state = table.read_state("counts")
-        return {"counts": _add_into(state, delta, ["day", "event_id"], ["count"]),
+        counts = count_by_key(events.select(F.to_date("created_at").alias("day"), "event_id"), ["day", "event_id"])
+        return {"counts": _add_into(table.read_state("counts"), counts, ["day", "event_id"], ["count"]),
                 "pages": new_pages.select(*page_key)}
 
-    apply_batches(table, batch_versions(pages, batch), build,
-                  max_batches_per_commit, max_commits)
+    apply_new_files(table, pages, *_periods("received_at"), build, days_per_commit, max_commits)
     state = table.read_state("counts")
     return state if state is not None else spark.createDataFrame(
         [], "day date, event_id int, count bigint")
@@ -206,8 +218,7 @@ def event_daily_counts_upsert(pages: DataFrame, table_path: str,
 # ---------------------------------------------------------------- user archive
 
 
-def user_archive_latest(archive: DataFrame, table_path: str,
-                        max_batches_per_commit: int | None = 4,
+def user_archive_latest(archive: DataFrame, table_path: str, years_per_commit: int = YEARS,
                         max_commits: int | None = None) -> DataFrame:
     """Merge year folders into one row per id, later years replacing earlier.
 
@@ -217,20 +228,58 @@ def user_archive_latest(archive: DataFrame, table_path: str,
     """
     spark = archive.sparkSession
     table = StoredTable(spark, table_path)
-    rows = users_by_regyear(archive.where(F.col("id").isNotNull()))
+    year = year_from_path(F.col("file_path"))
 
-    def build(group: list[str]) -> dict[str, DataFrame]:
-        fresh = rows.where(F.col("regyear").isin([int(y) for y in batch_names(group)]))
-        state = table.read_state("users")
+    def build(rows: DataFrame) -> dict[str, DataFrame]:
+        fresh, state = users_by_regyear(rows.where("id is not null")), table.read_state("users")
         return {"users": latest_per_id(fresh if state is None else state.unionByName(fresh))}
 
-    apply_batches(table, batch_versions(rows, F.col("regyear")), build,
-                  max_batches_per_commit, max_commits)
+    apply_new_files(table, archive, year, lambda years: year.isin([int(y) for y in years]), build,
+                    years_per_commit, max_commits)
     state = table.read_state("users")
     return state if state is not None else spark.createDataFrame(
         [], "id bigint, username string, regyear int")
 
 
+def sync_user_archive(users: DataFrame, table_path: str, imported: DataFrame | None = None) -> DataFrame:
+    """Bring the stored user archive in line with the database, and return every change.
+
+    The archive has a part ``regyear=YYYY`` per registration year, with each
+    user once.  A run writes the years that a change touches, and they become
+    visible in one commit together with the list of changes; a run that stops
+    before leaves the archive as it was.  A table that holds nothing yet starts
+    from the ``imported`` rows ``(id, username, regyear)``.
+
+    A change is an ``insert``, a ``delete``, a ``move`` to another year, or a
+    ``rename`` within the year.  Users without a registration date are not archived.
+    """
+    table = StoredTable(users.sparkSession, table_path)
+    new = users.where("regdate is not null").select("id", "username", F.year("regdate").cast("int").alias("regyear"))
+    old = archived_users(table)
+    start = old is None
+    if start:
+        old = new.limit(0) if imported is None else latest_per_id(imported.where("id is not null"))
+    old = old.select("id", F.col("username").alias("old_username"), F.col("regyear").alias("old_regyear"))
+    change = (F.when(F.col("old_regyear").isNull(), "insert").when(F.col("regyear").isNull(), "delete")
+              .when(F.col("old_regyear") != F.col("regyear"), "move")
+              .when(~F.col("old_username").eqNullSafe(F.col("username")), "rename"))
+    changes = materialize(old.join(new, "id", "full").select("id", change.alias("change"), "old_regyear", "old_username",
+                                                            "regyear", "username").where("change is not null"))
+    touched = new.select("regyear") if start else changes.select(F.explode(F.array("old_regyear", "regyear")).alias("regyear"))
+    years = sorted(r.regyear for r in touched.where("regyear is not null").distinct().collect())
+    if years:
+        parts = {f"regyear={y}": users_of_years(users, [y]).drop("regyear") for y in years}
+        table.commit(parts | {"changes": changes})
+    return changes
+
+
+def archived_users(table: StoredTable) -> DataFrame | None:
+    """The users of all years of a stored archive, or None before its first sync."""
+    names = sorted({p for c in table.commits() for p in c["parts"] if p.startswith("regyear=")})
+    years = [table.read_state(p).withColumn("regyear", F.lit(int(p.partition("=")[2]))) for p in names]
+    return union_inputs(years) if years else None
+
+
 # ---------------------------------------------------------------- table jobs
 
 
@@ -244,6 +293,11 @@ def run_sales_totals_merge(spark: SparkSession, root: str) -> DataFrame:
                               fresh_dir(spark, "sales_totals_merge"))
 
 
+def run_sales_corrected_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Shop and category totals over the latest delivery of every batch file."""
+    return sales_corrected_totals(read_table(spark, root, "shop_ledger"), fresh_dir(spark, "sales_corrected_totals"))
+
+
 def run_inverted_index_refresh(spark: SparkSession, root: str) -> DataFrame:
     return inverted_index_refresh(read_table(spark, root, "corpus_lines"),
                                   read_table(spark, root, "stop_list"),
@@ -258,3 +312,9 @@ def run_event_daily_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
 def run_user_archive_latest(spark: SparkSession, root: str) -> DataFrame:
     return user_archive_latest(read_table(spark, root, "user_archive"),
                                fresh_dir(spark, "user_archive_latest"))
+
+
+def run_sync_user_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The changes that bring the imported archive in line with the site's users."""
+    return sync_user_archive(read_table(spark, root, "site_users"), fresh_dir(spark, "sync_user_archive"),
+                             users_by_regyear(read_table(spark, root, "user_archive")))

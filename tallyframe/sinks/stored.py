@@ -1,10 +1,10 @@
-"""Tables kept current by applying batches, with a log of what was applied.
+"""Tables kept current by applying new input files, with a log of what was applied.
 
 A stored table lives in one folder:
 
 * ``v00000001/<part>/`` ... one parquet folder per part and committed version;
-* ``_log/00000001.json`` ... one commit record per version naming the batches
-  it applied and the parts it wrote.
+* ``_log/00000001.json`` ... one commit record per version naming the input
+  files and batches it applied and the parts it wrote.
 
 A version's data is written first and becomes visible only when its commit
 record is created, which fails if the record already exists.  A run that
@@ -18,7 +18,7 @@ part over all committed versions).
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +66,17 @@ class StoredTable:
         commits = self.commits()
         return commits[-1]["version"] if commits else 0
 
-    def applied_batches(self) -> set[str]:
-        return {b for c in self.commits() for b in c["batches"]}
+    def applied_batches(self) -> list[str]:
+        return [b for c in self.commits() for b in c["batches"]]
+
+    def applied_files(self) -> set[str]:
+        """Input files of which every batch was applied."""
+        return {f for c in self.commits() if not c["left"] for f in c["files"]}
+
+    def unfinished(self) -> tuple[list[str], list[str]]:
+        """The input files that a stopped run was applying, and the batches it left."""
+        last = self.commits()[-1:]
+        return (last[0]["files"], last[0]["left"]) if last and last[0]["left"] else ([], [])
 
     def _part_path(self, version: int, part: str) -> str:
         return f"{self.path}/v{version:08d}/{part}"
@@ -87,13 +96,17 @@ class StoredTable:
         return self.spark.read.parquet(*paths) if paths else None
 
     # -------------------------------------------------------------- write
-    def commit(self, parts: dict[str, DataFrame], batches: Iterable[str]) -> int:
-        """Write ``parts`` as the next version and record ``batches`` applied."""
+    def commit(self, parts: dict[str, DataFrame], batches: Iterable[str] = (), files: Iterable[str] = (),
+               left: Iterable[str] = ()) -> int:
+        """Write ``parts`` as the next version.
+
+        Records that ``batches`` of the input ``files`` were applied and which are ``left``.
+        """
         version = self.version() + 1
         for part, df in parts.items():
             df.write.mode("overwrite").parquet(self._part_path(version, part))
         record = {"version": version, "batches": [str(b) for b in batches],
-                  "parts": sorted(parts)}
+                  "parts": sorted(parts), "files": list(files), "left": list(left)}
         target = self._Path(f"{self.path}/_log/{version:08d}.json")
         stream = self._fs.create(target, False)
         try:
@@ -104,43 +117,34 @@ class StoredTable:
         return version
 
 
-def apply_batches(table: StoredTable, batch_ids: Sequence[str],
-                  build: Callable[[list[str]], dict[str, DataFrame]],
-                  max_batches_per_commit: int | None = None,
-                  max_commits: int | None = None) -> list[list[str]]:
-    """Apply the not yet applied ``batch_ids`` in order, oldest first.
+def apply_new_files(table: StoredTable, rows: DataFrame, batch: Column, within: Callable[[list[str]], Column],
+                    build: Callable[[DataFrame], dict[str, DataFrame]], batches_per_commit: int,
+                    max_commits: int | None = None) -> None:
+    """Apply the rows of input files that ``table`` has not seen yet, oldest batch first.
 
-    ``build(group)`` returns the parts of the next version given a group of
-    consecutive batch ids.  Groups hold at most ``max_batches_per_commit``
-    batches (all pending ones by default).  ``max_commits`` stops early, as a
-    scheduled run with a time budget would; the next run resumes.
-    Returns the groups committed by this call.
+    ``rows`` is a table read from files, which are never rewritten once they
+    are there; those applied before are not read again.  Each row of a new file
+    belongs to the batch that ``batch`` names, and rows of no batch are left out.
+    ``build`` returns the parts of the next version, given the rows of up to
+    ``batches_per_commit`` consecutive batches, which ``within`` selects.
+    ``max_commits`` stops early, as a scheduled run with a time budget would;
+    the next run resumes.
     """
-    applied = table.applied_batches()
-    pending = [b for b in sorted(str(x) for x in batch_ids) if b not in applied]
-    size = max_batches_per_commit or max(len(pending), 1)
-    groups = [pending[i:i + size] for i in range(0, len(pending), size)]
-    done = []
-    for group in groups:
-        if max_commits is not None and len(done) >= max_commits:
-            break
-        table.commit(build(group), group)
-        done.append(group)
-    return done
-
-
-def batch_versions(df: DataFrame, batch_col: Column) -> list[str]:
-    """``batch#rows#checksum`` of each batch of ``df`` (months or years: a short list).
-
-    The id changes when rows are added to the batch, so a batch that was
-    applied already becomes pending again, with all its rows.
-    """
-    rows = (df.select(batch_col.cast("string").alias("batch"), F.xxhash64(*df.columns).alias("row"))
-            .where("batch is not null").groupBy("batch")
-            .agg(F.count("*").alias("rows"), F.sum(F.pmod("row", F.lit(1 << 31))).alias("sum")).collect())
-    return sorted(f"{r.batch}#{r['rows']}#{r['sum']}" for r in rows)
-
-
-def batch_names(group: list[str]) -> list[str]:
-    """The batches that a group of versions names."""
-    return sorted({version.partition("#")[0] for version in group})
+    # Rows name local files with one slash, the listing with three.
+    present = {f.replace("file:///", "file:/", 1) for f in rows.inputFiles()}
+    if not present:
+        raise ValueError("the rows must be read from files")
+    commits = 0
+    while max_commits is None or commits < max_commits:
+        files, left = table.unfinished()
+        if not left:
+            files = sorted(present - table.applied_files())
+        if not files:
+            return
+        fresh = rows.where(F.col("_metadata.file_path").isin(files))
+        if not left:  # days, months or years: a short list
+            found = fresh.select(batch.cast("string").alias("batch")).where("batch is not null").distinct()
+            left = sorted(r.batch for r in found.collect())
+        group, left = left[:batches_per_commit], left[batches_per_commit:]
+        table.commit(build(fresh.where(within(group))) if group else {}, group, files, left)
+        commits += 1
