@@ -16,14 +16,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _quote(text: str) -> str:
+def literal_pattern(text: str) -> str:
     # Java regex quoting of a literal.
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
 def framed_records(body: Column, start: str, end: str) -> Column:
     """Array of the complete records in ``body``, in order."""
-    return F.regexp_extract_all(body, F.lit(f"(?s){_quote(start)}.*?{_quote(end)}"), 0)
+    return F.regexp_extract_all(body, F.lit(f"(?s){literal_pattern(start)}.*?{literal_pattern(end)}"), 0)
 
 
 def truncated_records(body: Column, start: str, end: str) -> Column:
@@ -33,7 +33,7 @@ def truncated_records(body: Column, start: str, end: str) -> Column:
 
 def tag_count(body: Column, tag: str) -> Column:
     """Number of occurrences of a literal tag in ``body``."""
-    return F.size(F.split(body, _quote(tag), -1)) - 1
+    return F.size(F.split(body, literal_pattern(tag), -1)) - 1
 
 
 def element_pattern(name: str) -> str:
