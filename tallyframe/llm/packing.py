@@ -32,11 +32,13 @@ RANKED_TOGETHER = 4096
 def best_filling(counts: np.ndarray, gap: int) -> list[int]:
     """The lengths to put into ``gap``: least waste, then largest pieces.
 
-    ``counts[n]`` pieces of length ``n`` are left.  Branches take as many of the
-    largest pieces as they can, which leaves the small ones, which fit anywhere,
-    for later.  A branch is entered only if the least waste that the remaining
-    lengths and counts allow it is the least of all; that bound is exact, so the
-    search never turns back.
+    ``counts[n]`` pieces of length ``n`` are left.  The first incumbent is the
+    best fit: always the largest piece that there is room for.  The search then
+    goes through fillings from the largest pieces down and enters a branch only
+    if the least waste that its remaining pieces allow is below that of the
+    incumbent.  A filling is dominated, and never completed, if one more piece
+    or a larger one in place of another would fit, as its branch allows less
+    waste.  Taking large pieces leaves the small ones, which fit anywhere.
     """
     lengths = np.flatnonzero(counts[:gap + 1])[::-1].tolist()
     # Bit t of sums[i] is set if pieces of lengths[i:] can fill t exactly.
@@ -50,19 +52,29 @@ def best_filling(counts: np.ndarray, gap: int) -> list[int]:
         sums.append(filled)
     sums.reverse()
 
-    def waste(start: int, space: int) -> int:
+    def bound(start: int, space: int) -> int:
+        """The least waste of ``space`` with pieces of ``lengths[start:]``."""
         return space + 1 - (sums[start] & (2 << space) - 1).bit_length()
 
-    least, space, chosen = waste(0, gap), gap, []
-    for i, n in enumerate(lengths):
-        if space == least:
-            break
-        several = min(int(counts[n]), space // n)
-        while waste(i + 1, space - several * n) > least:
-            several -= 1
-        chosen += [n] * several
-        space -= several * n
-    return chosen
+    best, waste = [], gap
+    for n in lengths:
+        several = min(int(counts[n]), waste // n)
+        best, waste = best + [n] * several, waste - several * n
+
+    def search(start: int, space: int, chosen: list[int]) -> None:
+        nonlocal best, waste
+        for i in range(start, len(lengths)):
+            if bound(i, space) >= waste:
+                return
+            n = lengths[i]
+            for several in range(min(int(counts[n]), space // n), 0, -1):
+                if bound(i + 1, space - several * n) < waste:
+                    search(i + 1, space - several * n, chosen + [n] * several)
+        if space < waste:
+            best, waste = chosen, space
+
+    search(0, gap, [])
+    return best
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:

@@ -131,6 +131,23 @@ def test_filling_finds_the_only_one_without_waste():
     assert best_filling(counts, 1001) == [334, 334, 333]
 
 
+def test_fillings_match_an_exhaustive_search():
+    rnd = random.Random(7)
+
+    def every(lengths, gap):
+        yield []
+        for i, n in enumerate(lengths):
+            if n <= gap:
+                yield from ([n, *rest] for rest in every(lengths[i + 1:], gap - n))
+
+    for _ in range(200):
+        gap = rnd.randrange(1, 60)
+        lengths = sorted((rnd.randrange(1, 40) for _ in range(rnd.randrange(9))), reverse=True)
+        # Least waste first, then the largest pieces.
+        want = max(every(lengths, gap), key=lambda filling: (sum(filling), filling))
+        assert best_filling(np.bincount(lengths, minlength=gap + 1), gap) == want
+
+
 def test_special_token_in_a_text_has_its_own_id():
     gap = " " * 1_000_000  # too long a run for the faster tokenizer
     for text in ("a <|endoftext|> b", f"a{gap}<|endoftext|> b"):
