@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Running counts may outgrow the memory of executors; this store keeps them on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoint files of intermediate results are removed by Spark once the
     # DataFrames that read them are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

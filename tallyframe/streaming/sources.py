@@ -18,8 +18,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+# New files that a micro-batch reads at most, so that a first run over a large
+# table does not take all of it at once.
+FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Read table ``name`` under ``root`` as a stream of its parquet files.
 
     A folder table is read as it grows; a single-file table is picked out of
@@ -27,9 +32,8 @@ def table_stream(spark: SparkSession, root: str, name: str,
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(schema).format("parquet")
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     if _is_dir(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(root.rstrip("/"))

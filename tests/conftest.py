@@ -14,7 +14,10 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
+
+    from tallyframe.session import DEFAULT_CONF
     builder = (SparkSession.builder.master("local[4]").appName("tallyframe-tests")
+               .config(map=DEFAULT_CONF)
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
