@@ -92,7 +92,7 @@ def _informative(label: np.ndarray, row: np.ndarray, term: np.ndarray) -> np.nda
     """The terms whose presence departs most from independence of the label."""
     n, toxic = len(label), label.sum()
     seen = np.bincount(term, minlength=1 << BUCKET_BITS)
-    with_toxic = np.bincount(term, label[row], 1 << BUCKET_BITS)
+    with_toxic = np.bincount(term[(label == 1)[row]], minlength=1 << BUCKET_BITS)
     expected = seen * toxic / n
     spread = np.maximum(expected * (1 - toxic / n) * (1 - seen / n), 1e-9)
     chi = np.where(seen >= 4, (with_toxic - expected) ** 2 / spread, 0)
@@ -159,8 +159,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     for value, total in totals.items():
         weight[label == value] = total / max((label == value).sum(), 1)
     weight /= max(weight.mean(), 1e-9) if len(weight) else 1
-    return fit_factorization_machine(label, np.repeat(np.arange(len(label)), counts),
-                                     terms.flatten().to_numpy().astype(np.int64), weight)
+    return fit_factorization_machine(label, np.repeat(np.arange(len(label), dtype=np.int32), counts),
+                                     terms.flatten().to_numpy(), weight)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, text_col: str = "text", threshold: float = 0.5,
