@@ -141,8 +141,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def run_line_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its recurring lines: ``(doc_id, text, n_dropped)``."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.col("text").alias("before"))
-    lines = lambda c: F.size(F.split(c, "\n"))
+    lines = F.size(F.split("text", "\n"))
+    before = lines - F.when(F.col("text") == "", 1).otherwise(0)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", before.alias("before"))
     return drop_recurring_lines(docs).select(
-        "doc_id", "text", F.when(F.col("text") == "", lines("before") - F.when(F.col("before") == "", 1).otherwise(0))
-        .otherwise(lines("before") - lines("text")).alias("n_dropped"))
+        "doc_id", "text", (F.col("before") - F.when(F.col("text") == "", 0).otherwise(lines)).alias("n_dropped"))
