@@ -15,12 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import utc_instant, wall_hour
+from tallyframe.functions.dates import utc_instant, wall_hour, wall_micros
 from tallyframe.functions.xml import (attribute_value, decode_entities, element_text,
                                       framed_records, named_data_text, tag_attribute, truncated_records)
 from tallyframe.operators.aggregate import count_by_key, top_k_per_group
 from tallyframe.operators.joins import remove_stop_words
-from tallyframe.operators.rows import evaluate_once
+from tallyframe.operators.rows import evaluate_once, materialize
 from tallyframe.operators.sessions import gap_sessions
 from tallyframe.plans.text import normalized_token_rows
 from tallyframe.sinks.text import write_kv_text
@@ -249,6 +249,42 @@ def logon_sessions(events: DataFrame, logon: int = 4624, logoff: int = 4634) ->
         F.when(F.col("next.ends"), F.col("next.created_at")).alias("logoff_at"))
 
 
+def events_before_shutdown(events: DataFrame, shutdown: int = 41, span_minutes: int = 60) -> DataFrame:
+    """Event ids seen on a host within ``span_minutes`` before it shut down unexpectedly.
+
+    ``(event_id, shutdowns, share, usual_share)``: how many shutdown records the
+    id precedes, their share of all shutdown records, and the share of all
+    records that the id precedes.  Equal times do not precede each other.
+    Records without a host are left out and pages stored repeatedly count once.
+
+    Each occurrence of an id covers the time up to the id's next occurrence, at
+    most ``span_minutes``.  The records in these stretches are differences of a
+    running count, so records are never paired.  Both are cut at fixed
+    borders ``span_minutes`` apart, which spreads a busy host over many tasks.
+    """
+    span = span_minutes * 60_000_000
+    hosted = events.where("host is not null").dropDuplicates(["log_path", "page_no", "record_no"])
+    seen = materialize(hosted.groupBy("host", "event_id", wall_micros(F.col("created_at")).alias("at"))
+                       .agg(F.count("*").alias("records")))
+    slot = F.floor(F.col("at") / F.lit(span))
+    marks = seen.select("host", "event_id", "at", F.explode(F.array(slot, slot + 1)).alias("slot"))
+    following = F.lead("at").over(Window.partitionBy("host", "slot", "event_id").orderBy("at"))
+    stretches = marks.withColumn("until", F.least(F.col("at") + span, following))
+    borders = stretches.select("host", "slot", "event_id", F.inline(F.array(
+        F.struct(F.col("until").alias("at"), F.lit(1).alias("sign")), F.struct("at", F.lit(-1).alias("sign")))))
+    is_shutdown = F.when(F.col("event_id") == shutdown, F.col("records")).otherwise(0)
+    counted = seen.select("host", slot.alias("slot"), "at", "records", is_shutdown.alias("shutdowns"))
+    so_far = Window.partitionBy("host", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    running = counted.unionByName(borders, allowMissingColumns=True).select(
+        "event_id", "sign", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("records", "shutdowns")])
+    preceded = running.where("sign is not null").groupBy("event_id").agg(
+        *[F.sum(F.col("sign") * F.col(c)).alias(c) for c in ("records", "shutdowns")])
+    total = lambda c: counted.select(F.sum(c)).scalar()
+    return preceded.where("shutdowns > 0").select(
+        "event_id", "shutdowns", (F.col("shutdowns") / total("shutdowns")).alias("share"),
+        (F.col("records") / total("records")).alias("usual_share"))
+
+
 # ---------------------------------------------------------------- table jobs
 
 
@@ -325,3 +361,8 @@ def run_event_counts_by_provider(spark: SparkSession, root: str) -> DataFrame:
 def run_logon_sessions(spark: SparkSession, root: str) -> DataFrame:
     return logon_sessions(_events(spark, root, "log_path", "page_no", "record_no", "event_id",
                                   "created_at", "host", "user", "record_id"))
+
+
+def run_events_before_shutdown(spark: SparkSession, root: str) -> DataFrame:
+    return events_before_shutdown(_events(spark, root, "log_path", "page_no", "record_no", "event_id",
+                                          "created_at", "host"))

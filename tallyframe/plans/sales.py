@@ -247,6 +247,39 @@ def shop_reporting_gaps(ledger: DataFrame, min_days: int = 7) -> DataFrame:
     return gaps.withColumn("days", length).where(F.col("days") >= min_days)
 
 
+def sales_restatements(ledger: DataFrame) -> DataFrame:
+    """Each sale month's sales as the books stood at the end of every report month.
+
+    ``(report_month, sale_month, total, lines)``.  Report months are those in
+    which a delivery arrived, a delivery being all rows with one ``source_file``
+    and ``received_at``.  The books of a month hold the latest delivery of each
+    file received by its end, with each line once.  Sales without a readable
+    date and NaN or infinite amounts are left out.
+
+    Deliveries are first summed by the span of months in which they counted, so
+    only these sums, not the sales, are repeated for each report month.
+    """
+    month = lambda at: F.trunc(F.to_date(at), "month")
+    deliveries = materialize(ledger.groupBy("source_file", month("received_at").alias("since"))
+                             .agg(F.max("received_at").alias("received_at")))
+    reports = deliveries.select(F.col("since").alias("report_month")).distinct()
+    replaced = F.lead("since").over(Window.partitionBy("source_file").orderBy("since"))
+    standing = deliveries.withColumn("until", F.coalesce(F.add_months(replaced, -1), reports.select(
+        F.max("report_month")).scalar()))
+
+    keys = ["source_file", "received_at"]
+    parsed = parse_sales(ledger, keep=(*keys, "line_no")).where(F.col("status") == OK)
+    sales = evaluate_once(parsed, *keys, "line_no", "amount", month(mdy_date(F.col("date_text"))).alias("sale_month"))
+    # The comparison is false for NaN and infinite amounts.
+    counted = sales.where(F.col("sale_month").isNotNull() & (F.abs("amount") < float("inf")))
+    sums = (counted.dropDuplicates([*keys, "line_no"]).join(standing, keys)
+            .groupBy("since", "until", "sale_month").agg(F.sum("amount").alias("total"), F.count("*").alias("lines")))
+    repeated = sums.select("sale_month", "total", "lines", F.explode(F.sequence(
+        "since", "until", F.expr("interval 1 month"))).alias("report_month"))
+    return (repeated.join(reports, "report_month", "left_semi").groupBy("report_month", "sale_month")
+            .agg(F.sum("total").alias("total"), F.sum("lines").alias("lines")))
+
+
 # ---------------------------------------------------------------- table jobs
 
 
@@ -317,3 +350,7 @@ def run_sales_late_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_shop_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
     return shop_reporting_gaps(_ledger(spark, root))
+
+
+def run_sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return sales_restatements(_ledger(spark, root))

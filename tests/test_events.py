@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import rows
 from tallyframe.functions.xml import tag_attribute
 from tallyframe.plans import events
 from tallyframe.sources.files import scan_tagged_records
@@ -204,3 +206,14 @@ def test_a_start_tag_inside_an_open_record_is_part_of_it(spark, tmp_out):
             assert sorted(r.record for r in found.collect()) == want
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_events_before_shutdown_count_records_within_the_span(spark):
+    minute = lambda m: datetime.datetime(2020, 1, 1) + datetime.timedelta(minutes=m)
+    seen = [("h", 7, 50), ("h", 7, 55), ("h", 41, 110), ("h", 41, 110), ("h", 8, 110), ("h", 41, 170), ("h", 8, 171),
+            ("g", 8, 100), ("g", 41, 161), (None, 41, 10)]
+    records = [("log", 1, i, e, minute(m), h) for i, (h, e, m) in enumerate(seen)]
+    found = events.events_before_shutdown(spark.createDataFrame(
+        [*records, records[2]], "log_path string, page_no long, record_no int, event_id int, created_at timestamp_ntz, host string"))
+    # Before a record at 110 or 171, the span reaches back to 50 or 111, both included.
+    assert rows(found) == [(7, 2, 2 / 4, 4 / 9), (8, 1, 1 / 4, 1 / 9), (41, 1, 1 / 4, 2 / 9)]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import rows
 from tallyframe.operators.aggregate import merge_maps
 from tallyframe.functions.render import render_sorted_map
 from tallyframe.plans import sales
@@ -133,3 +135,18 @@ def test_totals_text_round_trips(spark, data_dir):
             got = float(value.replace("Infinity", "inf"))
             want = totals[shop][key]
             assert (math.isnan(got) and math.isnan(want)) or got == want
+
+
+def test_restatements_keep_past_books_as_they_were(spark):
+    at = lambda *d: datetime.datetime(*d)
+    ledger = [("a", 1, at(2020, 1, 31, 23, 59), "01/05/2020\tx\ty\t1"), ("a", 1, at(2020, 1, 31, 23, 59), "01/05/2020\tx\ty\t1"),
+              ("b", 1, at(2020, 2, 1), "01/06/2020\tx\ty\t10"), ("b", 2, at(2020, 2, 1), "01/06/2020\tx\ty\tNaN"),
+              ("a", 1, at(2020, 4, 2), "01/05/2020\tx\ty\t2"), ("a", 2, at(2020, 4, 2), "13/05/2020\tx\ty\t2"),
+              ("a", 1, at(2020, 4, 3), "02/05/2020\tx\ty\t4"), ("c", 1, at(2020, 6, 1), "no sale")]
+    books = sales.sales_restatements(spark.createDataFrame(
+        ledger, "source_file string, line_no long, received_at timestamp, line string"))
+    day = datetime.date
+    assert rows(books) == [
+        (day(2020, 1, 1), day(2020, 1, 1), 1.0, 1), (day(2020, 2, 1), day(2020, 1, 1), 11.0, 2),
+        (day(2020, 4, 1), day(2020, 1, 1), 10.0, 1), (day(2020, 4, 1), day(2020, 2, 1), 4.0, 1),
+        (day(2020, 6, 1), day(2020, 1, 1), 10.0, 1), (day(2020, 6, 1), day(2020, 2, 1), 4.0, 1)]
