@@ -248,6 +248,22 @@ def test_licences_are_told_from_sentences_about_licences(spark):
         (1, 1, "mit"), (2, 0, "apache")]
 
 
+def test_wrapped_and_common_licence_notices_are_found(spark):
+    """Made-up documents: notices broken over lines, and a corpus in which two notices are frequent."""
+    rnd = random.Random(9)
+    gpl = ("code\n# This program is free software: you can redistribute it\n# and/or modify it under the terms of the GNU\n"
+           "# General Public License as published by\n# the Free Software Foundation.\nmore")
+    bsd = ("Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that\n"
+           "the following conditions are met:")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the Software)")
+    texts = [gpl, bsd, *[mit, bsd.replace("\n", " ")] * 20, *(prose(rnd, 30) for _ in range(200)), gpl]
+    docs = spark.createDataFrame([(i if i < 242 else 0, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r.id, r.family) for r in license_notices(docs).select("id", "family").distinct().collect())
+    assert found == [(0, "gpl"), *((i, "mit" if i % 2 == 0 and i > 1 else "bsd") for i in range(1, 42))]
+
+
+
 def test_url_parts_and_rules(spark):
     urls = ["http://A.Example.ORG/es/1?x#y", "https://example.org/en/12", "http://org", "http://x.org/a", "x.com/fr/1",
             None, "", "ftp://b.com/de/", "http://b.com?/de/", "http://b.net/p/7"]
