@@ -27,6 +27,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out lines that repeat a template of other documents."""
     cleaned = drop_recurring_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
