@@ -29,29 +29,32 @@ def _merge_local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([f for f in found if f[0] != f[1]], columns=["node", "root"], dtype="int64")
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether each node has one link, to a root that has none: no link can change any more."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("node").alias("at"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                         F.struct(F.col("root").alias("at"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    return ends.groupBy("at").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)``: each linked node but the smallest, and the smallest node it reaches.
 
     ``links`` has two columns of node numbers.  Links inside a batch are merged
     by union-find, which leaves at most one per node.  Then two steps alternate
-    until nothing changes: every node points its larger neighbours, then its
+    until every node is linked to its root alone: every node points its larger neighbours, then its
     smaller ones, at the smallest node it knows.  The work per round is a
     grouped minimum and a join, so a node with very many links stays spread.
     """
     links = links.toDF("node", "root").where("node <> root")
     links = materialize(links.mapInPandas(_merge_local, "node long, root long"))
-    before = None
-    while True:
+    while not _settled(links):
         both = links.union(links.select("root", "node")).toDF("at", "other")
         least = both.groupBy("at").agg(F.min(F.least("at", "other")).alias("least"))
         down = (both.where("other > at").join(least, "at")
-                .select(F.col("other").alias("node"), F.col("least").alias("root")).distinct())
+                .select(F.col("other").alias("node"), F.col("least").alias("root")))
         least = down.groupBy("node").agg(F.min("root").alias("least"))
         joined = down.join(least, "node")
         links = materialize(
             joined.where("root <> least").select("root", "least")
             .union(joined.select("node", "least")).toDF("node", "root").distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links
-        before = state
+    return links

@@ -175,11 +175,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = materialize(buckets.join(shared.select("bucket", "a"), "bucket"))
     star = materialize(compare_sets(
         buckets.where("a <> id").select("a", F.col("id").alias("b")).distinct(), texts, percent))
-    links = star.where("linked").select("a", "b")
-    more = compare_sets(_pairs_between_groups(
-        buckets, classes, components(links), _relations(star), percent), texts, percent)
-    more = more.where("linked").select("a", "b")
-    roots = components(links.union(more))
+    groups = components(star.where("linked").select("a", "b"))
+    more = compare_sets(_pairs_between_groups(buckets, classes, groups, _relations(star), percent), texts, percent)
+    roots = components(groups.union(more.where("linked").select("b", "a")))
     classes = classes.join(roots, classes.id == roots.node, "left").select(
         "size", "key_a", "key_b", F.coalesce("root", "id").alias("component"))
     grouped = filled.select("id", "size", "key_a", "key_b").join(classes, ["size", "key_a", "key_b"])
