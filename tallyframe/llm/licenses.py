@@ -1,8 +1,8 @@
 """Find licence notices with a trained paragraph classifier.
 
-A multinomial logistic regression over hashed word n-grams tells families of
-licences from each other and from ordinary text.  Its "none" class is calibrated
-on corpus paragraphs, and a prediction counts only if the paragraph also shares
+A naive Bayes model over hashed word n-grams tells families of licences from
+each other and from ordinary text.  It learns its "none" class from all ordinary
+paragraphs of the corpus, and a prediction counts only if the paragraph also shares
 most of its word pairs with a known notice of that family.  Training and scoring
 use Spark's own ML stages and column functions.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,7 +61,6 @@ OTHERS = ["All rights reserved.", "You need a license to drive a car.", "The lic
           "Version 2.0 of the program is under development.", "Permission to film was granted by the city.",
           "The source of the river is found under the hill.", "Released under pressure.", "Licensed doctors only."]
 FEATURES = 1 << 12
-SAMPLE_PARAGRAPHS = 2000
 
 
 def _words(text: Column) -> Column:
@@ -109,11 +108,11 @@ class LicenseClassifier:
 
 
 def fit_licenses(paragraphs: DataFrame, false_rate: float = 0.001) -> LicenseClassifier:
-    """Fit on the notices, their fragments and ``SAMPLE_PARAGRAPHS`` of the corpus.
+    """Fit on the notices, their fragments and all ordinary paragraphs of the corpus.
 
-    The sample, taken by hash, stands for ordinary text, apart from paragraphs
-    that speak of licences or consist mostly of a notice's word pairs.  The threshold lets at most ``false_rate`` of
-    one half of the sample pass as a notice when the model is fitted on the other.
+    Ordinary are those that neither speak of licences nor consist mostly of a
+    notice's word pairs.  The threshold lets at most ``false_rate`` of one half
+    of them pass as a notice when the model is fitted on the other.
     """
     spark = paragraphs.sparkSession
     known = [(i, t) for i, texts in enumerate([OTHERS, *NOTICES.values()]) for t in texts]
@@ -122,22 +121,22 @@ def fit_licenses(paragraphs: DataFrame, false_rate: float = 0.001) -> LicenseCla
     # Also learn each notice without any one of its words.
     partial = notices.select("label", F.explode(F.transform("words", lambda _, i: F.filter(
         "words", lambda _, j: i != j))).alias("words"))
-    trained = materialize(notices.union(partial).coalesce(1))
+    trained = materialize(_with_terms(notices.union(partial)).select("label", "terms").coalesce(1))
     giveaway = {w for texts in NOTICES.values() for n in texts for w in _plain_words(n) if w.startswith("licen")}
     # Notices are common in some corpora and must not be learned as ordinary text.
     ordinary = evaluate_once(paragraphs.where(~F.arrays_overlap("words", F.array(*map(F.lit, sorted(giveaway))))),
                              "words", _pairs("words").alias("pairs")).where(_known_pairs("pairs") * 2 < F.size("pairs"))
-    ordinary = ordinary.orderBy(F.xxhash64("words")).limit(SAMPLE_PARAGRAPHS).select(F.lit(0).alias("label"), "words")
-    ordinary = materialize(ordinary.withColumn("half", F.pmod(F.xxhash64("words"), F.lit(2))).coalesce(1))
+    ordinary = ordinary.select(F.lit(0).alias("label"), F.concat("words", "pairs").alias("terms"),
+                               F.pmod(F.xxhash64("words"), F.lit(2)).alias("half"))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=50)
-    fit = lambda rows: regression.fit(hashing.transform(_with_terms(trained.union(rows))).select("label", "features"))
+    # Its fit is one sum over all rows, so it can learn from a corpus of any size.
+    bayes = NaiveBayes(smoothing=0.1)
+    fit = lambda rows: bayes.fit(hashing.transform(trained.union(rows.select("label", "terms"))))
     chances = vector_to_array("probability")
-    trial = fit(ordinary.where("half = 0").select("label", "words"))
-    others = trial.transform(hashing.transform(_with_terms(ordinary.where("half = 1"))))
+    others = fit(ordinary.where("half = 0")).transform(hashing.transform(ordinary.where("half = 1")))
     passed = others.select(F.array_max(F.slice(chances, 2, len(NOTICES))).alias("chance")).agg(
         F.percentile_approx("chance", F.lit(1 - false_rate), F.lit(10_000))).first()[0]
-    return LicenseClassifier(fit(ordinary.select("label", "words")), max(0.5, passed or 0.0))
+    return LicenseClassifier(fit(ordinary), max(0.5, passed or 0.0))
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import frames
 from tallyframe.llm.attention import new_model
-from tallyframe.llm.licenses import license_notices
+from tallyframe.llm.licenses import fit_licenses, license_notices
 from tallyframe.llm.line_templates import drop_recurring_lines
 from tallyframe.llm.near_duplicates import BAND_ROWS, SLOTS, _promising, compare_sets, drop_near_duplicates, near_duplicates
 from tallyframe.llm.neighbours import NeighbourGraph, usable_vectors
@@ -248,6 +248,14 @@ def test_licences_are_told_from_sentences_about_licences(spark):
         (1, 1, "mit"), (2, 0, "apache")]
 
 
+def test_licence_classifier_learns_from_every_ordinary_paragraph(spark):
+    def weight_of_ordinary_text(n):
+        paragraphs = spark.range(n).select(F.array(F.lit("red"), F.concat(F.lit("sun"), "id")).alias("words"))
+        prior = fit_licenses(paragraphs).model.pi
+        return np.exp(prior[0] - prior[1])
+    assert weight_of_ordinary_text(6000) > 1.9 * weight_of_ordinary_text(3000)
+
+
 def test_wrapped_and_common_licence_notices_are_found(spark):
     """Made-up documents: notices broken over lines, and a corpus in which two notices are frequent."""
     rnd = random.Random(9)
