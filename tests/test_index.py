@@ -123,6 +123,17 @@ def test_pair_products_equal_brute_force_for_a_word_in_every_document(spark):
     assert {(r.a, r.b): r.dot for r in found.collect()} == want
 
 
+def test_pair_products_shuffle_postings_but_no_pairs(spark):
+    from tallyframe.operators import pairs
+    docs = {f"d{i:03d}": {"all": 1 + i % 3, f"w{i // 2}": 2, f"r{i % 30}": 3} for i in range(60)}
+    postings = spark.createDataFrame([(w, d, n) for d, words in docs.items() for w, n in words.items()],
+                                     "word string, file string, count long")
+    found = pairs.pair_products(postings, "word", "file", "count", ("a", "b"), "dot")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    want = {(a, b): sum(n * docs[b].get(w, 0) for w, n in docs[a].items()) for a in docs for b in docs if a < b}
+    assert {(r.a, r.b): r.dot for r in found.collect()} == want
+
+
 def test_cooccurrence_takes_a_stop_list_of_any_size(spark):
     lines = spark.createDataFrame([("/a", "x stop5 y"), ("/a", "y x"), ("/a", "x stop7")], "path string, line string")
     stops = spark.range(100_001).selectExpr("concat('stop', id) as word")
