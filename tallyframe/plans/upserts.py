@@ -109,13 +109,15 @@ def sales_corrected_totals(ledger: DataFrame, table_path: str, days_per_commit:
         if files is not None:
             stored = files.select("source_file", F.col("received_at").alias("stored_at"))
             latest = latest.join(stored, "source_file", "left").where("stored_at is null or received_at > stored_at")
-        lines = rows.join(latest.select("source_file", "received_at"), ["source_file", "received_at"], "left_semi")
-        parsed = materialize(parse_sales(lines.dropDuplicates(["source_file", "line_no"]), keep=("source_file", "received_at")))
-        count = lambda status: F.count_if(F.col("status") == status)
-        new_files = parsed.groupBy("source_file", "received_at").agg(
+        # One short row per batch file: shuffling all lines to meet them would cost far more.
+        lines = rows.join(F.broadcast(latest.select("source_file", "received_at")), ["source_file", "received_at"], "left_semi")
+        parsed = parse_sales(lines.dropDuplicates(["source_file", "line_no"]), keep=("source_file", "received_at"))
+        summed = materialize(parsed.groupBy("source_file", "received_at", "status", *pair).agg(
+            F.sum("amount").alias("total"), F.count("*").alias("lines")))
+        count = lambda status: F.sum(F.when(F.col("status") == status, F.col("lines")).otherwise(0))
+        new_files = summed.groupBy("source_file", "received_at").agg(
             count(OK).alias("valid"), count(BAD_LINE).alias("bad_line"), count(BAD_AMOUNT).alias("bad_amount"))
-        new_sold = parsed.where(F.col("status") == OK).groupBy("source_file", *pair).agg(
-            F.sum("amount").alias("total"), F.count("*").alias("lines"))
+        new_sold = summed.where(F.col("status") == OK).select("source_file", *pair, "total", "lines")
         if files is None:
             return {"files": new_files, "sold": new_sold, "totals": new_sold.groupBy(*pair).agg(*sums)}
         replaced = new_files.select("source_file")

@@ -155,6 +155,14 @@ def test_corrected_totals_whatever_the_order_of_deliveries(spark, tmp_out, seed,
     assert rejects.asDict() == sales.sales_reject_counts(kept).first().asDict()
 
 
+def test_corrected_totals_keep_sums_and_not_lines_between_steps(spark, tmp_out, monkeypatch):
+    kept = []
+    monkeypatch.setattr(upserts, "materialize", lambda df: kept.append(df.count()) or df)
+    rows = [("a", n, "2013-01-01", "01/01/2013\tS\tC\t2") for n in range(50)]
+    got = upserts.sales_corrected_totals(_deliver(spark, f"{tmp_out}/ledger", rows, LEDGER), f"{tmp_out}/t")
+    assert [tuple(r) for r in got.collect()] == [("s", "c", 100.0, 50)] and kept == [1]
+
+
 def test_archive_follows_the_database(spark, tmp_out):
     schema = "id long, username string, regdate string"
     users = lambda rows: spark.createDataFrame(rows, schema).withColumn("regdate", F.col("regdate").cast("timestamp_ntz"))
