@@ -38,6 +38,26 @@ def _halves(word: Column) -> Column:
     return F.when(size > PATTERN_LETTERS, F.concat(of_length(size), of_length(size - 1))).otherwise(of_length(size))
 
 
+def _one_edit(a: Column, b: Column) -> Column:
+    """Whether one edit turns ``a`` into the other word ``b``, in a time that hardly outgrows their length.
+
+    The letters that both words begin with are found by halving steps; after
+    the edit the words must go on alike.
+    """
+    size = F.length
+    after = lambda word, letters: F.substring(word, letters + 1, size(word))
+
+    def advance(same: Column, step: Column) -> Column:
+        return F.when(F.substring(a, same + 1, step) == F.substring(b, same + 1, step), same + step).otherwise(same)
+
+    steps = F.transform(F.sequence(F.floor(F.log2(F.greatest(size(a), size(b)))).cast("int"), F.lit(0)),
+                        lambda i: F.pow(F.lit(2), i).cast("int"))
+    rests = lambda same: (after(a, same + (size(a) >= size(b)).cast("int"))
+                          == after(b, same + (size(b) >= size(a)).cast("int")))
+    close = F.abs(size(a) - size(b)) <= 1
+    return (a != b) & close & F.aggregate(steps, F.lit(0), advance, rests)
+
+
 def spelling_suggestions(counts: DataFrame, shortest: int = 4, ratio: int = 10) -> DataFrame:
     """``(word, count, suggestion, suggestion_count)`` of each likely misspelling.
 
@@ -61,7 +81,7 @@ def spelling_suggestions(counts: DataFrame, shortest: int = 4, ratio: int = 10)
     other = long.select("half", F.col("word").alias("other"), F.col("count").alias("other_count"),
                         ranked.alias("best"))
     alike = long.join(other, "half").where(F.col("other_count") >= F.col("count") * ratio).where(
-        F.levenshtein("word", "other", 1) == 1)
+        _one_edit(F.col("word"), F.col("other")))
     found = near.unionByName(alike.select("word", "count", "best"))
     suspect = (F.length("word") >= shortest) & (-F.col("best.order") >= F.col("count") * ratio)
     return (found.where(suspect).groupBy("word", "count").agg(F.min("best").alias("best"))

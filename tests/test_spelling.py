@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from conftest import rows
 from tallyframe.plans.spelling import PATTERN_LETTERS, spelling_suggestions
@@ -33,3 +34,13 @@ def test_suggestions_match_all_pairs(spark):
     assert len({len(w[0]) for w in want}) > 8
     got = spelling_suggestions(spark.createDataFrame(list(counts.items()), "word string, count long"))
     assert rows(got) == sorted(want)
+
+
+def test_very_long_words_take_no_quadratic_time(spark):
+    # Comparing all letters with all letters would take minutes.
+    word = "AB" * 200_000
+    wrong = word[:300_000] + "C" + word[300_000:]
+    counts = spark.createDataFrame([(word, 50), (wrong, 1)], "word string, count long")
+    start = time.monotonic()
+    assert rows(spelling_suggestions(counts)) == [(wrong, 1, word, 50)]
+    assert time.monotonic() - start < 40
