@@ -134,6 +134,24 @@ def test_pair_products_shuffle_postings_but_no_pairs(spark):
     assert {(r.a, r.b): r.dot for r in found.collect()} == want
 
 
+def test_pairs_of_large_sets_are_summed_as_products(spark, monkeypatch):
+    from tallyframe.operators import pairs
+    sets = [([f"w{i}" for i in range(n) if i % step], w) for n, step, w in [(40, 3, 2), (60, 7, 1), (50, 2, 5), (9, 4, 3)]]
+    table = spark.createDataFrame(sets, "items array<string>, w long")
+    want = {}
+    for words, w in sets:
+        for pair in ((a, b) for a in words for b in words if a < b):
+            want[pair] = want.get(pair, 0) + w
+    # All items frequent, some of them, and none.
+    for frequent in 10_000, 40, 1:
+        monkeypatch.setattr(pairs, "FREQUENT_ITEMS", frequent)
+        monkeypatch.setattr(pairs, "SLICE_POSTINGS", 50)
+        got = pairs.encoded_pair_counts(table, "items", "w", ("a", "b"), "n", block_size=10)
+        assert "FlatMapGroupsInArrow" in got._jdf.queryExecution().executedPlan().toString()
+        found = got.collect()
+        assert {(r.a, r.b): r.n for r in found} == want and len(found) == len(want)
+
+
 def test_cooccurrence_takes_a_stop_list_of_any_size(spark):
     lines = spark.createDataFrame([("/a", "x stop5 y"), ("/a", "y x"), ("/a", "x stop7")], "path string, line string")
     stops = spark.range(100_001).selectExpr("concat('stop', id) as word")
