@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.rows import materialize
 
+# Fewer links than this are not worth a task of their own.
+LINKS_A_TASK = 1 << 16
+
 
 def _merge_local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Union-find over one batch of links: a link from each node to its root."""
@@ -29,6 +32,17 @@ def _merge_local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([f for f in found if f[0] != f[1]], columns=["node", "root"], dtype="int64")
 
 
+def _merged(links: DataFrame) -> DataFrame:
+    """The stored ``links``, merged in no more tasks than their number calls for.
+
+    Links come from joins with many partitions that are nearly empty.  Together
+    they meet in one batch, and a small table is settled without any shuffle.
+    """
+    count = links.coalesce(links.sparkSession.sparkContext.defaultParallelism).count()
+    gathered = links.coalesce(max(1, -(-count // LINKS_A_TASK)))
+    return materialize(gathered.mapInPandas(_merge_local, "node long, root long"))
+
+
 def _settled(links: DataFrame) -> bool:
     """Whether each node has one link, to a root that has none: no link can change any more."""
     ends = links.select(F.inline(F.array(F.struct(F.col("node").alias("at"), F.lit(1).alias("up"), F.lit(0).alias("down")),
@@ -46,15 +60,16 @@ def components(links: DataFrame) -> DataFrame:
     grouped minimum and a join, so a node with very many links stays spread.
     """
     links = links.toDF("node", "root").where("node <> root")
-    links = materialize(links.mapInPandas(_merge_local, "node long, root long"))
+    links = _merged(materialize(links.mapInPandas(_merge_local, "node long, root long")))
     while not _settled(links):
-        both = links.union(links.select("root", "node")).toDF("at", "other")
+        both = links.select(F.inline(F.array(F.struct(F.col("node").alias("at"), F.col("root").alias("other")),
+                                             F.struct(F.col("root").alias("at"), F.col("node").alias("other")))))
         least = both.groupBy("at").agg(F.min(F.least("at", "other")).alias("least"))
         down = (both.where("other > at").join(least, "at")
                 .select(F.col("other").alias("node"), F.col("least").alias("root")).distinct())
         least = down.groupBy("node").agg(F.min("root").alias("least"))
         joined = down.join(least, "node")
-        links = materialize(
+        links = _merged(materialize(
             joined.where("root <> least").select("root", "least")
-            .union(joined.select("node", "least")).toDF("node", "root").distinct())
+            .union(joined.select("node", "least")).toDF("node", "root").distinct()))
     return links

@@ -78,7 +78,7 @@ def compare_sets(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     Texts without words have no shingles and are linked with nothing.
     """
     pairs = materialize(pairs)
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = materialize(rows_with(texts, wanted).mapInArrow(_to_sets, "id long, shingles binary"))
     one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     compare = F.pandas_udf(_compare, "shared long, size_a long, size long, foreign array<long>")

@@ -26,3 +26,10 @@ def test_components_match_union_find(spark, seed, links, chain):
         parent[max(a, b)] = min(a, b)
     found = components(spark.createDataFrame(edges, "a long, b long").repartition(7))
     assert rows(found) == sorted((x, root(x)) for x in parent if root(x) != x)
+
+
+def test_few_links_in_many_partitions_end_in_one(spark):
+    edges = [(i, i + 1) for i in range(0, 200, 2)] + [(i, i + 2) for i in range(0, 198, 2)]
+    found = components(spark.createDataFrame(edges, "a long, b long").repartition(40))
+    assert found.rdd.getNumPartitions() == 1
+    assert rows(found) == [(i, 0) for i in range(1, 200)]
