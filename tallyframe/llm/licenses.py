@@ -15,10 +15,12 @@ import re
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.rows import evaluate_once, materialize
+from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import read_table
 
 # Standard notices of each licence family, or the sentences that they consist of.
@@ -89,54 +91,83 @@ def _with_terms(paragraphs: DataFrame) -> DataFrame:
     return paired.withColumn("terms", F.concat("words", "pairs"))
 
 
+def _hashing() -> HashingTF:
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
+
+
 class LicenseClassifier:
     """The fitted classifier and its confidence threshold."""
 
     def __init__(self, model, threshold: float):
         self.model, self.threshold, self.families = model, threshold, ["none", *NOTICES]
-        self.hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
 
     def predict(self, paragraphs: DataFrame) -> DataFrame:
         """Add ``family`` and ``confidence``; the family is null for ordinary text."""
         chances = vector_to_array("probability")
         best = F.array_position(chances, F.array_max(chances)).cast("int")
-        scored = self.model.transform(self.hashing.transform(paragraphs))
+        scored = self.model.transform(_hashing().transform(paragraphs))
         return scored.withColumn("confidence", F.array_max(chances)).withColumn("family", F.when(
             (best > 1) & (F.col("confidence") >= self.threshold),
             F.element_at(F.array(*map(F.lit, self.families)), best))).drop(
             "features", "rawPrediction", "probability", "prediction")
 
 
-def fit_licenses(paragraphs: DataFrame, false_rate: float = 0.001) -> LicenseClassifier:
-    """Fit on the notices, their fragments and all ordinary paragraphs of the corpus.
+def _read_once(paragraphs: DataFrame, least: int) -> DataFrame:
+    """``(notice, half, features)`` of each paragraph, stored in the shared folder.
 
-    Ordinary are those that neither speak of licences nor consist mostly of a
-    notice's word pairs.  The threshold lets at most ``false_rate`` of one half
-    of them pass as a notice when the model is fitted on the other.
+    Words cost far more to cut and hash than to store, so later steps read this.
+    ``notice`` holds the paragraph if it has ``least`` word pairs of the notices or
+    consists mostly of them.  ``half`` is 0 or 1 for ordinary text, and null for
+    paragraphs that speak of licences or consist mostly of a notice's word pairs.
     """
     spark = paragraphs.sparkSession
+    giveaway = {w for texts in NOTICES.values() for n in texts for w in _plain_words(n) if w.startswith("licen")}
+    paired = evaluate_once(paragraphs, *paragraphs.columns, _pairs("words").alias("pairs"))
+    counted = evaluate_once(paired, *paired.columns, _known_pairs("pairs").alias("hits"))
+    mostly = F.col("hits") * 2 >= F.size("pairs")
+    # Notices are common in some corpora and must not be learned as ordinary text.
+    ordinary = ~mostly & ~F.arrays_overlap("words", F.array(*map(F.lit, sorted(giveaway))))
+    parts = evaluate_once(
+        counted, F.when(mostly | (F.col("hits") >= least), F.struct(*paragraphs.columns, "hits")).alias("notice"),
+        F.when(ordinary, F.pmod(F.xxhash64("words"), F.lit(2))).alias("half"), F.concat("words", "pairs").alias("terms"))
+    path = fresh_dir(spark, "license_notices")
+    _hashing().transform(parts).drop("terms").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _fit(ordinary: DataFrame, false_rate: float) -> LicenseClassifier:
+    """Fit on the notices, their fragments and the ``features`` of ordinary text."""
     known = [(i, t) for i, texts in enumerate([OTHERS, *NOTICES.values()]) for t in texts]
-    notices = spark.createDataFrame(known, "label int, text string").select("label", _words(F.col("text")).alias("words"))
+    notices = ordinary.sparkSession.createDataFrame(known, "label int, text string").select(
+        "label", _words(F.col("text")).alias("words"))
     notices = materialize(notices)
     # Also learn each notice without any one of its words.
     partial = notices.select("label", F.explode(F.transform("words", lambda _, i: F.filter(
         "words", lambda _, j: i != j))).alias("words"))
-    trained = materialize(_with_terms(notices.union(partial)).select("label", "terms").coalesce(1))
-    giveaway = {w for texts in NOTICES.values() for n in texts for w in _plain_words(n) if w.startswith("licen")}
-    # Notices are common in some corpora and must not be learned as ordinary text.
-    ordinary = evaluate_once(paragraphs.where(~F.arrays_overlap("words", F.array(*map(F.lit, sorted(giveaway))))),
-                             "words", _pairs("words").alias("pairs")).where(_known_pairs("pairs") * 2 < F.size("pairs"))
-    ordinary = ordinary.select(F.lit(0).alias("label"), F.concat("words", "pairs").alias("terms"),
-                               F.pmod(F.xxhash64("words"), F.lit(2)).alias("half"))
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-    # Its fit is one sum over all rows, so it can learn from a corpus of any size.
-    bayes = NaiveBayes(smoothing=0.1)
-    fit = lambda rows: bayes.fit(hashing.transform(trained.union(rows.select("label", "terms"))))
+    trained = _hashing().transform(_with_terms(notices.union(partial))).select("label", "features", F.lit(1.0).alias("weight"))
+    trained = materialize(trained.coalesce(1))
+    # The model depends on sums over the rows alone.  So one pass takes the mean of each
+    # half, and a mean that weighs as much as its rows teaches the same as they do.
+    means = materialize(ordinary.groupBy("half").agg(
+        Summarizer.metrics("mean", "count").summary(F.col("features")).alias("of")).select(
+        "half", F.lit(0).alias("label"), F.col("of.mean").alias("features"), F.col("of.count").cast("double").alias("weight")))
+    bayes = NaiveBayes(smoothing=0.1, weightCol="weight")
+    fit = lambda rows: bayes.fit(trained.union(rows.select("label", "features", "weight")))
     chances = vector_to_array("probability")
-    others = fit(ordinary.where("half = 0")).transform(hashing.transform(ordinary.where("half = 1")))
+    others = fit(means.where("half = 0")).transform(ordinary.where("half = 1"))
     passed = others.select(F.array_max(F.slice(chances, 2, len(NOTICES))).alias("chance")).agg(
         F.percentile_approx("chance", F.lit(1 - false_rate), F.lit(10_000))).first()[0]
-    return LicenseClassifier(fit(ordinary), max(0.5, passed or 0.0))
+    return LicenseClassifier(fit(means), max(0.5, passed or 0.0))
+
+
+def fit_licenses(paragraphs: DataFrame, false_rate: float = 0.001) -> LicenseClassifier:
+    """Fit on the notices, their fragments and all ordinary paragraphs of the corpus.
+
+    Ordinary are those that neither speak of licences nor consist mostly of a
+    notice's word pairs.  The threshold lets at most ``false_rate`` of one half
+    of them pass as a notice when the model is fitted on the other.
+    """
+    return _fit(_read_once(paragraphs.select("words"), 1).where("half is not null"), false_rate)
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -162,9 +193,8 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "family", F.array_distinct(_pairs("words")).alias("known"))
     # No text can pass the comparison below on fewer pairs of the notices.
     least = min(math.ceil(min_overlap * len(r.known)) for r in known.collect())
-    paired = evaluate_once(paragraphs, *paragraphs.columns, _pairs("words").alias("pairs"))
-    counted = evaluate_once(paired, *paired.columns, _known_pairs("pairs").alias("hits"))
-    likely = materialize(counted.where((F.col("hits") >= least) | (F.col("hits") * 2 >= F.size("pairs"))).drop("pairs"))
+    stored = _read_once(paragraphs, least)
+    likely = stored.where("notice is not null").select("notice.*")
 
     # Adjacent lines share the difference of their number and their rank.
     rank = F.row_number().over(Window.partitionBy("row").orderBy("paragraph"))
@@ -174,7 +204,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("paragraph", "words"))), lambda p: p.words)).alias("words"))
     single = in_runs.where(F.col("hits") >= least).drop("hits").withColumn("lines", F.lit(1).cast("long"))
     possible = _with_terms(single.unionByName(runs.where("lines > 1")))
-    found = fit_licenses(paragraphs.select("words")).predict(possible).where("family is not null")
+    found = _fit(stored.where("half is not null"), false_rate=0.001).predict(possible).where("family is not null")
     notices = (found.join(F.broadcast(known.groupBy("family").agg(F.collect_list("known").alias("notices"))), "family")
                .withColumn("overlap", F.array_max(F.transform("notices", lambda n: F.size(
                    F.array_intersect("pairs", n)) / F.size(F.array_distinct(n)))))

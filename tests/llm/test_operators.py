@@ -256,6 +256,19 @@ def test_licence_classifier_learns_from_every_ordinary_paragraph(spark):
     assert weight_of_ordinary_text(6000) > 1.9 * weight_of_ordinary_text(3000)
 
 
+def test_licence_classifier_reads_the_paragraphs_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    paragraphs = spark.range(3000).select(F.array(F.lit("red"), F.concat(F.lit("sun"), "id")).alias("words"))
+    fit_licenses(paragraphs.mapInArrow(counted, "words array<string>"))
+    assert read.value == 3000
+
+
 def test_wrapped_and_common_licence_notices_are_found(spark):
     """Made-up documents: notices broken over lines, and a corpus in which two notices are frequent."""
     rnd = random.Random(9)
