@@ -104,10 +104,11 @@ def hash_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hash_spans(data, starts, ends), bounds
 
 
-def pieces(batch: pa.RecordBatch, column: str, size: int = 1 << 23):
+def pieces(batch: pa.RecordBatch, column: str, size: int = 1 << 20):
     """Cut a batch into runs of rows with about ``size`` bytes of text each.
 
-    Bounds the memory of the numpy passes; one longer text is a run alone.
+    Bounds the memory of the numpy passes, which take some 30 times the size of
+    their text; one longer text is a run alone.
     """
     _, offsets = text_bytes(batch.column(column))
     at = 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -21,7 +22,7 @@ from tallyframe.llm.packing import END_ID, best_filling, pack_documents, plan_se
 from tallyframe.llm.quality import fit_quality
 from tallyframe.llm.scoring import score_texts, subword_ids, train_on_all
 from tallyframe.llm.tokens import byte_bpe_ids, tokenizer_dir
-from tallyframe.llm.toxicity import drop_toxic, fit_toxicity
+from tallyframe.llm.toxicity import _term_lists, drop_toxic, fit_toxicity
 from tallyframe.llm.url_templates import judge_urls
 
 DOCS = "doc_id long, text string, id string, row int, score double"
@@ -208,6 +209,17 @@ def test_toxicity_learns_a_pair_of_harmless_terms(spark):
     assert np.mean([(r.score >= 0.5) == r.toxic for r in held]) > 0.95
 
 
+def test_terms_of_a_large_batch_take_little_memory():
+    texts = pa.array([prose(random.Random(i), 500) for i in range(40)] * 100)
+    batch = pa.RecordBatch.from_arrays([pa.array([0] * len(texts)), texts], ["label", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in _term_lists(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 8 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_separates_junk_without_labels(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     scored = docs.select("doc_id", fit_quality(docs).score(F.col("text")).alias("score")).join(labels, "doc_id").collect()
