@@ -53,23 +53,33 @@ class AttentionModel:
     within: np.ndarray        # log of each token's share of its class
 
     def _forward(self, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``(read, heads, heat)``: what the classes are told from, and how it came about.
+
+        A row of ``read`` is a token's own vector, the mix of those before it and a one.
+        """
         w = self.weights
-        x = w["token"][slots] + w["place"]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+        read = np.empty((*slots.shape, 2 * WIDTH + 1), np.float32)
+        read[:, :, -1] = 1
+        np.add(w["token"].take(slots, axis=0), w["place"], out=read[:, :, :WIDTH])
+        heads = (_flat(read)[:, :WIDTH] @ w["heads"]).reshape(*slots.shape, 3 * WIDTH)
+        q, k, v = _thirds(heads)
         heat = q @ k.transpose(0, 2, 1)
         heat *= WIDTH ** -0.5
-        heat += _MASK
-        heat -= heat.max(axis=2, keepdims=True)
-        np.exp(heat, out=heat)
-        heat /= heat.sum(axis=2, keepdims=True)
-        return x, q, k, v, heat, heat @ v
-
-    def _classes(self, x: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-        out = x @ self.weights["near"]
-        out += mixed @ self.weights["far"]
-        out += self.weights["bias"]
+        # Beside its own weight of one, a token's sum of weights is never zero.
+        heat -= heat.diagonal(axis1=1, axis2=2)[:, :, None].copy()
+        np.exp(np.minimum(heat, _MOST, out=heat), out=heat)
+        heat /= (heat @ _ONES[:WINDOW])[:, :, None]
+        np.matmul(heat, v, out=read[:, :, WIDTH:-1])
+        return read, heads, heat
+
+    def _room(self, batch: int) -> np.ndarray:
+        """Memory for the class scores of ``batch`` windows; taking it anew for each costs more than the products."""
+        return np.empty((batch * WINDOW, self.weights["classes"].shape[1]), np.float32)
+
+    def _classes(self, read: np.ndarray, room: np.ndarray) -> np.ndarray:
+        out = np.matmul(read, self.weights["classes"], out=room[:len(read)])
         # Fitted scores are far below this; it only keeps the exponential finite.
-        return np.minimum(out, 60, out=out)
+        return np.minimum(out, 60, out=out) if out.max(initial=0) > 60 else out
 
     def log_chances(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log chance of every token; text ``i`` is ``ids[bounds[i]:bounds[i + 1]]``."""
@@ -78,16 +88,16 @@ class AttentionModel:
         before[bounds[:-1][bounds[:-1] < len(ids)]] = 0
         text, start = windows(np.diff(bounds))
         first, end = bounds[text] + start, bounds[text + 1]
-        order, ones = np.arange(WINDOW), np.ones(len(self.weights["bias"]), np.float32)
-        for part in range(0, len(first), 256):
-            at = first[part:part + 256, None] + order
-            inside = at < end[part:part + 256, None]
-            x, *_, mixed = self._forward(before[np.where(inside, at, 0)])
-            inside[:, :OVERLAP] &= start[part:part + 256, None] == 0
+        kind, room = self.kind[ids], self._room(64)
+        for part in range(0, len(first), 64):
+            at = first[part:part + 64, None] + np.arange(WINDOW)
+            inside = at < end[part:part + 64, None]
+            read = self._forward(before[np.where(inside, at, 0)])[0]
+            inside[:, :OVERLAP] &= start[part:part + 64, None] == 0
             at = at[inside]
-            scores = self._classes(x[inside], mixed[inside])
-            picked = scores[np.arange(len(at)), self.kind[ids[at]]]
-            out[at] += picked - np.log(np.exp(scores, out=scores) @ ones)
+            scores = self._classes(read[inside], room)
+            picked = scores[np.arange(len(at)), kind[at]]
+            out[at] += picked - np.log(np.exp(scores, out=scores) @ _ONES[:scores.shape[1]])
         return out
 
     def train(self, ids: np.ndarray, bounds: np.ndarray, steps: int = 2000, batch: int = 64,
@@ -115,34 +125,58 @@ class AttentionModel:
         before[bounds[:-1][bounds[:-1] < len(ids)]] = 0
         text, start = windows(np.diff(bounds))
         first, end = bounds[text] + start, bounds[text + 1]
+        kind, room = self.kind[ids], self._room(0)
         for pick, rate in picks:
+            if len(room) < len(pick) * WINDOW:
+                room = self._room(len(pick))
             at = first[pick, None] + np.arange(WINDOW)
             inside = at < end[pick, None]
             at = np.where(inside, at, 0)
-            adam.step(self._slopes(before[at], self.kind[ids[at]], inside), rate)
+            adam.step(self._slopes(before[at], kind[at], inside, room), rate)
 
-    def _slopes(self, slots: np.ndarray, target: np.ndarray, inside: np.ndarray) -> dict[str, np.ndarray]:
+    def _slopes(self, slots: np.ndarray, target: np.ndarray, inside: np.ndarray,
+                room: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean loss over the tokens ``inside``."""
         w = self.weights
-        x, q, k, v, heat, mixed = self._forward(slots)
-        out = np.exp(self._classes(x, mixed))
-        out /= out.sum(axis=2, keepdims=True)
-        np.put_along_axis(out, target[:, :, None], np.take_along_axis(out, target[:, :, None], 2) - 1, 2)
-        out *= (inside / inside.sum())[:, :, None]
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        d_mixed = out @ w["far"].T
+        read, heads, heat = self._forward(slots)
+        out = self._classes(_flat(read), room)
+        total = np.exp(out, out=out) @ _ONES[:out.shape[1]]
+        # The slope of a class's score is its chance, less one for the class that came.
+        out[np.arange(len(out)), target.reshape(-1)] -= total
+        share = (inside.reshape(-1) / (total * np.float32(inside.sum())))[:, None].astype(np.float32)
+        d_read = (out @ w["classes"].T).reshape(read.shape)
+        d_read *= share.reshape(*slots.shape, 1)
+        d_mixed = d_read[:, :, WIDTH:-1]
+        q, k, v = _thirds(heads)
         d_heat = d_mixed @ v.transpose(0, 2, 1)
-        d_heat = heat * (d_heat - (d_heat * heat).sum(axis=2, keepdims=True)) * WIDTH ** -0.5
-        d_q, d_k, d_v = d_heat @ k, d_heat.transpose(0, 2, 1) @ q, heat.transpose(0, 2, 1) @ d_mixed
-        d_x = out @ w["near"].T + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-        d_token = np.zeros_like(w["token"])
-        np.add.at(d_token, slots.reshape(-1), flat(d_x).astype(np.float32))
-        return {"token": d_token, "place": d_x.sum(axis=0), "query": flat(x).T @ flat(d_q),
-                "key": flat(x).T @ flat(d_k), "value": flat(x).T @ flat(d_v), "near": flat(x).T @ flat(out),
-                "far": flat(mixed).T @ flat(out), "bias": flat(out).sum(axis=0)}
+        # What all weights of a token's mix have in common doesn't change the mix.
+        d_heat -= np.einsum("btw,btw->bt", d_mixed, read[:, :, WIDTH:-1])[:, :, None]
+        d_heat *= heat
+        d_heat *= WIDTH ** -0.5
+        d_heads = np.empty_like(heads)
+        for part, d_part in zip(_thirds(d_heads), ((d_heat, k), (d_heat.transpose(0, 2, 1), q),
+                                                   (heat.transpose(0, 2, 1), d_mixed)), strict=True):
+            np.matmul(*d_part, out=part)
+        d_x = d_read[:, :, :WIDTH] + (_flat(d_heads) @ w["heads"].T).reshape(*slots.shape, WIDTH)
+        d_token = np.empty_like(w["token"])
+        for column, part in enumerate(_flat(d_x).T):
+            d_token[:, column] = np.bincount(slots.reshape(-1), part, len(d_token))
+        return {"token": d_token, "place": d_x.sum(axis=0),
+                "heads": _flat(read)[:, :WIDTH].T @ _flat(d_heads), "classes": (share * _flat(read)).T @ out}
+
+
+# Later tokens have no weight; the exponential of the others stays finite.
+_MOST = np.where(np.tri(WINDOW, dtype=bool), 60, -1e9).astype(np.float32)
+_ONES = np.ones(1 << 10, np.float32)  # a product with ones is the fastest sum of short rows
+
+
+def _flat(a: np.ndarray) -> np.ndarray:
+    return a.reshape(-1, a.shape[-1])
 
 
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+def _thirds(heads: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The queries, keys and values."""
+    return heads[:, :, :WIDTH], heads[:, :, WIDTH:2 * WIDTH], heads[:, :, 2 * WIDTH:]
 
 
 def new_model(counts: np.ndarray, slots: int = 1024, classes: int = 128, shared: int = 16) -> AttentionModel:
@@ -161,8 +195,8 @@ def new_model(counts: np.ndarray, slots: int = 1024, classes: int = 128, shared:
     rng = np.random.default_rng(5)
     normal = lambda *shape: rng.normal(0, shape[0] ** -0.5 if len(shape) > 1 else 0, shape).astype(np.float32)
     mass = np.bincount(kind, counts, classes)
+    bias = np.log(np.maximum(mass, 1) / mass.sum()).astype(np.float32)
     weights = {"token": normal(slots + shared, WIDTH) * 8, "place": normal(WINDOW, WIDTH),
-               "query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH),
-               "near": normal(WIDTH, classes), "far": normal(WIDTH, classes),
-               "bias": np.log(np.maximum(mass, 1) / mass.sum()).astype(np.float32)}
+               "heads": np.hstack([normal(WIDTH, WIDTH) for _ in range(3)]),
+               "classes": np.vstack([normal(WIDTH, classes), normal(WIDTH, classes), bias])}
     return AttentionModel(weights, slot, kind, within.astype(np.float32))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.attention import AttentionModel, new_model
 from tallyframe.llm.frames import crc_fold
 from tallyframe.llm.tokens import byte_bpe_words, tokenizer_dir
-from tallyframe.llm.words import SPACED, hash_spans, pieces, word_spans
+from tallyframe.llm.words import SPACED, hash_spans, hash_words, pieces, text_bytes, word_spans
 from tallyframe.operators.rows import materialize
 from tallyframe.sources.tables import read_table
 
@@ -58,17 +58,38 @@ def _with_ends(bounds: np.ndarray, ids: np.ndarray, edges: np.ndarray) -> tuple[
     return np.insert(ids, stops, END_ID), np.r_[0, stops + np.arange(1, len(stops) + 1)]
 
 
-def _count(folder: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch, "text"):
-                words, _, ids, _ = subword_ids(part.column("text"), folder)
-                for subword, found in ((False, words.view(np.int64)), (True, ids)):
-                    key, count = np.unique(found, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(key), subword)), pa.array(key), pa.array(count)],
-                        ["subword", "key", "count"])
-    return run
+def split_texts(text: Column, folder: str) -> Column:
+    """The subword ids of each text and its end, as 16-bit numbers."""
+    @F.arrow_udf("binary")
+    def split(texts: pa.Array) -> pa.Array:
+        out = [pa.array([], pa.binary())]
+        for part in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 22):
+            _, bounds, ids, edges = subword_ids(part.column("text"), folder)
+            ids, texts_at = _with_ends(bounds, ids, edges)
+            out.append(pa.Array.from_buffers(pa.binary(), part.num_rows, [
+                None, pa.py_buffer((2 * texts_at).astype(np.int32)), pa.py_buffer(ids.astype(np.uint16))]))
+        return pa.concat_arrays(out)
+
+    return split(text)
+
+
+def _stored_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and the bounds of the texts."""
+    data, offsets = text_bytes(column)
+    return data.view(np.uint16).astype(np.int64), offsets // 2
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in pieces(batch, "text", 1 << 22):
+            words = hash_words(part.column("text"), SPACED)[0].view(np.int64)
+            ids = np.bincount(_stored_ids(part.column("ids"))[0], minlength=VOCABULARY)
+            ids[END_ID] = 0  # counted as rows
+            for subword, (key, count) in ((False, np.unique(words, return_counts=True)),
+                                          (True, (np.flatnonzero(ids), ids[ids > 0]))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(key), subword)), pa.array(key), pa.array(count)],
+                    ["subword", "key", "count"])
 
 
 def train_on_all(model: AttentionModel, taught: DataFrame, folder: str) -> int:
@@ -76,20 +97,23 @@ def train_on_all(model: AttentionModel, taught: DataFrame, folder: str) -> int:
 
     Each round takes a part of the texts.  Every task fits a copy of the weights
     to its own texts, and the mean of the copies, by tokens, starts the next round.
+    The texts are split into subwords first, unless ``taught`` has their ``ids``.
     """
+    if "ids" not in taught.columns:
+        taught = materialize(taught.select("text", split_texts(F.col("text"), folder).alias("ids")))
     total = 0
     for turn in range(ROUNDS):
         rate = 0.002 * (1 - turn / ROUNDS)
 
         def run(batches: Iterator[pa.RecordBatch], rate: float = rate) -> Iterator[pa.RecordBatch]:
             own = replace(model, weights={name: w.copy() for name, w in model.weights.items()})
-            texts = (subword_ids(part.column("text"), folder) for batch in batches for part in pieces(batch, "text", 1 << 22))
-            tokens = own.train_once((_with_ends(bounds, ids, edges) for _, bounds, ids, edges in texts), rate)
+            tokens = own.train_once(
+                (_stored_ids(part.column("ids")) for batch in batches for part in pieces(batch, "ids", 1 << 22)), rate)
             if tokens:
                 flat = np.concatenate([w.reshape(-1) for w in own.weights.values()])
                 yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([flat.tobytes()])], ["tokens", "weights"])
 
-        part = taught.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
+        part = taught.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("ids")
         fitted = part.mapInArrow(run, "tokens long, weights binary").collect()
         tokens = sum(r.tokens for r in fitted)
         if tokens:
@@ -101,12 +125,12 @@ def train_on_all(model: AttentionModel, taught: DataFrame, folder: str) -> int:
     return total
 
 
-def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, ends: int, folder: str):
+def _score(model: AttentionModel, keys: np.ndarray, counts: np.ndarray, ends: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text", 1 << 22):
-                words, bounds, ids, edges = subword_ids(part.column("text"), folder)
-                ids, texts = _with_ends(bounds, ids, edges)
+                words, bounds = hash_words(part.column("text"), SPACED)
+                ids, texts = _stored_ids(part.column("ids"))
                 chance = np.r_[0, np.cumsum(model.log_chances(ids, texts))]
                 row = np.repeat(np.arange(part.num_rows), np.diff(bounds))
                 at = np.minimum(np.searchsorted(keys, words.view(np.int64)), max(len(keys) - 1, 0))
@@ -137,8 +161,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     folder = folder or tokenizer_dir()
     texts = docs.select(F.struct(F.col(f"`{id_col}`").alias("id"), training.alias("training")).alias("row"),
                         F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
+    texts = materialize(texts.withColumn("ids", split_texts(F.col("text"), folder)))
     taught = texts.where("row.training")
-    counts = materialize(taught.mapInArrow(_count(folder), "subword boolean, key long, count long")
+    counts = materialize(taught.select("text", "ids").mapInArrow(_count, "subword boolean, key long, count long")
                          .groupBy("subword", "key").agg(F.sum("count").alias("count")))
     ends = taught.count()
     words = counts.where("not subword").select("key", "count")
@@ -152,14 +177,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     model = new_model(subwords)
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < FIRST_TEXTS / max(ends, 1) * (1 << 30)
-    sample = taught.where(chosen).select("text").limit(2 * FIRST_TEXTS)
-    sample = sample.toArrow().column("text").combine_chunks()
-    _, bounds, ids, edges = subword_ids(sample, folder)
-    model.train(*_with_ends(bounds, ids, edges))
+    sample = taught.where(chosen).select("ids").limit(2 * FIRST_TEXTS)
+    model.train(*_stored_ids(sample.toArrow().column("ids").combine_chunks()))
     train_on_all(model, taught, folder)
 
     scored = materialize(texts.mapInArrow(
-        _score(model, frequent["key"].to_numpy(), frequent["count"].to_numpy(), ends, folder),
+        _score(model, frequent["key"].to_numpy(), frequent["count"].to_numpy(), ends),
         f"""row {texts.schema['row'].dataType.simpleString()}, n_tokens long, known double, base double,
         score double, rare array<long>""")
         .withColumn("place", F.monotonically_increasing_id()))

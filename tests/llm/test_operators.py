@@ -251,6 +251,19 @@ def test_language_model_learns_from_every_text(spark):
     assert model.log_chances(ids, np.array([0, len(ids)])).mean() > before
 
 
+def test_language_model_reads_the_texts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(i, "red sun") for i in range(50)], "doc_id long, text string")
+    assert score_texts(docs.mapInArrow(counted, docs.schema), F.col("doc_id") > 0).count() == 50
+    assert read.value == 50
+
+
 def test_licences_are_told_from_sentences_about_licences(spark):
     docs = spark.createDataFrame([
         (1, "code\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, Version 2.0."),
